@@ -44,10 +44,17 @@ class UrllibTransport:
 
 
 class RecordingTransport:
-    """Writes each request body to a file in a shared folder instead of
-    sending it; for dry runs and tests."""
+    """Writes each request body to a file in a folder instead of sending it;
+    for dry runs and tests.  The folder must be a local or mounted path
+    (``file:`` URIs are accepted) that every executor can write to."""
 
     def __init__(self, folder: str):
+        if folder.startswith("file://"):
+            folder = folder[len("file://"):]
+        elif folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        if "://" in folder:
+            raise ValueError("RecordingTransport needs a local or mounted folder")
         self.folder = folder
 
     def post(self, url: str, body: bytes, headers: dict[str, str]) -> int:
@@ -62,6 +69,9 @@ def post_rows(df: DataFrame, url: str, transport, body_col: str = "value") -> No
 
     Fails the task on a response outside 2xx, after the transport's retries.
     """
+    from ..session import ship_package
+
+    ship_package(df.sparkSession)
 
     def send(rows):
         for row in rows:

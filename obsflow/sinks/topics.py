@@ -60,3 +60,9 @@ def publish_stream(
 def write_quarantine(df: DataFrame, folder: str) -> None:
     """Appends rejected messages, bytes included, to a quarantine table."""
     df.write.mode("append").parquet(folder)
+
+
+def archive_messages(messages: DataFrame, folder: str) -> None:
+    """Stores messages as a topic archive laid out like a broker's logs:
+    one folder per topic and partition."""
+    messages.write.partitionBy("topic", "partition").parquet(folder)
