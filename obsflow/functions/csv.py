@@ -32,11 +32,19 @@ def field_count(line: Column) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
-def split_fields(line: Column, names: Sequence[str]) -> list[Column]:
-    """One text column per name, by position, for a CSV line without CR."""
-    parsed = F.from_csv(line, text_struct(names).simpleString(), _CSV_OPTIONS)
-    n = field_count(line)
+def parse_csv_line(line: Column, names: Sequence[str]) -> Column:
+    """The CSV fields of a line without CR as a struct of text, by position."""
+    return F.from_csv(line, text_struct(names).simpleString(), _CSV_OPTIONS)
+
+
+def split_fields(parsed: Column, n_fields: Column, names: Sequence[str]) -> list[Column]:
+    """One text column per name from a parsed line and its field count.
+
+    ``parsed`` and ``n_fields`` should be columns computed once per line
+    (``parse_csv_line`` and ``field_count``) so that the line is parsed once
+    whatever the number of fields.
+    """
     return [
-        F.when(F.lit(i) < n, F.coalesce(parsed.getField(name), F.lit(""))).alias(name)
+        F.when(F.lit(i) < n_fields, F.coalesce(parsed.getField(name), F.lit(""))).alias(name)
         for i, name in enumerate(names)
     ]

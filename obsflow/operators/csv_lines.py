@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csv import split_fields, strip_line_end
+from ..functions.csv import field_count, parse_csv_line, split_fields, strip_line_end
 from ..functions.json import to_json_object
 from ..functions.numbers import whole_number
 from ..schema import OBS_FIELDS, OBS_TOPIC
@@ -36,8 +36,15 @@ def parse_lines(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFram
     An empty field is ``""``; a field missing from a short line is null.  A
     header line inside a file is an ordinary row.
     """
-    data = data_lines(lines)
-    return data.select("file_name", "line_no", *split_fields(F.col("line"), names))
+    data = data_lines(lines).select(
+        "file_name",
+        "line_no",
+        parse_csv_line(F.col("line"), names).alias("_fields"),
+        field_count(F.col("line")).alias("_n"),
+    )
+    return data.select(
+        "file_name", "line_no", *split_fields(F.col("_fields"), F.col("_n"), names)
+    )
 
 
 def publishable_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,18 @@
 """Column profiles of the station export: types, missing values, distinct
 values, missing-value markers and yearly row counts.
 
-Wide profiles aggregate every column in one pass and unpivot the single
-result row, so the shuffle carries one partial row per task.
+Profiles unpivot the table to (column, value) pairs and group by column:
+a narrow aggregation that stays inside generated code, where one wide
+aggregate over every column would not.  The pairs never cross the
+network; Spark aggregates them map-side and shuffles one partial row per
+column and task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import try_date, year_text
@@ -18,14 +21,14 @@ from ..operators.prepare import export_date
 from ..schema import MISSING_MARKER, RAW_COLUMNS, RAW_MEASURES
 
 
-def _unpivot(row: DataFrame, names: Sequence[str], parts: Sequence[str]) -> DataFrame:
-    """One row per name from a one-row table of ``<name>__<part>`` columns."""
-    items = [
-        F.struct(F.lit(n).alias("column_name"),
-                 *[F.col(f"{n}__{p}").alias(p) for p in parts])
-        for n in names
-    ]
-    return row.select(F.inline(F.array(*items)))
+def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: ``keep`` columns, ``column_name``
+    and ``value`` (the column's value as text)."""
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns
+    ])
+    return df.select(*keep, F.inline(pairs))
 
 
 def infer_types(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -37,18 +40,14 @@ def infer_types(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFram
     Missing values (null, empty, NaN, nan) are skipped; a column without
     present values is ``string``.
     """
-    aggs = []
-    for c in columns:
-        present = ~is_missing(F.col(c))
-        t = F.trim(F.col(c))
-        aggs += [
-            F.count_if(present).alias(f"{c}__present"),
-            F.count_if(present & whole_number(c).isNull()).alias(f"{c}__not_long"),
-            F.count_if(present & numeral(c).isNull()).alias(f"{c}__not_double"),
-            F.count_if(present & try_date(t).isNull()).alias(f"{c}__not_date"),
-        ]
-    row = df.agg(*aggs)
-    flat = _unpivot(row, columns, ("present", "not_long", "not_double", "not_date"))
+    v = F.col("value")
+    present = ~is_missing(v)
+    counts = unpivot(df, columns).groupBy("column_name").agg(
+        F.count_if(present).alias("present"),
+        F.count_if(present & whole_number(v).isNull()).alias("not_long"),
+        F.count_if(present & numeral(v).isNull()).alias("not_double"),
+        F.count_if(present & try_date(F.trim(v)).isNull()).alias("not_date"),
+    )
     inferred = (
         F.when(F.col("present") == 0, "string")
         .when(F.col("not_long") == 0, "bigint")
@@ -56,33 +55,28 @@ def infer_types(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFram
         .when(F.col("not_date") == 0, "date")
         .otherwise("string")
     )
-    return flat.select("column_name", inferred.alias("inferred"))
+    return counts.select("column_name", inferred.alias("inferred"))
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Missing values (null, empty, NaN, nan) per column, all rows counted."""
     columns = list(columns or df.columns)
-    row = df.agg(*[F.count_if(is_missing(F.col(c))).alias(f"{c}__nulls") for c in columns])
-    return _unpivot(row, columns, ("nulls",))
+    return unpivot(df, columns).groupBy("column_name").agg(
+        F.count_if(is_missing(F.col("value"))).alias("nulls")
+    )
 
 
 def distinct_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact number of distinct present values per column, as exact text.
 
-    The table is unpivoted to (column, value) pairs; Spark first combines
-    equal pairs map-side, then counts per column.
+    Spark first combines equal (column, value) pairs map-side, then counts
+    per column; missing values count as null and are not counted.
     """
     columns = list(columns or df.columns)
-    pairs = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(~is_missing(F.col(c)), F.col(c).cast("string")).alias("value"),
-        )
-        for c in columns
-    ])
-    long = df.select(F.inline(pairs))
-    return long.groupBy("column_name").agg(
-        F.count_distinct("value").alias("distinct_values")
+    v = F.col("value")
+    present: Column = F.when(~is_missing(v), v)
+    return unpivot(df, columns).groupBy("column_name").agg(
+        F.count_distinct(present).alias("distinct_values")
     )
 
 
@@ -97,17 +91,10 @@ def marker_profile(
     ``rows`` is the number of rows of the year; rows without a date form a
     null year.  Zero counts are kept.
     """
-    yr = year_text(export_date(date_col)).alias("year")
-    per_year = raw.groupBy(yr).agg(
+    dated = raw.select(year_text(export_date(date_col)).alias("year"), *measures)
+    return unpivot(dated, measures, keep=("year",)).groupBy("year", "column_name").agg(
+        F.count_if(is_marker(F.col("value"), marker)).alias("markers"),
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(is_marker(c, marker)).alias(f"{c}__markers") for c in measures],
-    )
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__markers").alias("markers"))
-        for c in measures
-    ]
-    return per_year.select("year", "rows", F.inline(F.array(*items))).select(
-        "year", "column_name", "markers", "rows"
     )
 
 

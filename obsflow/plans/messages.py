@@ -22,14 +22,14 @@ from ..schema import (
 )
 from ..session import run_folder
 from ..sinks.topics import write_quarantine
-from ..sources.tables import read_table
+from ..sources.tables import read_spread
 from ..sources.topics import Topic, read_offset_range
 
 MESSAGES = "weather_messages"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, MESSAGES)
+    return read_spread(spark, folder, MESSAGES)
 
 
 def observations(spark: SparkSession, folder: str, fields=OBS_FIELDS,

@@ -10,7 +10,7 @@ from ..operators.reconcile import ingest_reconciliation as reconcile
 from ..schema import ENVELOPE_SCHEMA, OBS_TOPIC
 from ..session import run_folder
 from ..sinks.topics import publish
-from ..sources.tables import read_table
+from ..sources.tables import read_spread
 from ..sources.topics import Topic
 from .export import RAW
 from .messages import MESSAGES
@@ -19,7 +19,7 @@ LINES = "yearly_csv_lines"
 
 
 def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LINES)
+    return read_spread(spark, folder, LINES)
 
 
 def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: raw rows, yearly-file rows and topic messages compared."""
     return reconcile(
         spark,
-        read_table(spark, folder, RAW),
+        read_spread(spark, folder, RAW),
         yearly_lines(spark, folder),
-        read_table(spark, folder, MESSAGES),
+        read_spread(spark, folder, MESSAGES),
     )

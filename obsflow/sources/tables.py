@@ -8,3 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a small input over all cores of the session.
+
+    A table stored as a few large row groups scans as a few tasks however
+    many cores there are.  Such an input is redistributed round-robin (the
+    filters and column pruning above still reach the scan); an input that
+    already has a split per core, as any large table does, is left as it
+    is and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``."""
+    return spread(read_table(spark, folder, name))
