@@ -69,7 +69,7 @@ def export_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared export written as one headed CSV folder, read back."""
     out = run_folder(spark, "prepared-csv")
     export_csv(prepared_text(spark, folder), out)
-    return read_csv_text(spark, out, OBS_SCHEMA)
+    return read_csv_text(spark, out, OBS_SCHEMA, keep_empty=True)
 
 
 def split_raw_by_year(spark: SparkSession, folder: str) -> DataFrame:

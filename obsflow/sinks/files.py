@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..sources.files import EXACT_CSV
+from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
 
 # Folder column of the per-year layout; the year itself stays in the files.
 YEAR_FOLDER = "year_folder"
@@ -47,5 +47,5 @@ def split_by_year(
 
 def read_year_folders(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All per-year folders read back with ``schema``; the folder column dropped."""
-    df = spark.read.options(**EXACT_CSV).schema(schema).csv(folder, header=True)
+    df = spark.read.options(**ROUND_TRIP_READ).schema(schema).csv(folder, header=True)
     return df.drop(YEAR_FOLDER)

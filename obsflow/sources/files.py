@@ -19,6 +19,11 @@ EXACT_CSV = {
     "encoding": "UTF-8",
 }
 
+# Reading back what ``export_csv`` wrote: an unquoted empty cell is null and
+# a quoted empty cell ("") is empty text.  Spark maps both to null unless the
+# null marker is text that never occurs in the data, such as NUL.
+ROUND_TRIP_READ = {**EXACT_CSV, "nullValue": "\u0000"}
+
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """A headed CSV with column types inferred from the values.
@@ -40,9 +45,15 @@ def read_csv_text(
     paths: str | Sequence[str],
     schema: StructType = OBS_SCHEMA,
     header: bool = True,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Headed CSV files read by position as text fields; empty cells null."""
-    return spark.read.options(**EXACT_CSV).schema(schema).csv(paths, header=header)
+    """Headed CSV files read by position as text fields.
+
+    Empty cells are null; with ``keep_empty`` a quoted empty cell stays
+    empty text, so files written by ``export_csv`` read back exactly.
+    """
+    opts = ROUND_TRIP_READ if keep_empty else EXACT_CSV
+    return spark.read.options(**opts).schema(schema).csv(paths, header=header)
 
 
 def stream_csv_text(
