@@ -196,21 +196,28 @@ class DashboardUpsert:
     dashboard table by state and year.
 
     Each batch writes a new version of the table (one row per group, so a
-    version stays as small as the number of groups); readers take the
-    latest version.
+    version stays as small as the number of groups).  The function keeps
+    the path of the version it wrote last and merges into it; only the
+    first batch after a (re)start looks the newest version up.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._latest: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from ..operators.dashboard import merge_snapshots, parse_snapshots
         from .runner import attempt_id
 
         spark = batch.sparkSession
-        current = latest_dashboard_version(spark, self.folder)
+        if self._latest is None:
+            current = latest_dashboard_version(spark, self.folder)
+        else:
+            current = spark.read.parquet(self._latest)
         merged = merge_snapshots(current, parse_snapshots(batch, "_order"), "_order")
-        merged.write.parquet(f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}")
+        path = f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}"
+        merged.write.parquet(path)
+        self._latest = path
 
 
 def latest_dashboard_version(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -47,9 +47,16 @@ class BatchRecorder:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = batch if self.transform is None else self.transform(batch)
         path = f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}"
-        out.write.parquet(path)
-        if self.console:
-            show_batch(out.sparkSession.read.parquet(path), batch_id, self.num_rows)
+        if not self.console:
+            out.write.parquet(path)
+            return
+        # Written and shown: compute the micro-batch once.
+        out = out.persist()
+        try:
+            out.write.parquet(path)
+            show_batch(out, batch_id, self.num_rows)
+        finally:
+            out.unpersist()
 
 
 def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
@@ -92,14 +99,33 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float = 1800.0) -> N
                 q.stop()
 
 
+# Upper bound on the state partitions of a new stateful query.  State is
+# keyed by groups such as (year, state), and rows are combined before the
+# stateful shuffle, so a few partitions serve any input size.
+MAX_STATE_PARTITIONS = 32
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query on this session."""
+    return max(1, min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+
+
 def start_until_caught_up(
     df: DataFrame,
     output_mode: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Starts a query that processes everything available, then stops."""
+    """Starts a query that processes everything available, then stops.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (later runs read it from the checkpoint); ``partitions`` sets it,
+    by default ``state_partitions``.  The session setting is restored once
+    the query has started.
+    """
+    spark = df.sparkSession
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -108,7 +134,13 @@ def start_until_caught_up(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_until_caught_up(
