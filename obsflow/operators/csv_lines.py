@@ -36,12 +36,13 @@ def parse_lines(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFram
     An empty field is ``""``; a field missing from a short line is null.  A
     header line inside a file is an ordinary row.
     """
-    data = data_lines(lines).select(
-        "file_name",
-        "line_no",
+    # The parse sits in a generator: filters on parsed fields then stay
+    # above it instead of being pushed down and re-parsing each line.
+    parsed = F.struct(
         parse_csv_line(F.col("line"), names).alias("_fields"),
         field_count(F.col("line")).alias("_n"),
     )
+    data = data_lines(lines).select("file_name", "line_no", F.inline(F.array(parsed)))
     return data.select(
         "file_name", "line_no", *split_fields(F.col("_fields"), F.col("_n"), names)
     )

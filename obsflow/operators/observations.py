@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import parse_fields
 from ..functions.numbers import numeral, whole_number
+from ..functions.once import select_once
 from ..functions.text import decode_bytes
 from ..schema import (
     MEASURES,
@@ -61,7 +62,9 @@ def valid_rows(
     The measures are converted once and both the test and the output use
     the converted columns.
     """
-    typed = typed_measures(df, measures)
+    todo = set(measures)
+    keep = [c for c in df.columns if c not in todo]
+    typed = select_once(df, keep, {c: numeral(c) for c in measures}).select(*df.columns)
     cond = reduce(lambda a, b: a & b, [F.col(c) > F.lit(floor) for c in measures])
     return typed.where(cond)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import json_kind, object_keys
+from ..functions.once import select_once
 from ..functions.text import decode_bytes
 from ..schema import DEMO_TOPIC, OBS_FIELDS
 from .observations import route_partition
@@ -144,11 +145,10 @@ def malformed_messages(
     utf8 = F.lit(True)
     for topic in charsets:
         utf8 = utf8 & (F.col("topic") != topic)
-    staged = messages.select(
-        "topic", "partition", "offset", "key", "value",
-        text.alias("_t"),
-    ).select(
-        "*", object_keys(F.col("_t")).alias("_k")
+    staged = select_once(
+        messages.select("topic", "partition", "offset", "key", "value", text.alias("_t")),
+        ("topic", "partition", "offset", "key", "value", "_t"),
+        {"_k": object_keys(F.col("_t"))},
     )
     names = F.array(*[F.lit(f) for f in fields])
     reason = (
@@ -160,5 +160,9 @@ def malformed_messages(
         .when(json_kind(F.col("_t")).isNull(), "not_json")
         .otherwise("not_object")
     )
-    out = staged.select("topic", "partition", "offset", reason.alias("reason"), "key", "value")
-    return out.where(F.col("reason").isNotNull())
+    out = select_once(
+        staged, ("topic", "partition", "offset", "key", "value"), {"reason": reason}
+    )
+    return out.select("topic", "partition", "offset", "reason", "key", "value").where(
+        F.col("reason").isNotNull()
+    )

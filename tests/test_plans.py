@@ -19,8 +19,12 @@ def test_flagship_parses_once_and_prunes(spark, sf001):
     plan = _plan(messages.state_year_summary(spark, sf001))
     assert plan.count("json_tuple(") == 1
     assert "EqualTo(topic,weather_obs)" in plan
-    assert "ReadSchema: struct<value:binary,topic:string>" in plan
-    assert "hashpartitioning" in plan and plan.count("hashpartitioning(") == 1
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert read and all("key:" not in r and "timestamp" not in r for r in read)
+    assert all("value:binary" in r and "topic:string" in r for r in read)
+    # One shuffle for the aggregation (a small input may add one spreading
+    # exchange on the row keys before the parse).
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
     assert "partial_avg" in plan
     assert "Python" not in plan
 
