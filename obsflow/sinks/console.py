@@ -16,3 +16,18 @@ def show_batch(df: DataFrame, batch_id: int, num_rows: int = 20, as_text: bool =
     print(f"Batch: {batch_id}")
     print("-" * 43)
     (stringify(df) if as_text else df).show(num_rows, truncate=False)
+
+
+def console_stream(df: DataFrame, output_mode: str, num_rows: int = 20):
+    """Spark's console sink, for interactive use.
+
+    It brings each whole micro-batch to the driver before printing; jobs use
+    ``show_batch`` from ``foreachBatch`` instead.
+    """
+    return (
+        df.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("numRows", num_rows)
+        .option("truncate", "false")
+        .start()
+    )

@@ -31,12 +31,10 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     The timestamp format is fixed so that times such as ``13:00`` stay text
     instead of becoming timestamps on today's date.
     """
-    return spark.read.options(**EXACT_CSV).csv(
-        paths,
-        header=True,
-        inferSchema=True,
-        timestampFormat="yyyy-MM-dd HH:mm:ss",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+    return (
+        spark.read.options(**EXACT_CSV)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(paths, header=True, inferSchema=True, timestampFormat="yyyy-MM-dd HH:mm:ss")
     )
 
 

@@ -251,9 +251,13 @@ class HttpForwarder:
         self.transport = transport
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from ..functions.json import parse_text_map
         from ..sinks.http import post_rows
 
-        post_rows(batch.select(F.col("value").cast("string").alias("value")), self.url, self.transport)
+        # Each message must be a flat JSON object; anything else fails the
+        # batch before a request is sent.
+        body = F.to_json(parse_text_map(F.col("value").cast("string")))
+        post_rows(batch.select(body.alias("value")), self.url, self.transport)
 
 
 def stream_forward_http(
