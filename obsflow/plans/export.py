@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..operators import profiles
+from ..operators import profiles, quality
 from ..operators.prepare import filter_by_date, prepare_export
 from ..schema import OBS_FIELDS, OBS_SCHEMA, RAW_COLUMNS
 from ..session import run_folder
@@ -77,3 +77,13 @@ def split_raw_by_year(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "yearly-csv")
     split_by_year(prepare_export(raw_export(spark, folder)), out)
     return read_year_folders(spark, out, SPLIT_SCHEMA)
+
+
+def duplicate_station_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Station reading times repeated with different readings."""
+    return quality.duplicate_station_hours(prepared_text(spark, folder))
+
+
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the hours of each year that each station reported."""
+    return quality.station_year_coverage(prepared_text(spark, folder))

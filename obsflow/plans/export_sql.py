@@ -3,7 +3,7 @@
 Each statement reads the view ``weather_raw``.
 """
 
-from ..schema import EXPORT_FIELDS, OBS_FIELDS, RAW_COLUMNS, RAW_MEASURES
+from ..schema import EXPORT_FIELDS, MEASURES, OBS_FIELDS, RAW_COLUMNS, RAW_MEASURES
 
 _RENAMED = ",\n         ".join(f'"{r}" AS "{f}"' for r, f in zip(RAW_COLUMNS, EXPORT_FIELDS))
 
@@ -80,3 +80,28 @@ def _inferred(c: str) -> str:
 
 
 INFER_RAW_TYPES = "\nUNION ALL\n".join(_inferred(c) for c in RAW_COLUMNS)
+
+DUPLICATE_STATION_HOURS = PREPARED + f"""
+SELECT station_code, "date", "hour", count(*) AS "rows",
+       count(DISTINCT struct_pack({", ".join(f'"{m}" := "{m}"' for m in MEASURES)})) AS distinct_readings
+FROM prepared
+WHERE station_code IS NOT NULL AND "date" IS NOT NULL AND "hour" IS NOT NULL
+GROUP BY station_code, "date", "hour"
+HAVING count(DISTINCT struct_pack({", ".join(f'"{m}" := "{m}"' for m in MEASURES)})) > 1
+"""
+
+STATION_YEAR_COVERAGE = PREPARED + """
+, c AS (
+  SELECT station_code, "year", count(DISTINCT "date" || ' ' || substr("hour", 1, 2)) AS observed_hours
+  FROM prepared
+  WHERE station_code IS NOT NULL AND "date" IS NOT NULL
+    AND regexp_full_match("hour", '[0-9]{2}:[0-9]{2}')
+  GROUP BY station_code, "year"
+)
+SELECT station_code, "year", observed_hours,
+       CAST((make_date(CAST("year" AS INTEGER) + 1, 1, 1) - make_date(CAST("year" AS INTEGER), 1, 1)) * 24 AS BIGINT)
+         AS hours_in_year,
+       observed_hours / ((make_date(CAST("year" AS INTEGER) + 1, 1, 1) - make_date(CAST("year" AS INTEGER), 1, 1)) * 24)
+         AS coverage
+FROM c
+"""

@@ -33,6 +33,8 @@ CASES = [
     ("rows_on_day", export.rows_on_day, export_sql.ROWS_ON_DAY),
     ("split_raw_by_year", export.split_raw_by_year, export_sql.SPLIT_RAW_BY_YEAR),
     ("marker_profile", export.marker_profile, export_sql.MARKER_PROFILE),
+    ("duplicate_station_hours", export.duplicate_station_hours, export_sql.DUPLICATE_STATION_HOURS),
+    ("station_year_coverage", export.station_year_coverage, export_sql.STATION_YEAR_COVERAGE),
     ("ingest_reconciliation", yearly_files.ingest_reconciliation, yearly_files_sql.INGEST_RECONCILIATION),
 ]
 
