@@ -1,18 +1,30 @@
 """Streaming jobs over the archived topic, run until caught up.
 
 Each job replays ``weather_messages`` as a topic archive laid out by topic
-and partition, streams it a few files per micro-batch so that aggregation
-state is carried across batches, and returns the final result read back
-from what its sink wrote.  Console output shows each micro-batch.
+and partition, streams it in a few micro-batches so that aggregation state
+is carried across batches, and returns the final result read back from
+what its sink wrote.  Console output shows each micro-batch.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.dashboard import latest_per_key, parse_snapshots
-from ..schema import DASHBOARD_TOPIC, DEMO_TOPIC, OBS_TOPIC, SUMMARY_COLUMNS
+from ..schema import (
+    DASHBOARD_TOPIC,
+    DEMO_TOPIC,
+    ENVELOPE_SCHEMA,
+    LENIENT_FLOOR,
+    OBS_TOPIC,
+    STRICT_FLOOR,
+    SUMMARY_COLUMNS,
+)
 from ..session import run_folder
 from ..sinks.http import RecordingTransport
 from ..sinks.topics import archive_messages
@@ -22,34 +34,60 @@ from ..streaming import jobs
 from ..streaming.runner import await_all, final_state, read_batches
 from .messages import MESSAGES
 
-# Archive files per micro-batch when replaying a topic.
-FILES_PER_BATCH = 8
+# Micro-batches a replay is cut into, whatever the archive's size.
+REPLAY_BATCHES = 3
 SUMMARY_KEYS = ["state", "year"]
 
 
-def replay_topics(spark: SparkSession, folder: str, name: str) -> tuple[str, Topic, Topic]:
-    """A new run folder with ``weather_messages`` stored as a topic archive."""
+@dataclass(frozen=True)
+class Replay:
+    """A topic archive written for one job run."""
+
+    run: str
+    obs: Topic
+    demo: Topic
+    files_per_batch: int
+
+
+def replay_topics(spark: SparkSession, folder: str, name: str) -> Replay:
+    """A new run folder with ``weather_messages`` stored as a topic archive.
+
+    The number of archive files per micro-batch is chosen so that the
+    replay takes ``REPLAY_BATCHES`` micro-batches at any data size.
+    """
     run = run_folder(spark, name)
-    archive_messages(read_table(spark, folder, MESSAGES), f"{run}/topics")
-    return run, Topic(OBS_TOPIC, path=f"{run}/topics"), Topic(DEMO_TOPIC, path=f"{run}/topics")
+    path = f"{run}/topics"
+    archive_messages(read_table(spark, folder, MESSAGES), path)
+    files = len(spark.read.parquet(path).inputFiles())
+    per_batch = max(1, math.ceil(files / REPLAY_BATCHES))
+    return Replay(run, Topic(OBS_TOPIC, path=path), Topic(DEMO_TOPIC, path=path), per_batch)
+
+
+def _output_schema(spark: SparkSession, transform) -> StructType:
+    """Schema of a stream transform's output, from an empty message table."""
+    return transform(spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
+
+
+def _emitted(spark: SparkSession, folder: str, transform) -> DataFrame:
+    return read_batches(spark, folder, empty_schema=_output_schema(spark, transform))
 
 
 def count_records_per_year_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the running yearly record count (update mode)."""
-    run, obs, _ = replay_topics(spark, folder, "count-stream")
+    r = replay_topics(spark, folder, "count-stream")
     await_all([jobs.stream_count_update(
-        spark, obs, f"{run}/checkpoint", f"{run}/emitted", max_per_trigger=FILES_PER_BATCH)])
-    return final_state(read_batches(spark, f"{run}/emitted"), ["year"])
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+    return final_state(_emitted(spark, f"{r.run}/emitted", jobs.count_stream), ["year"])
 
 
 def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of four independent yearly counts over partition sets."""
-    run, obs, _ = replay_topics(spark, folder, "sharded-count")
+    r = replay_topics(spark, folder, "sharded-count")
     queries = jobs.stream_sharded_counts(
-        spark, obs, f"{run}/checkpoint", f"{run}/emitted", max_per_trigger=FILES_PER_BATCH)
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)
     await_all(list(queries.values()))
     parts = [
-        final_state(read_batches(spark, f"{run}/emitted/shard={s}"), ["year"])
+        final_state(_emitted(spark, f"{r.run}/emitted/shard={s}", jobs.count_stream), ["year"])
         .select(F.lit(s).alias("shard"), "year", "No_Records")
         for s in queries
     ]
@@ -59,27 +97,52 @@ def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFram
     return out
 
 
+def _strict_summary(df: DataFrame) -> DataFrame:
+    return jobs.summary_stream(df, STRICT_FLOOR)
+
+
+def _lenient_summary(df: DataFrame) -> DataFrame:
+    return jobs.summary_stream(df, LENIENT_FLOOR)
+
+
 def summary_stream_to_console(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the flagship streaming summary (floor -1, update mode)."""
-    run, obs, _ = replay_topics(spark, folder, "summary-console")
+    r = replay_topics(spark, folder, "summary-console")
     await_all([jobs.stream_summary_update(
-        spark, obs, f"{run}/checkpoint", f"{run}/emitted", max_per_trigger=FILES_PER_BATCH)])
-    return final_state(read_batches(spark, f"{run}/emitted"), SUMMARY_KEYS)
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+    return final_state(_emitted(spark, f"{r.run}/emitted", _strict_summary), SUMMARY_KEYS)
 
 
 def _dashboard_topic(spark: SparkSession, folder: str, name: str) -> tuple[str, Topic]:
-    run, obs, _ = replay_topics(spark, folder, name)
-    result = Topic(DASHBOARD_TOPIC, path=f"{run}/result-topic")
+    r = replay_topics(spark, folder, name)
+    result = Topic(DASHBOARD_TOPIC, path=f"{r.run}/result-topic")
     await_all([jobs.stream_summary_to_topic(
-        spark, obs, result, f"{run}/checkpoint", max_per_trigger=FILES_PER_BATCH)])
-    return run, result
+        spark, r.obs, result, f"{r.run}/checkpoint", max_per_trigger=r.files_per_batch)])
+    return r.run, result
+
+
+def _typed_summary(table: DataFrame) -> DataFrame:
+    return table.select(
+        *SUMMARY_KEYS,
+        *[F.col(c).cast("bigint" if c == "No_Station" else "double").alias(c) for c in SUMMARY_COLUMNS],
+    )
+
+
+def _no_summary(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _output_schema(spark, _lenient_summary))
 
 
 def summary_stream_to_dashboard_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard summary (floor -1000, complete mode) as published:
     the typed rows of the last snapshot on the result topic."""
     _, result = _dashboard_topic(spark, folder, "summary-dashboard")
-    return latest_per_key(parse_snapshots(jobs.result_messages(spark, result), "_order"), "_order")
+    try:
+        messages = jobs.result_messages(spark, result)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return _no_summary(spark)
+        raise
+    return latest_per_key(parse_snapshots(messages, "_order"), "_order")
 
 
 def latest_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +151,7 @@ def latest_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
     await_all([jobs.stream_dashboard_upsert(
         spark, result, f"{run}/dashboard", f"{run}/upsert-checkpoint")])
     table = jobs.latest_dashboard_version(spark, f"{run}/dashboard")
-    return table.select(
-        *SUMMARY_KEYS,
-        *[F.col(c).cast("bigint" if c == "No_Station" else "double").alias(c) for c in SUMMARY_COLUMNS],
-    )
+    return _no_summary(spark) if table is None else _typed_summary(table)
 
 
 def forward_summaries_http(spark: SparkSession, folder: str, url: str | None = None,
@@ -108,27 +168,34 @@ def forward_summaries_http(spark: SparkSession, folder: str, url: str | None = N
         spark, result, url or "http://dashboard.invalid/rows", transport,
         f"{run}/forward-checkpoint")])
     schema = ", ".join(f"{c} string" for c in (*SUMMARY_KEYS, *SUMMARY_COLUMNS))
-    return spark.read.schema(schema).json(sent)
+    try:
+        return spark.read.schema(schema).json(sent)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def summary_batch_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """What each micro-batch of the update-mode (floor -1) and complete-mode
     (floor -1000) summary streams emitted."""
-    run, obs, _ = replay_topics(spark, folder, "summary-emissions")
+    r = replay_topics(spark, folder, "summary-emissions")
     await_all([
-        jobs.stream_summary_update(spark, obs, f"{run}/cp-update", f"{run}/update",
-                                   console=False, max_per_trigger=FILES_PER_BATCH),
-        jobs.stream_summary_complete(spark, obs, f"{run}/cp-complete", f"{run}/complete",
-                                     console=False, max_per_trigger=FILES_PER_BATCH),
+        jobs.stream_summary_update(spark, r.obs, f"{r.run}/cp-update", f"{r.run}/update",
+                                   console=False, max_per_trigger=r.files_per_batch),
+        jobs.stream_summary_complete(spark, r.obs, f"{r.run}/cp-complete", f"{r.run}/complete",
+                                     console=False, max_per_trigger=r.files_per_batch),
     ])
-    update = read_batches(spark, f"{run}/update").select(F.lit("update").alias("stream"), "*")
-    complete = read_batches(spark, f"{run}/complete").select(F.lit("complete").alias("stream"), "*")
-    return update.unionByName(complete)
+    update = _emitted(spark, f"{r.run}/update", _strict_summary)
+    complete = _emitted(spark, f"{r.run}/complete", _lenient_summary)
+    return update.select(F.lit("update").alias("stream"), "*").unionByName(
+        complete.select(F.lit("complete").alias("stream"), "*"))
 
 
 def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather_demo message as text, as the console tail showed it."""
-    run, _, demo = replay_topics(spark, folder, "tail")
+    r = replay_topics(spark, folder, "tail")
     await_all([jobs.stream_tail(
-        spark, demo, f"{run}/checkpoint", f"{run}/emitted", max_per_trigger=FILES_PER_BATCH)])
-    return read_batches(spark, f"{run}/emitted").select("partition", "offset", "key", "value")
+        spark, r.demo, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+    return _emitted(spark, f"{r.run}/emitted", jobs.tail_stream).select(
+        "partition", "offset", "key", "value")

@@ -64,5 +64,14 @@ def write_quarantine(df: DataFrame, folder: str) -> None:
 
 def archive_messages(messages: DataFrame, folder: str) -> None:
     """Stores messages as a topic archive laid out like a broker's logs:
-    one folder per topic and partition."""
-    messages.write.partitionBy("topic", "partition").parquet(folder)
+    one folder per topic and partition.
+
+    The rebalance hint lets adaptive execution size the files: a large
+    partition is split over several files and small ones are not scattered
+    over one file per writing task.
+    """
+    (
+        messages.hint("rebalance", "topic", "partition")
+        .write.partitionBy("topic", "partition")
+        .parquet(folder)
+    )

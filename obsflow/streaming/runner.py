@@ -12,8 +12,10 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sinks.console import show_batch
@@ -59,10 +61,23 @@ class BatchRecorder:
             out.unpersist()
 
 
-def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """All recorded micro-batches, latest attempt of each, with ``batch_id``."""
+def read_batches(
+    spark: SparkSession, folder: str, schema=None, empty_schema: StructType | None = None
+) -> DataFrame:
+    """All recorded micro-batches, latest attempt of each, with ``batch_id``.
+
+    A stream that emitted nothing has written no folder; with
+    ``empty_schema`` (the schema of the recorded rows) that reads as an
+    empty table instead of failing.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    rows = reader.option("basePath", folder).parquet(folder)
+    try:
+        rows = reader.option("basePath", folder).parquet(folder)
+    except AnalysisException as e:
+        if empty_schema is None or "PATH_NOT_FOUND" not in str(e):
+            raise
+        fields = [*empty_schema.fields, StructField("batch_id", LongType(), True)]
+        return spark.createDataFrame([], StructType(fields))
     rows = rows.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn(
         "attempt", F.col("attempt").cast("string")
     )
