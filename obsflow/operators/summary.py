@@ -7,7 +7,7 @@ partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,32 @@ def distinct_stations(exact: bool, streaming: bool, col: str = "station_code") -
     return F.count_distinct(col)
 
 
+def _group(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str], fn) -> DataFrame:
+    return df.groupBy(*keys).agg(*[fn(F.col(c)).alias(alias) for alias, c in cols.items()])
+
+
+def group_avg(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
+    """Mean of each column per group; ``cols`` maps output name to column."""
+    return _group(df, keys, cols, F.avg)
+
+
+def group_max(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
+    """Maximum of each column per group (compare numbers, not their text)."""
+    return _group(df, keys, cols, F.max)
+
+
+def group_min(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
+    """Minimum of each column per group (compare numbers, not their text)."""
+    return _group(df, keys, cols, F.min)
+
+
+def group_approx_distinct(
+    df: DataFrame, keys: Sequence[str], cols: Mapping[str, str], rsd: float = STATION_RSD
+) -> DataFrame:
+    """Estimated distinct non-null values of each column per group."""
+    return _group(df, keys, cols, lambda c: F.approx_count_distinct(c, rsd))
+
+
 def summary_aggregates() -> list[Column]:
     """Mean pressure, pressure range, mean humidity and temperature range."""
     return [

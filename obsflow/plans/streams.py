@@ -80,6 +80,15 @@ def count_records_per_year_stream(spark: SparkSession, folder: str) -> DataFrame
     return final_state(_emitted(spark, f"{r.run}/emitted", jobs.count_stream), ["year"])
 
 
+def partition_message_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of the running message count per weather_obs partition."""
+    r = replay_topics(spark, folder, "partition-count")
+    await_all([jobs.stream_partition_counts(
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+    return final_state(
+        _emitted(spark, f"{r.run}/emitted", jobs.partition_count_stream), ["topic", "partition"])
+
+
 def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of four independent yearly counts over partition sets."""
     r = replay_topics(spark, folder, "sharded-count")

@@ -43,6 +43,13 @@ def count_stream(messages: DataFrame) -> DataFrame:
     return summary.records_per_year(parse_observations(messages, ("date", "year"), keep=()))
 
 
+def partition_count_stream(messages: DataFrame) -> DataFrame:
+    """Running number of messages per topic partition, whatever the payload."""
+    from ..operators.topic_audit import partition_message_counts
+
+    return partition_message_counts(messages)
+
+
 def tail_stream(messages: DataFrame) -> DataFrame:
     """Each message's key and value as UTF-8 text (invalid bytes as U+FFFD)."""
     return messages.select(
@@ -122,6 +129,16 @@ def stream_count_update(
     return start_until_caught_up(df, "update", checkpoint, BatchRecorder(folder, console))
 
 
+def stream_partition_counts(
+    spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
+    console: bool = True, max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running message count per partition, updated partitions after each
+    batch."""
+    df = partition_count_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
+    return start_until_caught_up(df, "update", checkpoint, BatchRecorder(folder, console))
+
+
 def stream_sharded_counts(
     spark: SparkSession, topic: Topic, checkpoint_root: str, folder_root: str,
     shards: Mapping[int, Sequence[int]] = SHARDS, console: bool = True,

@@ -68,3 +68,16 @@ def test_stream_emissions_per_batch(spark):
         for key, want in last.items():
             assert want == golden.SUMMARY[floor][key]
     assert os.path.isdir(f"{root}/cp-u/commits")
+
+
+def test_generic_group_aggregates(spark):
+    from obsflow.operators.observations import valid_rows
+
+    valid = valid_rows(_obs(spark, SUMMARY_FIELDS), -1.0)
+    keys = ("year", "state")
+    avg = {(r.state): r.a for r in summary.group_avg(valid, keys, {"a": "stp"}).collect()}
+    mx = {(r.state): r.m for r in summary.group_max(valid, keys, {"m": "smax"}).collect()}
+    mn = {(r.state): r.m for r in summary.group_min(valid, keys, {"m": "tmin"}).collect()}
+    st = {(r.state): r.n for r in summary.group_approx_distinct(valid, keys, {"n": "station_code"}).collect()}
+    for (state, year), want in golden.SUMMARY[-1.0].items():
+        assert (avg[state], mx[state], mn[state], st[state]) == (want[0], want[1], want[5], want[6])

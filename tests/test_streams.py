@@ -106,3 +106,11 @@ def test_forwarded_bodies_are_the_result_messages(spark, sf001):
     exact = _by_key(messages.state_year_summary_lenient(spark, sf001))
     assert keys == set(exact)
     assert all(r.No_Station.isdigit() for r in bodies.collect())
+
+
+def test_partition_count_stream_equals_batch(spark, sf001):
+    stream = streams.partition_message_counts_stream(spark, sf001).collect()
+    batch = read_table(spark, sf001, "weather_messages").where(F.col("topic") == OBS_TOPIC)
+    want = {r.partition: r["count"] for r in batch.groupBy("partition").count().collect()}
+    assert {r.partition: r.messages for r in stream} == want
+    assert {r.topic for r in stream} == {OBS_TOPIC}
