@@ -39,27 +39,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/obsflow/{name}-{uuid.uuid4().hex}"
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable by Python workers on every executor.
-
-    Needed only by jobs that run package code inside tasks (the HTTP sink).
-    The package is zipped once per application and added with
-    ``addPyFile``, which distributes it to the executors.
-    """
-    import os
-    import shutil
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="obsflow-pyfiles-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "obsflow"), "zip", os.path.dirname(pkg), os.path.basename(pkg)
-    )
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

@@ -8,11 +8,13 @@ never logged or put into error messages, since it may carry an access key.
 from __future__ import annotations
 
 import os
+import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 JSON_HEADERS = {"Content-Type": "application/json"}
@@ -69,9 +71,9 @@ def post_rows(df: DataFrame, url: str, transport, body_col: str = "value") -> No
 
     Fails the task on a response outside 2xx, after the transport's retries.
     """
-    from ..session import ship_package
-
-    ship_package(df.sparkSession)
+    # The sender and the transports of this module travel with the task
+    # (pickled by value), so executors need no copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def send(rows):
         for row in rows:
