@@ -49,16 +49,11 @@ class BatchRecorder:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = batch if self.transform is None else self.transform(batch)
         path = f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}"
-        if not self.console:
-            out.write.parquet(path)
-            return
-        # Written and shown: compute the micro-batch once.
-        out = out.persist()
-        try:
-            out.write.parquet(path)
-            show_batch(out, batch_id, self.num_rows)
-        finally:
-            out.unpersist()
+        out.write.parquet(path)
+        if self.console:
+            # Shown from what was written: the batch is computed once, and
+            # only the shown rows are read back, however large the batch.
+            show_batch(out.sparkSession.read.parquet(path), batch_id, self.num_rows)
 
 
 def read_batches(
