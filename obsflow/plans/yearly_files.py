@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from .messages import MESSAGES
 
 LINES = "yearly_csv_lines"
 
+log = logging.getLogger(__name__)
+
 
 def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_spread(spark, folder, LINES)
@@ -38,6 +42,13 @@ def publish_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(OBS_TOPIC, path=f"{out}/topics")
     publish(messages.withColumn("value", F.encode("value", "UTF-8")), topic)
     rejects.write.parquet(f"{out}/rejects")
+    rejected = spark.read.parquet(f"{out}/rejects")
+    n = rejected.count()
+    if n:
+        first = rejected.orderBy("file_name", "line_no").limit(5).collect()
+        where = ", ".join(f"{r.file_name}:{r.line_no}" for r in first)
+        log.warning("%d rows not published (year not a whole number), e.g. %s; all in %s",
+                    n, where, f"{out}/rejects")
     sent = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic.path)
     return sent.select("topic", "partition", F.col("value").cast("string").alias("value"))
 

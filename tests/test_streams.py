@@ -114,3 +114,22 @@ def test_partition_count_stream_equals_batch(spark, sf001):
     want = {r.partition: r["count"] for r in batch.groupBy("partition").count().collect()}
     assert {r.partition: r.messages for r in stream} == want
     assert {r.topic for r in stream} == {OBS_TOPIC}
+
+
+def test_dashboard_topic_restart_keeps_snapshots_whole(spark, sf001):
+    from obsflow.operators.dashboard import latest_per_key, parse_snapshots
+
+    root = tempfile.mkdtemp(prefix="dash-restart-")
+    msgs = read_table(spark, sf001, "weather_messages").where(F.col("topic") == OBS_TOPIC)
+    source = Topic(OBS_TOPIC, path=f"{root}/topic")
+    result = Topic("dashboard_summary", path=f"{root}/result")
+    msgs.where("offset % 2 = 0").write.partitionBy("topic", "partition").parquet(f"{root}/topic/wave=0")
+    await_all([jobs.stream_summary_to_topic(spark, source, result, f"{root}/cp", max_per_trigger=8)])
+    msgs.where("offset % 2 = 1").write.partitionBy("topic", "partition").parquet(f"{root}/topic/wave=1")
+    await_all([jobs.stream_summary_to_topic(spark, source, result, f"{root}/cp", max_per_trigger=8)])
+    got = _by_key(latest_per_key(parse_snapshots(jobs.result_messages(spark, result), "_order"), "_order"))
+    exact = _by_key(messages.state_year_summary_lenient(spark, sf001))
+    assert got.keys() == exact.keys()
+    for k in exact:
+        assert all(_close(got[k][c], exact[k][c]) for c in STATS), k
+        assert _within(got[k].No_Station, exact[k].No_Station), k
