@@ -34,8 +34,9 @@ from ..streaming import jobs
 from ..streaming.runner import await_all, final_state, read_batches
 from .messages import MESSAGES
 
-# Micro-batches a replay is cut into, whatever the archive's size.
-REPLAY_BATCHES = 3
+# Micro-batches a replay is cut into, whatever the archive's size: two
+# are enough for aggregation state to cross a batch boundary.
+REPLAY_BATCHES = 2
 SUMMARY_KEYS = ["state", "year"]
 
 
