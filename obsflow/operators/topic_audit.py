@@ -105,6 +105,35 @@ def resent_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def resend_delays(messages: DataFrame) -> DataFrame:
+    """Per partition: how late re-sent copies of a payload arrived.
+
+    For every payload delivered more than once (compared by SHA-256 digest
+    and length, as in ``resent_payloads``), the delay is the broker time of
+    its last copy minus that of its first.  Per partition: the number of
+    such payloads and the largest and mean delay in seconds.
+    """
+    m = messages.where(F.col("value").isNotNull()).select(
+        "partition",
+        F.sha2(F.col("value"), 256).alias("_d"),
+        F.octet_length("value").alias("_n"),
+        F.unix_micros("timestamp").alias("_t"),
+    )
+    per_value = m.groupBy("partition", "_d", "_n").agg(
+        F.count(F.lit(1)).alias("_c"),
+        ((F.max("_t") - F.min("_t")) / F.lit(1e6)).alias("_delay"),
+    )
+    return (
+        per_value.where(F.col("_c") > 1)
+        .groupBy("partition")
+        .agg(
+            F.count(F.lit(1)).alias("resent_values"),
+            F.max("_delay").cast("double").alias("max_delay_seconds"),
+            F.avg("_delay").alias("avg_delay_seconds"),
+        )
+    )
+
+
 def routing_check(obs: DataFrame) -> DataFrame:
     """Messages outside the partition their year routes to, or unroutable.
 

@@ -132,6 +132,11 @@ def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return topic_audit.resent_payloads(topic_messages(messages(spark, folder)))
 
 
+def resend_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late re-sent weather_obs payloads arrived, per partition."""
+    return topic_audit.resend_delays(topic_messages(messages(spark, folder)))
+
+
 def routing_check(spark: SparkSession, folder: str) -> DataFrame:
     """weather_obs messages outside their year's partition, or unroutable."""
     return topic_audit.routing_check(observations(spark, folder, ("year",)))

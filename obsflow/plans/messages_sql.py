@@ -132,6 +132,18 @@ SELECT "partition", count(*) AS repeated_values, sum(n - 1)::BIGINT AS extra_cop
 FROM c WHERE n > 1 GROUP BY "partition"
 """
 
+RESEND_DELAYS = """
+WITH c AS (
+  SELECT "partition", value, count(*) AS n,
+         CAST(epoch_us(max("timestamp")) - epoch_us(min("timestamp")) AS DOUBLE) / 1e6 AS delay
+  FROM weather_messages WHERE topic = 'weather_obs' AND value IS NOT NULL
+  GROUP BY "partition", value
+)
+SELECT "partition", count(*) AS resent_values, max(delay) AS max_delay_seconds,
+       avg(delay) AS avg_delay_seconds
+FROM c WHERE n > 1 GROUP BY "partition"
+"""
+
 TOPIC_OFFSET_RANGE = """
 SELECT "offset", "key", value, "timestamp"::TIMESTAMP AS "timestamp"
 FROM weather_messages

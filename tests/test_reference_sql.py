@@ -17,6 +17,7 @@ CASES = [
     ("state_year_summary_lenient", messages.state_year_summary_lenient, messages_sql.STATE_YEAR_SUMMARY_LENIENT),
     ("station_year_summary", messages.station_year_summary, messages_sql.STATION_YEAR_SUMMARY),
     ("partition_message_counts", messages.partition_message_counts, messages_sql.PARTITION_MESSAGE_COUNTS),
+    ("resend_delays", messages.resend_delays, messages_sql.RESEND_DELAYS),
     ("topic_offset_range", messages.topic_offset_range, messages_sql.TOPIC_OFFSET_RANGE),
     ("count_partition_messages", messages.count_partition_messages, messages_sql.COUNT_PARTITION_MESSAGES),
     ("filter_drop_counts", messages.filter_drop_counts, messages_sql.FILTER_DROP_COUNTS),
