@@ -16,6 +16,7 @@ from obsflow.sources.tables import read_table
 
 
 def _messages(spark, offsets_by_partition):
+    """Made-up messages with the given offsets and a dummy payload."""
     rows = []
     for (topic, part), offsets in offsets_by_partition.items():
         for o in offsets:

@@ -61,6 +61,7 @@ def test_urllib_transport_gives_up(monkeypatch):
 
     monkeypatch.setattr(http.urllib.request, "urlopen", refuse)
     monkeypatch.setattr(http.time, "sleep", lambda s: None)
+    # The key in this URL is made up for the test.
     with pytest.raises(ConnectionError) as err:
         http.UrllibTransport(retries=1).post("http://secret.invalid/?key=abc", b"{}", {})
     assert "secret" not in str(err.value)
@@ -74,6 +75,7 @@ def test_recording_transport_needs_a_local_folder():
 
 def test_inferred_csv_keeps_times_as_text(spark):
     folder = tempfile.mkdtemp(prefix="infer-")
+    # Two made-up export rows, one with a junk measure.
     with open(f"{folder}/part.csv", "w", encoding="utf-8") as f:
         f.write("index,c01,c02,c03,c04\n0,2000-01-01,13:00,916.5,bad\n1,2000-01-02,14:00,-9999,21.0\n")
     df = read_csv_inferred(spark, folder)
