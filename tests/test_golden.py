@@ -81,3 +81,24 @@ def test_generic_group_aggregates(spark):
     st = {(r.state): r.n for r in summary.group_approx_distinct(valid, keys, {"n": "station_code"}).collect()}
     for (state, year), want in golden.SUMMARY[-1.0].items():
         assert (avg[state], mx[state], mn[state], st[state]) == (want[0], want[1], want[5], want[6])
+
+
+def test_exact_station_count_on_a_stream(spark):
+    root = tempfile.mkdtemp(prefix="golden-exact-")
+    _archive_in_waves(spark, f"{root}/topic")
+    from obsflow.sources.topics import subscribe
+    from obsflow.streaming.runner import BatchRecorder, run_until_caught_up
+
+    topic = Topic("weather_obs", path=f"{root}/topic")
+    stream = parse_observations(subscribe(spark, topic, max_per_trigger=1), SUMMARY_FIELDS, keep=())
+    out = summary.state_year_summary(stream, -1000.0, exact=True)
+    run_until_caught_up(out, "complete", f"{root}/cp", BatchRecorder(f"{root}/out"))
+    rows = read_batches(spark, f"{root}/out").collect()
+    last = {(r.state, r.year): r.No_Station for r in rows if r.batch_id == 1}
+    assert last == {k: v[6] for k, v in golden.SUMMARY[-1000.0].items()}
+
+
+def test_shards_must_be_disjoint(spark):
+    topic = Topic("weather_obs", path=tempfile.mkdtemp(prefix="shards-"))
+    with pytest.raises(ValueError):
+        jobs.stream_sharded_counts(spark, topic, "/unused", "/unused", shards={1: [0, 1], 2: [1, 2]})
