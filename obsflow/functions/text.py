@@ -41,3 +41,19 @@ def encode_text(c, charset: str = "UTF-8", replacement: str | None = None) -> Co
             raise ValueError("replacement is only supported for ISO-8859-1")
         x = F.regexp_replace(x, "[^\\x{00}-\\x{FF}]", replacement)
     return F.encode(x, charset)
+
+
+def fingerprint(c) -> list[Column]:
+    """Columns ``_h1``, ``_h2``, ``_n`` that identify a byte string.
+
+    Two differently seeded 64-bit xxHash values and the length: 20 bytes
+    per row to shuffle instead of the payload.  For 10^12 distinct payloads
+    the chance that any two collide is below 10^-14; equal fingerprints are
+    taken as equal bytes.
+    """
+    x = _col(c)
+    return [
+        F.xxhash64(x).alias("_h1"),
+        F.xxhash64(F.lit("second"), x).alias("_h2"),
+        F.octet_length(x).alias("_n"),
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import json_kind, object_keys
 from ..functions.once import select_once
-from ..functions.text import decode_bytes
+from ..functions.text import decode_bytes, fingerprint
 from ..schema import DEMO_TOPIC, OBS_FIELDS
 from .observations import route_partition
 
@@ -85,16 +85,12 @@ def running_message_count(
 def resent_payloads(messages: DataFrame) -> DataFrame:
     """Per partition: payloads delivered more than once and their extra copies.
 
-    Payloads are compared by SHA-256 digest and length rather than shipping
-    whole payloads through the shuffle; equal digests are taken as equal
-    bytes.
+    Payloads are compared by a 128-bit fingerprint and their length
+    (``functions.text.fingerprint``) rather than shipping whole payloads
+    through the shuffle.
     """
-    m = messages.where(F.col("value").isNotNull()).select(
-        "partition",
-        F.sha2(F.col("value"), 256).alias("_d"),
-        F.octet_length("value").alias("_n"),
-    )
-    copies = m.groupBy("partition", "_d", "_n").agg(F.count(F.lit(1)).alias("_c"))
+    m = messages.where(F.col("value").isNotNull()).select("partition", *fingerprint("value"))
+    copies = m.groupBy("partition", "_h1", "_h2", "_n").agg(F.count(F.lit(1)).alias("_c"))
     return (
         copies.where(F.col("_c") > 1)
         .groupBy("partition")
@@ -108,18 +104,15 @@ def resent_payloads(messages: DataFrame) -> DataFrame:
 def resend_delays(messages: DataFrame) -> DataFrame:
     """Per partition: how late re-sent copies of a payload arrived.
 
-    For every payload delivered more than once (compared by SHA-256 digest
-    and length, as in ``resent_payloads``), the delay is the broker time of
-    its last copy minus that of its first.  Per partition: the number of
-    such payloads and the largest and mean delay in seconds.
+    For every payload delivered more than once (compared by fingerprint,
+    as in ``resent_payloads``), the delay is the broker time of its last
+    copy minus that of its first.  Per partition: the number of such
+    payloads and the largest and mean delay in seconds.
     """
     m = messages.where(F.col("value").isNotNull()).select(
-        "partition",
-        F.sha2(F.col("value"), 256).alias("_d"),
-        F.octet_length("value").alias("_n"),
-        F.unix_micros("timestamp").alias("_t"),
+        "partition", *fingerprint("value"), F.unix_micros("timestamp").alias("_t")
     )
-    per_value = m.groupBy("partition", "_d", "_n").agg(
+    per_value = m.groupBy("partition", "_h1", "_h2", "_n").agg(
         F.count(F.lit(1)).alias("_c"),
         ((F.max("_t") - F.min("_t")) / F.lit(1e6)).alias("_delay"),
     )
