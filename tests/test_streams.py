@@ -133,3 +133,22 @@ def test_dashboard_topic_restart_keeps_snapshots_whole(spark, sf001):
     for k in exact:
         assert all(_close(got[k][c], exact[k][c]) for c in STATS), k
         assert _within(got[k].No_Station, exact[k].No_Station), k
+
+
+def test_assign_reads_listed_partitions_from_their_offsets(spark, sf001):
+    root = tempfile.mkdtemp(prefix="assign-")
+    msgs = read_table(spark, sf001, "weather_messages")
+    msgs.write.partitionBy("topic", "partition").parquet(f"{root}/topic")
+    topic = Topic(OBS_TOPIC, path=f"{root}/topic")
+    from obsflow.sources.topics import assign
+    from obsflow.streaming.runner import BatchRecorder, run_until_caught_up
+
+    src = assign(spark, topic, [3, 8, 9], starts={8: 100})
+    run_until_caught_up(jobs.tail_stream(src), "append", f"{root}/cp", BatchRecorder(f"{root}/out"))
+    got = sorted((r.partition, r.offset) for r in read_batches(spark, f"{root}/out").collect())
+    want = sorted(
+        (r.partition, r.offset)
+        for r in msgs.where("topic = 'weather_obs' AND partition IN (3, 8, 9)").collect()
+        if not (r.partition == 8 and r.offset < 100)
+    )
+    assert got == want

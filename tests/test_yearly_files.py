@@ -61,3 +61,23 @@ def test_reconciliation_flags(spark, scale):
     assert [r.year for r in sorted(rows)] == [str(y) for y in range(2000, 2022)]
     for r in rows:
         assert r.consistent == (r.raw_rows == r.file_rows == r.messages)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_published_messages_summarise_like_their_rows(spark, scale):
+    from pyspark.sql import functions as F
+
+    from obsflow.operators.csv_lines import parse_lines, publishable_rows
+    from obsflow.operators.observations import parse_observations
+    from obsflow.functions.numbers import whole_number
+    from obsflow.operators.summary import state_year_summary
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = parse_lines(read_table(spark, folder, "yearly_csv_lines"))
+    published, _ = publishable_rows(rows)
+    envelopes = published.select(F.encode("value", "UTF-8").alias("value"))
+    fields = ("state", "year", "station_code", "stp", "smax", "smin", "hmdy", "tmax", "tmin")
+    via_messages = state_year_summary(parse_observations(envelopes, fields, keep=()), -1.0, exact=True)
+    kept = rows.where(whole_number(F.col("year")).isNotNull())
+    direct = state_year_summary(kept.select(*fields), -1.0, exact=True)
+    assert sorted(via_messages.collect(), key=repr) == sorted(direct.collect(), key=repr)
