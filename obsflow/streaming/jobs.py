@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.json import to_json_object
+from ..functions.json import parse_text_map, to_json_object
 from ..functions.text import display_text, encode_text
 from ..operators import summary
+from ..operators.dashboard import merge_snapshots, parse_snapshots
 from ..operators.observations import parse_observations
+from ..operators.topic_audit import partition_message_counts
 from ..schema import LENIENT_FLOOR, OBS_FIELDS, STRICT_FLOOR, SUMMARY_MEASURES
+from ..sinks.http import post_rows
 from ..sinks.topics import publish, publish_stream
 from ..sources import topics
 from ..sources.files import stream_csv_text
 from ..sources.topics import Topic
-from .runner import BatchRecorder, start_until_caught_up
+from .runner import BatchRecorder, attempt_id, read_batches, start_until_caught_up
 
 SUMMARY_INPUT = ("state", "year", "station_code", *SUMMARY_MEASURES)
 
@@ -45,8 +48,6 @@ def count_stream(messages: DataFrame) -> DataFrame:
 
 def partition_count_stream(messages: DataFrame) -> DataFrame:
     """Running number of messages per topic partition, whatever the payload."""
-    from ..operators.topic_audit import partition_message_counts
-
     return partition_message_counts(messages)
 
 
@@ -105,8 +106,6 @@ class SnapshotPublisher:
         if self.topic.is_kafka():
             publish(msgs, self.topic)
             return
-        from .runner import attempt_id
-
         path = f"{self.topic.path}/batch_id={batch_id}/attempt={attempt_id()}"
         msgs.withColumn("topic", F.lit(self.topic.name)).write.parquet(path)
 
@@ -202,8 +201,6 @@ def result_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.is_kafka():
         src = topics.read_topic(spark, topic)
         return src.select("value", F.struct("timestamp", "partition", "offset").alias("_order"))
-    from .runner import read_batches
-
     rows = read_batches(spark, topic.path, RESULT_ARCHIVE_SCHEMA)
     return rows.select("value", F.col("batch_id").alias("_order"))
 
@@ -223,9 +220,6 @@ class DashboardUpsert:
         self._latest: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from ..operators.dashboard import merge_snapshots, parse_snapshots
-        from .runner import attempt_id
-
         spark = batch.sparkSession
         if self._latest is None:
             current = latest_dashboard_version(spark, self.folder)
@@ -239,8 +233,6 @@ class DashboardUpsert:
 
 def latest_dashboard_version(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest version of the dashboard table, or None before the first."""
-    from .runner import read_batches
-
     try:
         versions = read_batches(spark, folder)
     except Exception as e:
@@ -268,9 +260,6 @@ class HttpForwarder:
         self.transport = transport
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from ..functions.json import parse_text_map
-        from ..sinks.http import post_rows
-
         # Each message must be a flat JSON object; anything else fails the
         # batch before a request is sent.
         body = F.to_json(parse_text_map(F.col("value").cast("string")))
