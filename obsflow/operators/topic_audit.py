@@ -16,8 +16,9 @@ from .observations import route_partition
 # Charset of each topic's payloads; topics not listed are UTF-8.
 TOPIC_CHARSETS = {DEMO_TOPIC: "ISO-8859-1"}
 
-# Upper bound on the number of offset buckets of the running count.
-MAX_BUCKETS = 1 << 14
+# Offset buckets of the running count, over all partitions together: the
+# bucket-start table that is broadcast never has more rows than this.
+MAX_BUCKETS = 1 << 16
 
 
 def partition_message_counts(messages: DataFrame) -> DataFrame:
@@ -47,21 +48,25 @@ def running_message_count(
 
     A partition can be far larger than one task, so it is never sorted as a
     whole.  Offsets are unique within a partition, so equal-width offset
-    buckets hold at most ``width`` messages each.  The rank is the count of
-    messages in earlier buckets (a prefix sum over at most ``MAX_BUCKETS``
-    bucket counts per partition, small enough to broadcast) plus the rank
-    inside the bucket.
+    buckets hold at most ``width`` messages each.  The ``MAX_BUCKETS``
+    buckets are shared out evenly over the partitions present.  The rank is
+    the count of messages in earlier buckets (a prefix sum over the bucket
+    counts, at most ``MAX_BUCKETS`` rows, so it can be broadcast) plus the
+    rank inside the bucket.
     """
     keys = list(keys)
     base = messages.select(*keys, "offset")
     bounds = base.groupBy(*keys).agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
+    # One row per topic partition, so counting them in one window is cheap.
+    partitions = F.count(F.lit(1)).over(Window.partitionBy())
+    per_partition = F.greatest(F.lit(1), F.floor(F.lit(MAX_BUCKETS) / partitions))
     width = F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(MAX_BUCKETS))
+        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / per_partition)
     )
     bounds = bounds.select(*keys, "_lo", width.cast("long").alias("_w"))
-    # One row per partition: bounded by the number of topic partitions.
+    # One row per topic partition.
     tagged = base.join(F.broadcast(bounds), keys).select(
         *keys,
         "offset",
@@ -76,7 +81,7 @@ def running_message_count(
     )
     inside = Window.partitionBy(*keys, "_b").orderBy("offset")
     ranked = tagged.select(*keys, "_b", "offset", F.row_number().over(inside).alias("_r"))
-    # At most MAX_BUCKETS rows per partition, so the bucket starts broadcast.
+    # At most MAX_BUCKETS rows in all, so the bucket starts broadcast.
     return ranked.join(F.broadcast(starts), [*keys, "_b"]).select(
         *keys, "offset", (F.col("_s") + F.col("_r")).cast("long").alias("n")
     )

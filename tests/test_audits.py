@@ -24,7 +24,7 @@ def _messages(spark, offsets_by_partition):
     return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
 
 
-@pytest.mark.parametrize("buckets", [4, 1 << 14])
+@pytest.mark.parametrize("buckets", [4, 30, 1 << 14])
 def test_running_count_matches_brute_force(spark, monkeypatch, buckets):
     monkeypatch.setattr(topic_audit, "MAX_BUCKETS", buckets)
     rnd = random.Random(7)
