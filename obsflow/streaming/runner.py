@@ -76,9 +76,10 @@ def read_batches(
     rows = rows.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn(
         "attempt", F.col("attempt").cast("string")
     )
-    # One row per micro-batch: bounded by the number of batches.
+    # One row per micro-batch.  A long-running stream has many batches, so
+    # Spark's size-checked join selection decides whether to broadcast it.
     latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("attempt")
+    return rows.join(latest, ["batch_id", "attempt"]).drop("attempt")
 
 
 def final_state(emissions: DataFrame, keys: Sequence[str], order_col: str = "batch_id") -> DataFrame:
