@@ -49,3 +49,13 @@ def test_local_session_without_setting_gets_its_own_folder():
     s = _Session("local[2]")
     root = checkpoint_root(s)
     assert root and checkpoint_root(s) == root
+
+
+def test_command_line_finds_jobs_by_name():
+    from obsflow.__main__ import find_job
+    from obsflow.plans import messages, streams
+
+    assert find_job("state_year_summary") is messages.state_year_summary
+    assert find_job("tail_topic") is streams.tail_topic
+    with pytest.raises(SystemExit):
+        find_job("read_table")
