@@ -12,7 +12,7 @@ from obsflow.operators.observations import parse_observations
 from obsflow.schema import ENVELOPE_SCHEMA
 from obsflow.sources.topics import Topic
 from obsflow.streaming import jobs
-from obsflow.streaming.runner import await_all, read_batches
+from obsflow.streaming.runner import BatchRecorder, await_all, read_batches
 
 from . import golden
 
@@ -102,3 +102,36 @@ def test_shards_must_be_disjoint(spark):
     topic = Topic("weather_obs", path=tempfile.mkdtemp(prefix="shards-"))
     with pytest.raises(ValueError):
         jobs.stream_sharded_counts(spark, topic, "/unused", "/unused", shards={1: [0, 1], 2: [1, 2]})
+
+
+class _CrashAfterWrite(BatchRecorder):
+    """Writes batch 1, then fails once, as a driver lost before the commit."""
+
+    crashed = False
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == 1 and not _CrashAfterWrite.crashed:
+            _CrashAfterWrite.crashed = True
+            raise RuntimeError("lost after writing batch 1")
+
+
+def test_replayed_batch_is_counted_once(spark):
+    from obsflow.sources.topics import subscribe
+    from obsflow.streaming.runner import final_state, run_until_caught_up
+
+    root = tempfile.mkdtemp(prefix="golden-replay-")
+    _archive_in_waves(spark, f"{root}/topic")
+    topic = Topic("weather_obs", path=f"{root}/topic")
+
+    def query():
+        stream = parse_observations(subscribe(spark, topic, max_per_trigger=1), ("date", "year"), keep=())
+        return summary.records_per_year(stream)
+
+    with pytest.raises(Exception):
+        run_until_caught_up(query(), "update", f"{root}/cp", _CrashAfterWrite(f"{root}/out"))
+    run_until_caught_up(query(), "update", f"{root}/cp", BatchRecorder(f"{root}/out"))
+    attempts = os.listdir(f"{root}/out/batch_id=1")
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+    got = {r.year: r.No_Records for r in final_state(read_batches(spark, f"{root}/out"), ["year"]).collect()}
+    assert got == golden.RECORDS_PER_YEAR
