@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +14,8 @@ from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
 
 # Folder column of the per-year layout; the year itself stays in the files.
 YEAR_FOLDER = "year_folder"
+# Folder of one writing run inside a year folder.
+RUN_FOLDER = "run"
 # Folder name Spark gives rows whose year is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,27 +31,51 @@ def export_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
 
 def split_by_year(
     df: DataFrame, folder: str, key: str = "year", rebalance: bool = True
-) -> None:
+) -> str:
     """One headed CSV folder per key value, the key column kept in the files.
 
-    Only the folders of the years written are replaced (dynamic partition
-    overwrite); rows with a null key get a folder of their own.  With
-    ``rebalance`` Spark's adaptive execution evens out file sizes per year,
-    splitting a year that holds most rows and merging small ones.
+    Each call adds its rows under ``year_folder=<year>/run=<id>/`` and
+    deletes nothing: for readers (``read_year_folders``) the newest run of a
+    year replaces the earlier ones, so only the years written are replaced
+    and the others keep their files.  Rows with a null key get a folder of
+    their own.  With ``rebalance`` Spark's adaptive execution evens out file
+    sizes per year, splitting a year that holds most rows and merging small
+    ones.  Returns the run id.
     """
-    out = df.withColumn(YEAR_FOLDER, F.col(key))
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out = df.withColumn(YEAR_FOLDER, F.col(key)).withColumn(RUN_FOLDER, F.lit(run))
     if rebalance:
         out = out.hint("rebalance", YEAR_FOLDER)
     (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        out.write.mode("append")
         .options(**EXACT_CSV)
-        .partitionBy(YEAR_FOLDER)
+        .partitionBy(YEAR_FOLDER, RUN_FOLDER)
         .csv(folder, header=True)
     )
+    return run
+
+
+def newest_year_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The newest run folder of each year folder, from the file listing."""
+    newest: dict[str, str] = {}
+    pattern = re.compile(rf"/({YEAR_FOLDER}=[^/]*)/{RUN_FOLDER}=([^/]*)/")
+    for path in spark.read.format("text").load(folder).inputFiles():
+        m = pattern.search(path)
+        if m and m.group(2) > newest.get(m.group(1), ""):
+            newest[m.group(1)] = m.group(2)
+    base = folder.rstrip("/")
+    return [f"{base}/{year}/{RUN_FOLDER}={run}" for year, run in sorted(newest.items())]
 
 
 def read_year_folders(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All per-year folders read back with ``schema``; the folder column dropped."""
-    df = spark.read.options(**ROUND_TRIP_READ).schema(schema).csv(folder, header=True)
-    return df.drop(YEAR_FOLDER)
+    """The newest run of every year folder, read back with ``schema``."""
+    runs = newest_year_runs(spark, folder)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    df = (
+        spark.read.options(**ROUND_TRIP_READ)
+        .option("basePath", folder)
+        .schema(schema)
+        .csv(runs, header=True)
+    )
+    return df.select(*schema.fieldNames())

@@ -55,18 +55,20 @@ def test_split_by_year_layout_and_overwrite(spark, sf001):
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{out}/{YEAR_FOLDER}=*"))
     years = sorted(r.year for r in prepared.select("year").distinct().collect() if r.year)
     assert folders == sorted([f"{YEAR_FOLDER}={y}" for y in years] + [f"{YEAR_FOLDER}={NULL_FOLDER}"])
-    first = glob.glob(f"{out}/{YEAR_FOLDER}=2001/*.csv")[0]
+    first = glob.glob(f"{out}/{YEAR_FOLDER}=2001/run=*/*.csv")[0]
     with open(first, encoding="utf-8") as f:
         assert f.readline().strip() == ",".join(OBS_FIELDS)
     back = read_year_folders(spark, out, export.SPLIT_SCHEMA)
     assert per_year(back) == per_year(prepared)
-    # Writing 2001 again replaces only the 2001 folder.
+    # Writing 2001 again replaces only 2001, and nothing is deleted.
+    before = set(glob.glob(f"{out}/**/*.csv", recursive=True))
     split_by_year(prepared.where("year = '2001'").limit(3), out)
     again = read_year_folders(spark, out, export.SPLIT_SCHEMA)
     counts = per_year(again)
     assert counts["2001"] == 3
     assert {k: v for k, v in counts.items() if k != "2001"} == {
         k: v for k, v in per_year(prepared).items() if k != "2001"}
+    assert before <= set(glob.glob(f"{out}/**/*.csv", recursive=True))
 
 
 def test_prepared_raw_columns_by_position(spark, sf001):
