@@ -20,13 +20,13 @@ RUN_FOLDER = "run"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def export_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def export_csv(df: DataFrame, folder: str) -> None:
     """The whole table as one folder of headed CSV, columns in table order.
 
     Text is written exactly: no trimming, doubled quotes, empty text as
-    ``""`` and null as an empty cell.
+    ``""`` and null as an empty cell.  The folder must not exist yet.
     """
-    df.write.mode(mode).options(**EXACT_CSV).csv(folder, header=True)
+    df.write.mode("errorifexists").options(**EXACT_CSV).csv(folder, header=True)
 
 
 def split_by_year(
