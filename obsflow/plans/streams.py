@@ -1,8 +1,8 @@
 """Streaming jobs over the archived topic, run until caught up.
 
-Each job replays ``weather_messages`` as a topic archive laid out by topic
-and partition, streams it in a few micro-batches so that aggregation state
-is carried across batches, and returns the final result read back from
+Each job streams ``weather_messages`` as an archived topic (re-laid out by
+topic and partition when the table has too few files), in a few
+micro-batches so that aggregation state is carried across batches, and returns the final result read back from
 what its sink wrote.  Console output shows each micro-batch.
 """
 
@@ -51,15 +51,21 @@ class Replay:
 
 
 def replay_topics(spark: SparkSession, folder: str, name: str) -> Replay:
-    """A new run folder with ``weather_messages`` stored as a topic archive.
+    """A new run folder and the archived topic to stream from it.
 
-    The number of archive files per micro-batch is chosen so that the
-    replay takes ``REPLAY_BATCHES`` micro-batches at any data size.
+    A ``weather_messages`` table stored as enough files is streamed in
+    place; a smaller one is first laid out as a topic archive (one folder
+    per topic partition) so that it, too, splits into micro-batches.  The
+    files per micro-batch are chosen so that the replay takes
+    ``REPLAY_BATCHES`` micro-batches at any data size.
     """
     run = run_folder(spark, name)
-    path = f"{run}/topics"
-    archive_messages(read_table(spark, folder, MESSAGES), path)
+    path = f"{folder.rstrip('/')}/{MESSAGES}.parquet"
     files = len(spark.read.parquet(path).inputFiles())
+    if files < REPLAY_BATCHES:
+        path = f"{run}/topics"
+        archive_messages(read_table(spark, folder, MESSAGES), path)
+        files = len(spark.read.parquet(path).inputFiles())
     per_batch = max(1, math.ceil(files / REPLAY_BATCHES))
     return Replay(run, Topic(OBS_TOPIC, path=path), Topic(DEMO_TOPIC, path=path), per_batch)
 
