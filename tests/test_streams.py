@@ -152,3 +152,14 @@ def test_assign_reads_listed_partitions_from_their_offsets(spark, sf001):
         if not (r.partition == 8 and r.offset < 100)
     )
     assert got == want
+
+
+def test_large_tables_are_streamed_in_place(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    table = f"{folder}/weather_messages.parquet"
+    read_table(spark, sf001, "weather_messages").repartition(6).write.parquet(table)
+    replay = streams.replay_topics(spark, folder, "in-place")
+    assert replay.obs.path == table and replay.files_per_batch == 3
+    stream = {r.year: r.No_Records for r in streams.count_records_per_year_stream(spark, folder).collect()}
+    batch = {r.year: r.No_Records for r in messages.records_per_year(spark, sf001).collect()}
+    assert stream == batch
