@@ -1,7 +1,8 @@
 """Topic sinks: a Kafka broker or a Parquet archive of outgoing messages.
 
 An archive holds what a producer sends (``key``, ``value``, ``topic``,
-``partition``); offsets and timestamps are a broker's to assign.
+``partition``) in one folder per topic and partition, like a broker's
+logs; offsets and timestamps are a broker's to assign.
 """
 
 from __future__ import annotations
@@ -39,7 +40,12 @@ def publish(df: DataFrame, topic: Topic) -> None:
     if topic.is_kafka():
         out.write.format("kafka").options(**topic.options).option("topic", topic.name).save()
     else:
-        out.write.mode("append").partitionBy("topic").parquet(topic.path)
+        (
+            out.hint("rebalance", "topic", "partition")
+            .write.mode("append")
+            .partitionBy("topic", "partition")
+            .parquet(topic.path)
+        )
 
 
 def publish_stream(
@@ -54,7 +60,7 @@ def publish_stream(
     if topic.is_kafka():
         writer = writer.format("kafka").options(**topic.options).option("topic", topic.name)
         return writer.start()
-    return writer.format("parquet").partitionBy("topic").start(topic.path)
+    return writer.format("parquet").partitionBy("topic", "partition").start(topic.path)
 
 
 def write_quarantine(df: DataFrame, folder: str) -> None:
