@@ -22,6 +22,7 @@ SPLIT_SCHEMA = StructType(
 
 
 def raw_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw station export, spread over the cores if small."""
     return read_spread(spark, folder, RAW)
 
 

@@ -29,6 +29,7 @@ MESSAGES = "weather_messages"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """All archived messages of both topics, spread over the cores if small."""
     return read_spread(spark, folder, MESSAGES)
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the per-year CSV files, spread over the cores if small."""
     return read_spread(spark, folder, LINES)
 
 
