@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
+from .layout import balance_for_write
 
 # Folder column of the per-year layout; the year itself stays in the files.
 YEAR_FOLDER = "year_folder"
@@ -40,12 +41,12 @@ def split_by_year(
     and the others keep their files.  Rows with a null key get a folder of
     their own.  With ``rebalance`` Spark's adaptive execution evens out file
     sizes per year, splitting a year that holds most rows and merging small
-    ones.  Returns the run id.
+    ones (a salted hash when adaptive execution is off).  Returns the run id.
     """
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = df.withColumn(YEAR_FOLDER, F.col(key)).withColumn(RUN_FOLDER, F.lit(run))
     if rebalance:
-        out = out.hint("rebalance", YEAR_FOLDER)
+        out = balance_for_write(out, [YEAR_FOLDER])
     (
         out.write.mode("append")
         .options(**EXACT_CSV)

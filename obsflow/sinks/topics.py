@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.topics import Topic
+from .layout import balance_for_write
 
 
 def _outgoing(df: DataFrame, topic: Topic) -> DataFrame:
@@ -41,7 +42,7 @@ def publish(df: DataFrame, topic: Topic) -> None:
         out.write.format("kafka").options(**topic.options).option("topic", topic.name).save()
     else:
         (
-            out.hint("rebalance", "topic", "partition")
+            balance_for_write(out, ["topic", "partition"])
             .write.mode("append")
             .partitionBy("topic", "partition")
             .parquet(topic.path)
@@ -72,12 +73,12 @@ def archive_messages(messages: DataFrame, folder: str) -> None:
     """Stores messages as a topic archive laid out like a broker's logs:
     one folder per topic and partition.
 
-    The rebalance hint lets adaptive execution size the files: a large
-    partition is split over several files and small ones are not scattered
-    over one file per writing task.
+    ``balance_for_write`` sizes the files: a large partition is split over
+    several files and small ones are not scattered over one file per
+    writing task.
     """
     (
-        messages.hint("rebalance", "topic", "partition")
+        balance_for_write(messages, ["topic", "partition"])
         .write.partitionBy("topic", "partition")
         .parquet(folder)
     )

@@ -78,3 +78,21 @@ def test_prepared_raw_columns_by_position(spark, sf001):
     assert prepared.columns == list(OBS_FIELDS)
     one = prepared.where(F.col("date").isNotNull()).limit(1).collect()[0]
     assert one.year == one.date[:4]
+
+
+def test_partitioned_writes_spread_a_hot_key_without_adaptive_execution(spark):
+    from obsflow.sinks.layout import balance_for_write
+
+    # One made-up key holding most rows.
+    df = spark.range(4000).select(
+        F.when(F.col("id") < 3000, "2000").otherwise((F.col("id") % 7).cast("string")).alias("year"),
+        F.col("id"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spread = balance_for_write(df, ["year"])
+        tasks = spread.where("year = '2000'").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks > 1
+    assert "rebalance" in str(balance_for_write(df, ["year"])._jdf.queryExecution().logical()).lower()
