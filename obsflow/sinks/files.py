@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
+from ..sources.folders import newest_runs
 from .layout import balance_for_write
 
 # Folder column of the per-year layout; the year itself stays in the files.
@@ -56,21 +56,9 @@ def split_by_year(
     return run
 
 
-def newest_year_runs(spark: SparkSession, folder: str) -> list[str]:
-    """The newest run folder of each year folder, from the file listing."""
-    newest: dict[str, str] = {}
-    pattern = re.compile(rf"/({YEAR_FOLDER}=[^/]*)/{RUN_FOLDER}=([^/]*)/")
-    for path in spark.read.format("text").load(folder).inputFiles():
-        m = pattern.search(path)
-        if m and m.group(2) > newest.get(m.group(1), ""):
-            newest[m.group(1)] = m.group(2)
-    base = folder.rstrip("/")
-    return [f"{base}/{year}/{RUN_FOLDER}={run}" for year, run in sorted(newest.items())]
-
-
 def read_year_folders(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The newest run of every year folder, read back with ``schema``."""
-    runs = newest_year_runs(spark, folder)
+    runs = list(newest_runs(spark, folder, YEAR_FOLDER, RUN_FOLDER).values())
     if not runs:
         return spark.createDataFrame([], schema)
     df = (

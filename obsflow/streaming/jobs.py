@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from ..functions.json import parse_text_map, to_json_object
 from ..functions.text import display_text, encode_text
@@ -27,6 +28,7 @@ from ..sinks.topics import publish, publish_stream
 from ..sources import topics
 from ..sources.files import stream_csv_text
 from ..sources.topics import Topic
+from ..sources.folders import newest_runs
 from .runner import BatchRecorder, attempt_id, read_batches, start_until_caught_up
 
 SUMMARY_INPUT = ("state", "year", "station_code", *SUMMARY_MEASURES)
@@ -201,7 +203,8 @@ def result_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.is_kafka():
         src = topics.read_topic(spark, topic)
         return src.select("value", F.struct("timestamp", "partition", "offset").alias("_order"))
-    rows = read_batches(spark, topic.path, RESULT_ARCHIVE_SCHEMA)
+    empty = StructType([StructField("value", BinaryType()), StructField("topic", StringType())])
+    rows = read_batches(spark, topic.path, RESULT_ARCHIVE_SCHEMA, empty_schema=empty)
     return rows.select("value", F.col("batch_id").alias("_order"))
 
 
@@ -233,14 +236,10 @@ class DashboardUpsert:
 
 def latest_dashboard_version(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest version of the dashboard table, or None before the first."""
-    try:
-        versions = read_batches(spark, folder)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+    versions = newest_runs(spark, folder, "batch_id", "attempt")
+    if not versions:
+        return None
+    return spark.read.parquet(versions[max(versions, key=int)])
 
 
 def stream_dashboard_upsert(

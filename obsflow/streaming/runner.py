@@ -12,13 +12,13 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sinks.console import show_batch
+from ..sources.folders import newest_runs
 
 
 def attempt_id() -> str:
@@ -61,25 +61,20 @@ def read_batches(
 ) -> DataFrame:
     """All recorded micro-batches, latest attempt of each, with ``batch_id``.
 
-    A stream that emitted nothing has written no folder; with
-    ``empty_schema`` (the schema of the recorded rows) that reads as an
-    empty table instead of failing.
+    The attempts to read are chosen from the file listing, so stale
+    attempts are never scanned and no join is needed.  A stream that
+    emitted nothing has written no folder; with ``empty_schema`` (the
+    schema of the recorded rows) that reads as an empty table.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        rows = reader.option("basePath", folder).parquet(folder)
-    except AnalysisException as e:
-        if empty_schema is None or "PATH_NOT_FOUND" not in str(e):
-            raise
+    paths = list(newest_runs(spark, folder, "batch_id", "attempt").values())
+    if not paths:
+        if empty_schema is None:
+            raise FileNotFoundError(f"no recorded micro-batches under {folder}")
         fields = [*empty_schema.fields, StructField("batch_id", LongType(), True)]
         return spark.createDataFrame([], StructType(fields))
-    rows = rows.withColumn("batch_id", F.col("batch_id").cast("long")).withColumn(
-        "attempt", F.col("attempt").cast("string")
-    )
-    # One row per micro-batch.  A long-running stream has many batches, so
-    # Spark's size-checked join selection decides whether to broadcast it.
-    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"]).drop("attempt")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.option("basePath", folder).parquet(*paths)
+    return rows.withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
 
 
 def final_state(emissions: DataFrame, keys: Sequence[str], order_col: str = "batch_id") -> DataFrame:
