@@ -163,3 +163,19 @@ def test_large_tables_are_streamed_in_place(spark, sf001):
     stream = {r.year: r.No_Records for r in streams.count_records_per_year_stream(spark, folder).collect()}
     batch = {r.year: r.No_Records for r in messages.records_per_year(spark, sf001).collect()}
     assert stream == batch
+
+
+def test_batch_emissions_end_in_the_summaries(spark, sf001):
+    emitted = streams.summary_batch_emissions(spark, sf001)
+    update = emitted.where("stream = 'update'").drop("stream")
+    complete = emitted.where("stream = 'complete'").drop("stream")
+    assert update.select("batch_id").distinct().count() >= 2
+    latest = _by_key(final_state(update, ["state", "year"]))
+    strict = _by_key(messages.state_year_summary_exact(spark, sf001))
+    assert latest.keys() == strict.keys()
+    assert all(_close(latest[k][c], strict[k][c]) for k in strict for c in STATS)
+    last = complete.agg(F.max("batch_id")).first()[0]
+    final = _by_key(complete.where(F.col("batch_id") == last))
+    lenient = _by_key(messages.state_year_summary_lenient(spark, sf001))
+    assert final.keys() == lenient.keys()
+    assert all(_close(final[k][c], lenient[k][c]) for k in lenient for c in STATS)
