@@ -11,11 +11,13 @@ from .numbers import ISO_DATE
 def parse_date(c) -> Column:
     """A ``YYYY-MM-DD`` text as a date.
 
-    Null stays null; malformed text fails the job (ANSI ``to_date``), as a
-    preparation step must not silently lose dates.
+    Null stays null; malformed text fails the job whatever the session's
+    ANSI setting, as a preparation step must not silently lose dates.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.to_date(x, "yyyy-MM-dd")
+    parsed = try_date(x)
+    bad = F.raise_error(F.concat(F.lit("malformed date: "), x))
+    return F.when(x.isNull() | parsed.isNotNull(), parsed).otherwise(bad.cast("date"))
 
 
 def year_text(date_col: Column) -> Column:

@@ -125,3 +125,20 @@ def test_text_encoding(spark):
     raw = spark.createDataFrame([(b"ok\xe9",), (None,)], "v binary")
     shown = [r.t for r in raw.select(display_text("v").alias("t")).collect()]
     assert shown == ["ok�", None]
+
+
+def test_malformed_dates_fail_in_either_mode(spark):
+    import pytest
+
+    from obsflow.functions.dates import parse_date
+
+    ok = spark.createDataFrame([("2003-05-07",), (None,)], "d string")
+    assert [str(r.x) for r in ok.select(parse_date("d").alias("x")).collect()] == ["2003-05-07", "None"]
+    bad = spark.createDataFrame([("2003-5-7x",)], "d string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="malformed date"):
+                bad.select(parse_date("d")).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
