@@ -30,6 +30,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def unexpected_headers(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """Files whose line 0 is not ``header`` (a trailing CR ignored).
+
+    Rows are read by position with the standard field order, so a file with
+    another header would be misread; jobs refuse such files instead.
+    """
+    first = lines.where(F.col("line_no") == 0).select(
+        "file_name", strip_line_end(F.col("line")).alias("header")
+    )
+    return first.where(F.col("header") != header)
+
+
 def parse_lines(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFrame:
     """One row per data line: ``file_name``, ``line_no`` and the text fields.
 

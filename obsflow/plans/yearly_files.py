@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.csv_lines import parse_lines, publishable_rows
+from ..operators.csv_lines import parse_lines, publishable_rows, unexpected_headers
 from ..operators.reconcile import ingest_reconciliation as reconcile
 from ..schema import ENVELOPE_SCHEMA, OBS_TOPIC
 from ..session import run_folder
@@ -27,9 +27,20 @@ def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_spread(spark, folder, LINES)
 
 
+def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly-file lines, after checking that every file has the
+    standard header (fields are read by position)."""
+    lines = yearly_lines(spark, folder)
+    odd = unexpected_headers(lines).limit(5).collect()
+    if odd:
+        names = ", ".join(r.file_name for r in odd)
+        raise ValueError(f"files without the standard header, e.g. {names}")
+    return lines
+
+
 def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the yearly files as 27 text fields."""
-    return parse_lines(yearly_lines(spark, folder))
+    return parse_lines(checked_lines(spark, folder))
 
 
 def publish_yearly_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,16 @@ def test_published_messages_summarise_like_their_rows(spark, scale):
     kept = rows.where(whole_number(F.col("year")).isNotNull())
     direct = state_year_summary(kept.select(*fields), -1.0, exact=True)
     assert sorted(via_messages.collect(), key=repr) == sorted(direct.collect(), key=repr)
+
+
+def test_files_with_another_header_are_refused(spark):
+    from obsflow.operators.csv_lines import HEADER, unexpected_headers
+
+    # Made-up lines of three files; one has its columns in another order.
+    lines = spark.createDataFrame(
+        [("exports/2000/a.csv", 0, HEADER), ("exports/2000/a.csv", 1, "x"),
+         ("exports/2001/b.csv", 0, HEADER + "\r"),
+         ("exports/2002/c.csv", 0, "hour,date" + HEADER[9:])],
+        "file_name string, line_no long, line string",
+    )
+    assert [r.file_name for r in unexpected_headers(lines).collect()] == ["exports/2002/c.csv"]
