@@ -12,7 +12,7 @@ from ..operators.reconcile import ingest_reconciliation as reconcile
 from ..schema import ENVELOPE_SCHEMA, OBS_TOPIC
 from ..session import run_folder
 from ..sinks.topics import publish
-from ..sources.tables import read_spread
+from ..sources.tables import read_spread, read_table
 from ..sources.topics import Topic
 from .export import RAW
 from .messages import MESSAGES
@@ -30,8 +30,9 @@ def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly-file lines, after checking that every file has the
     standard header (fields are read by position)."""
+    # Checked on the plain scan: the line-0 filter reaches the Parquet reader.
+    odd = unexpected_headers(read_table(spark, folder, LINES)).limit(5).collect()
     lines = yearly_lines(spark, folder)
-    odd = unexpected_headers(lines).limit(5).collect()
     if odd:
         names = ", ".join(r.file_name for r in odd)
         raise ValueError(f"files without the standard header, e.g. {names}")
