@@ -51,3 +51,22 @@ def test_offset_range_reaches_scan(spark, sf001):
     plan = _plan(messages.topic_offset_range(spark, sf001))
     for f in ("EqualTo(topic,weather_obs)", "EqualTo(partition,0)", "LessThan(offset,100)"):
         assert f in plan
+
+
+def test_archive_partition_filters_prune_folders(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from obsflow.sinks.topics import archive_messages
+    from obsflow.sources.tables import read_table
+    from obsflow.sources.topics import Topic, read_topic
+
+    path = tempfile.mkdtemp(prefix="archive-plan-") + "/topics"
+    archive_messages(read_table(spark, sf001, "weather_messages"), path)
+    df = read_topic(spark, Topic("weather_obs", path=path)).where(F.col("partition") == 8)
+    plan = _plan(df)
+    line = next(x for x in plan.splitlines() if x.startswith("PartitionFilters"))
+    assert "partition" in line and "8" in line and "weather_obs" in line
+    assert df.count() == read_table(spark, sf001, "weather_messages").where(
+        "topic = 'weather_obs' AND partition = 8").count()
