@@ -170,7 +170,9 @@ def forward_summaries_http(spark: SparkSession, folder: str, url: str | None = N
     """Result-topic messages POSTed as JSON bodies; returns the bodies sent.
 
     Without a ``url`` and ``transport`` the requests are recorded to files
-    under the run folder instead of being sent.
+    under the run folder instead of being sent; that needs a checkpoint
+    folder that is a local or mounted path.  On a cluster whose checkpoint
+    folder is a remote filesystem, pass a transport.
     """
     run, result = _dashboard_topic(spark, folder, "forward-http")
     sent = f"{run}/requests"
