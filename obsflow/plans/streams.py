@@ -1,9 +1,10 @@
 """Streaming jobs over the archived topic, run until caught up.
 
 Each job streams ``weather_messages`` as an archived topic (re-laid out by
-topic and partition when the table has too few files), in a few
-micro-batches so that aggregation state is carried across batches, and returns the final result read back from
-what its sink wrote.  Console output shows each micro-batch.
+topic and partition when the table has too few files) in a few
+micro-batches, so that aggregation state is carried across batches, and
+returns the final result read back from what its sink wrote.  Console
+output shows each micro-batch.
 """
 
 from __future__ import annotations
