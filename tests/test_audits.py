@@ -81,3 +81,18 @@ def test_parse_messages_matches_python_json(spark, sf001):
         for f in ("date", "station", "stp", "year"):
             v = obj.get(f)
             assert got[f] == (None if v is None else str(v)), (m.topic, m.offset, f)
+
+
+def test_quarantine_keeps_message_bytes(spark, sf001):
+    import tempfile
+
+    from obsflow.sinks.topics import write_quarantine
+
+    msgs = read_table(spark, sf001, "weather_messages")
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    write_quarantine(topic_audit.malformed_messages(msgs), out)
+    kept = {(r.topic, r.partition, r.offset): (r.key, r.value, r.reason)
+            for r in spark.read.parquet(out).collect()}
+    source = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in msgs.collect()}
+    assert kept and all(kept[k][:2] == source[k] for k in kept)
+    assert {v[2] for v in kept.values()} <= {"null_value", "not_json", "not_object", "no_fields"}
