@@ -62,3 +62,27 @@ def station_year_coverage(prepared: DataFrame) -> DataFrame:
         hours.cast("long").alias("hours_in_year"),
         (F.col("observed_hours") / hours).alias("coverage"),
     )
+
+
+# Station attributes that should not change between rows of one station.
+STATION_ATTRIBUTES = ("station", "state", "region", "latitude", "longitude", "height")
+
+
+def station_attribute_conflicts(
+    prepared: DataFrame, attributes: Sequence[str] = STATION_ATTRIBUTES
+) -> DataFrame:
+    """Station codes whose name, state, region or position differ between
+    rows, with the number of distinct present texts of each attribute.
+
+    Texts compare exactly, so a lower-cased name or one with a trailing
+    space counts as different.  Rows without a station code are left out.
+    """
+    counts = prepared.where(F.col("station_code").isNotNull()).groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_distinct(c).alias(f"{c}_values") for c in attributes],
+    )
+    conflict = None
+    for c in attributes:
+        test = F.col(f"{c}_values") > 1
+        conflict = test if conflict is None else conflict | test
+    return counts.where(conflict)

@@ -88,3 +88,8 @@ def duplicate_station_hours(spark: SparkSession, folder: str) -> DataFrame:
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the hours of each year that each station reported."""
     return quality.station_year_coverage(prepared_text(spark, folder))
+
+
+def station_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose name, state, region or position differ between rows."""
+    return quality.station_attribute_conflicts(prepared_text(spark, folder))

@@ -105,3 +105,14 @@ SELECT station_code, "year", observed_hours,
          AS coverage
 FROM c
 """
+
+_ATTRS = ("station", "state", "region", "latitude", "longitude", "height")
+
+STATION_ATTRIBUTE_CONFLICTS = PREPARED + f"""
+, c AS (
+  SELECT station_code, count(*) AS "rows",
+         {", ".join(f'count(DISTINCT "{a}") AS {a}_values' for a in _ATTRS)}
+  FROM prepared WHERE station_code IS NOT NULL GROUP BY station_code
+)
+SELECT * FROM c WHERE {" OR ".join(f"{a}_values > 1" for a in _ATTRS)}
+"""

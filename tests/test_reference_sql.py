@@ -36,6 +36,8 @@ CASES = [
     ("marker_profile", export.marker_profile, export_sql.MARKER_PROFILE),
     ("duplicate_station_hours", export.duplicate_station_hours, export_sql.DUPLICATE_STATION_HOURS),
     ("station_year_coverage", export.station_year_coverage, export_sql.STATION_YEAR_COVERAGE),
+    ("station_attribute_conflicts", export.station_attribute_conflicts,
+     export_sql.STATION_ATTRIBUTE_CONFLICTS),
     ("ingest_reconciliation", yearly_files.ingest_reconciliation, yearly_files_sql.INGEST_RECONCILIATION),
 ]
 
