@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.llm.tables import written
+from obsflow.llm.tables import sliced, written
 from obsflow.llm.tokens import Tokenizer
 
 #: Longer documents are cut into sequences of this many tokens.
@@ -69,7 +69,7 @@ def tokenized(docs: DataFrame, key: str, text: str, tokenizer: Tokenizer, max_to
     schema = T.StructType([rows.schema["key"], *T.StructType.fromDDL("part int, n_tokens int, tokens array<int>")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             lengths, parts, origin, flat = [], [], [], []
             for row, body in enumerate(batch.column("body").to_pylist()):
                 tokens = np.array(shared.value.encode(body), np.int32)
@@ -79,7 +79,7 @@ def tokenized(docs: DataFrame, key: str, text: str, tokenizer: Tokenizer, max_to
                 lengths += [min(max_tokens, len(tokens) - s) for s in starts]
                 origin += [row] * len(starts)
             offsets = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(flat or [np.zeros(0, np.int32)]))
+            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(flat))
             columns = [batch.column("key").take(pa.array(origin, pa.int64())), pa.array(parts, pa.int32()), pa.array(lengths, pa.int32()), tokens]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 

@@ -11,6 +11,17 @@ from pyspark.sql import types as T
 from obsflow.session import run_folder
 
 
+#: Rows whose texts a Python worker unpacks at a time, which bounds its memory.
+SLICE_ROWS = 500
+
+
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE_ROWS``."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
@@ -40,7 +51,7 @@ def add_columns(
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             columns = [batch.column(n) for n in names] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, names + new.names)
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.llm.tables import written
+from obsflow.llm.tables import sliced, written
 
 #: Fields after the URL in a record's header line, by version.
 ARC_FIELDS = {
@@ -179,7 +179,7 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
     records = _parsed(_files(spark, arc_folder), parse_arc, f"{CAPTURE}, {CONTENT}")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             members = [gzip_member(warc_record(row)) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["record"])
 
