@@ -60,27 +60,30 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def tokenized(docs: DataFrame, key: str, text: str, tokenizer: Tokenizer, max_tokens: int) -> DataFrame:
-    """Each document's sequences: ``key``, ``part``, ``n_tokens`` and ``tokens``.
+    """Each document's sequences: ``key``, ``part``, ``n_tokens`` and ``packed``.
 
-    A document without tokens has one empty sequence.
+    ``packed`` has the token ids as bytes, which Spark moves as one value.  A
+    document without tokens has one empty sequence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    schema = T.StructType([rows.schema["key"], *T.StructType.fromDDL("part int, n_tokens int, tokens array<int>")])
+    schema = T.StructType([rows.schema["key"], *T.StructType.fromDDL("part int, n_tokens int, packed binary")])
+    kind = tokenizer.id_type
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            lengths, parts, origin, flat = [], [], [], []
+            lengths, parts, origin, packed = [], [], [], []
             for row, body in enumerate(batch.column("body").to_pylist()):
-                tokens = np.array(shared.value.encode(body), np.int32)
-                flat.append(tokens)
+                tokens = np.array(shared.value.encode(body), kind)
                 starts = range(0, max(1, len(tokens)), max_tokens)
                 parts += range(len(starts))
                 lengths += [min(max_tokens, len(tokens) - s) for s in starts]
+                packed += [tokens[s : s + max_tokens].tobytes() for s in starts]
                 origin += [row] * len(starts)
-            offsets = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(flat))
-            columns = [batch.column("key").take(pa.array(origin, pa.int64())), pa.array(parts, pa.int32()), pa.array(lengths, pa.int32()), tokens]
+            columns = [
+                batch.column("key").take(pa.array(origin, pa.int64())), pa.array(parts, pa.int32()),
+                pa.array(lengths, pa.int32()), pa.array(packed, pa.binary()),
+            ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rows.mapInArrow(encode, schema)
@@ -108,7 +111,8 @@ def length_buckets(
     sequences = written(tokenized(docs, key, text, tokenizer, max_tokens), "sequences")
     counted = sequences.where("n_tokens > 0").groupBy("n_tokens").count().collect()
     bounds = np.array(bucket_lengths({r["n_tokens"]: r["count"] for r in counted}, buckets), np.int64)
-    added = T.StructType.fromDDL("padded_to int, batch long, slot int")
+    added = T.StructType.fromDDL("tokens array<int>, padded_to int, batch long, slot int")
+    kind = tokenizer.id_type
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -123,7 +127,10 @@ def length_buckets(
             batch = pa.array(number + place // size, mask=np.full(len(rows), padded == 0))
             slot = pa.array((place % size).astype(np.int32), mask=np.full(len(rows), padded == 0))
             number += -(-len(rows) // size)
-            columns = [pa.array(np.full(len(rows), padded, np.int32)), batch, slot]
+            offsets = np.concatenate(([0], np.cumsum(rows.column("n_tokens").to_numpy()))).astype(np.int32)
+            ids = np.frombuffer(b"".join(rows.column("packed").to_pylist()), kind).astype(np.int32)
+            columns = [pa.ListArray.from_arrays(offsets, ids), pa.array(np.full(len(rows), padded, np.int32)), batch, slot]
+            rows = rows.drop_columns("packed")
             for name, column in zip(added.names, columns):
                 rows = rows.append_column(name, column)
             yield from rows.combine_chunks().to_batches()
@@ -143,5 +150,5 @@ def length_buckets(
         for bucket, rows in held.items():
             yield from placed(rows, bucket)
 
-    packed = sequences.mapInArrow(fill, T.StructType([*sequences.schema, *added]))
-    return packed.withColumnRenamed("key", key)
+    batched = sequences.mapInArrow(fill, T.StructType([*sequences.schema[:-1], *added]))
+    return batched.withColumnRenamed("key", key)

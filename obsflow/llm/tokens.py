@@ -31,6 +31,11 @@ class Tokenizer:
     def encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
+    @property
+    def id_type(self) -> str:
+        """The smallest NumPy type that holds every token id."""
+        return "<u2" if max(self.ranks.values()) < 1 << 16 else "<u4"
+
     def encode(self, text: str) -> list[int]:
         return self.encoding.encode_ordinary(text)
 
