@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..schema import text_struct
 
-# A quoted CSV field, with doubled quotes inside it.
-_QUOTED = '"([^"]|"")*"'
+# A quoted CSV field, or the part of one up to a doubled quote.
+_QUOTED = '"[^"]*"'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 

@@ -1,12 +1,15 @@
 """JSON payload parsing and building.
 
-Payloads are parsed once per message with ``json_tuple``.  Being a
-generator, it keeps the parse in one place in the plan: filters on the
-parsed fields stay above it instead of each re-parsing the payload.  Field
-names match exactly and case-sensitively; JSON strings come back unescaped,
-other scalars as JSON text, absent fields and JSON nulls as null.  A null
-value, invalid JSON or a JSON value that is not an object gives a row whose
-fields are all null, and the message row is kept.
+A payload counts only when the whole text is one JSON value by the standard:
+no single quotes, bare words such as ``NaN``, raw line breaks inside strings
+or text after the value.  Field names match exactly and case-sensitively;
+JSON strings come back unescaped, other scalars as JSON text, absent fields
+and JSON nulls as null.  A null value, invalid text or JSON, or a JSON value
+that is not an object gives a row whose fields are all null, and the message
+row is kept.
+
+The parse sits in a generator, which keeps it in one place in the plan:
+filters on the parsed fields stay above it instead of each re-parsing.
 """
 
 from __future__ import annotations
@@ -16,7 +19,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import OBS_FIELDS
+from ..schema import OBS_FIELDS, text_struct
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _values(text: Column, kind: str) -> Column:
+    """``text`` in brackets, read as a list of ``kind``.
+
+    Text that is one JSON value gives a list of one.  Text after the value
+    makes the list invalid or longer.
+    """
+    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(listed, f"array<{kind}>", STRICT_JSON)
 
 
 def parse_fields(
@@ -26,7 +42,15 @@ def parse_fields(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """``keep`` columns plus one text column per JSON field of ``text``."""
-    return df.select(*keep, F.json_tuple(text, *fields).alias(*fields))
+    values = _values(text, text_struct(fields).simpleString())
+    parsed = df.select(*keep, F.inline(F.array(F.struct(values.alias("_values")))))
+    value = F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))
+    return parsed.select(*keep, *[value[f].alias(f) for f in fields])
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value of any kind."""
+    return F.coalesce(F.size(_values(text, "string")) == 1, F.lit(False))
 
 
 def object_keys(text: Column) -> Column:

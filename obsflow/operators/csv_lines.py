@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions.csv import field_count, parse_csv_line, split_fields, strip_line_end
 from ..functions.json import to_json_object
-from ..functions.numbers import whole_number
 from ..schema import OBS_FIELDS, OBS_TOPIC
 from .observations import route_partition
 
 HEADER = ",".join(OBS_FIELDS)
+# Topic of rows whose year cannot route them.
+REJECTED_TOPIC = f"{OBS_TOPIC}_rejected"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -60,24 +61,22 @@ def parse_lines(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFram
     )
 
 
-def publishable_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed rows into (messages, rejects).
+def route_rows(rows: DataFrame) -> DataFrame:
+    """Parsed rows as messages, with the file and line they come from.
 
-    A row is published when its year is a whole number: as a message of
-    ``topic``, ``partition`` (year mod 1000) and ``value``, the JSON object
-    of the 27 fields in order, missing fields as JSON null.  Other rows,
-    such as repeated header lines, are rejected with their file and line.
+    A row whose year is a whole number goes to the observation topic, in the
+    partition year mod 1000; its value is the JSON object of the 27 fields in
+    order, missing fields as JSON null.  Other rows, such as repeated header
+    lines, go to ``REJECTED_TOPIC``.
     """
-    ok = whole_number(F.col("year")).isNotNull()
-    messages = rows.where(ok).select(
-        F.lit(OBS_TOPIC).alias("topic"),
-        route_partition(F.col("year")).alias("partition"),
-        to_json_object(OBS_FIELDS, keep_nulls=True).alias("value"),
+    partition = route_partition(F.col("year"))
+    return rows.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(to_json_object(OBS_FIELDS, keep_nulls=True), "UTF-8").alias("value"),
+        F.when(partition.isNull(), REJECTED_TOPIC).otherwise(OBS_TOPIC).alias("topic"),
+        F.coalesce(partition, F.lit(0)).alias("partition"),
+        "file_name", "line_no",
     )
-    rejects = rows.where(~ok).select(
-        "file_name", "line_no", F.lit("year is not a whole number").alias("reason")
-    )
-    return messages, rejects
 
 
 def file_year(file_name: str = "file_name"):

@@ -45,13 +45,9 @@ def typed_measures(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     return df.select(*[numeral(c).alias(c) if c in todo else F.col(c) for c in df.columns])
 
 
-def is_valid(floor: float, measures: Sequence[str] = SUMMARY_MEASURES) -> Column:
-    """True when every measure is a number strictly above ``floor``.
-
-    Takes text measures; one bad measure makes the row invalid.
-    """
-    tests = [F.coalesce(numeral(c) > F.lit(floor), F.lit(False)) for c in measures]
-    return reduce(lambda a, b: a & b, tests)
+def lowest_measure(measures: Sequence[str] = SUMMARY_MEASURES) -> Column:
+    """The smallest of the text measures; minus infinity when one is no number."""
+    return F.least(*[F.coalesce(numeral(c), F.lit(float("-inf"))) for c in measures])
 
 
 def valid_rows(

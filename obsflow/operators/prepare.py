@@ -56,17 +56,3 @@ def prepare_export(raw: DataFrame, typed_date: bool = True) -> DataFrame:
 def filter_by_date(df: DataFrame, day: str, col: str = "date") -> DataFrame:
     """Rows observed on one day (``YYYY-MM-DD``)."""
     return df.where(F.col(col) == F.lit(day))
-
-
-def constant_key(df: DataFrame, literal: str = "key", col: str = "key") -> DataFrame:
-    """Adds a constant message key column.
-
-    Every message then goes to the same topic partition; use it where that
-    ordering is wanted.
-    """
-    return df.withColumn(col, F.lit(literal))
-
-
-def select_report_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The listed columns, in that order."""
-    return df.select(*cols)

@@ -43,7 +43,7 @@ def station_year_coverage(prepared: DataFrame) -> DataFrame:
     """
     timed = prepared.where(
         F.col("station_code").isNotNull()
-        & F.col("date").isNotNull()
+        & F.col("year").isNotNull()
         & F.col("hour").rlike(CLOCK_TIME)
     ).select(
         "station_code",

@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.once import select_once
 from ..schema import LENIENT_FLOOR, STRICT_FLOOR, SUMMARY_MEASURES
-from .observations import is_valid, valid_rows
+from .observations import lowest_measure, valid_rows
 
 # Relative standard deviation of the station-count estimate.
 STATION_RSD = 0.05
@@ -91,11 +92,6 @@ def state_year_summary(
     return out.select(*report_keys, *[c for c in out.columns if c not in keys])
 
 
-def lenient_summary(obs: DataFrame, exact: bool = False) -> DataFrame:
-    """The dashboard's summary: floor -1000, which keeps freezing readings."""
-    return state_year_summary(obs, floor=LENIENT_FLOOR, exact=exact)
-
-
 def station_year_summary(obs: DataFrame, floor: float = STRICT_FLOOR) -> DataFrame:
     """The summary per station code and year, with the number of valid rows."""
     valid = valid_rows(obs.select("station_code", "year", *SUMMARY_MEASURES), floor)
@@ -124,11 +120,16 @@ def filter_drop_counts(
     strict: float = STRICT_FLOOR,
     lenient: float = LENIENT_FLOOR,
 ) -> DataFrame:
-    """Per state and year: all rows and those kept by each validity floor."""
-    return obs.groupBy("state", "year").agg(
+    """Per state and year: all rows and those kept by each validity floor.
+
+    A row passes a floor when its smallest measure does, so the measures are
+    converted once for both.
+    """
+    lowest = select_once(obs, ("state", "year"), {"_lowest": lowest_measure()})
+    return lowest.groupBy("state", "year").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(is_valid(strict)).alias("kept_strict"),
-        F.count_if(is_valid(lenient)).alias("kept_lenient"),
+        F.count_if(F.col("_lowest") > strict).alias("kept_strict"),
+        F.count_if(F.col("_lowest") > lenient).alias("kept_lenient"),
     )
 
 

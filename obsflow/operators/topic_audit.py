@@ -7,18 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import json_kind, object_keys
+from ..functions.json import is_json, json_kind, object_keys
 from ..functions.once import select_once
 from ..functions.text import decode_bytes, fingerprint
 from ..schema import DEMO_TOPIC, OBS_FIELDS
+from ..session import written
 from .observations import route_partition
 
 # Charset of each topic's payloads; topics not listed are UTF-8.
 TOPIC_CHARSETS = {DEMO_TOPIC: "ISO-8859-1"}
 
-# Offset buckets of the running count, over all partitions together: the
-# bucket-start table that is broadcast never has more rows than this.
-MAX_BUCKETS = 1 << 16
+# Messages of an offset bucket of the running count, about.
+BUCKET_MESSAGES = 1_000_000
 
 
 def partition_message_counts(messages: DataFrame) -> DataFrame:
@@ -47,30 +47,21 @@ def running_message_count(
     """``n``, the 1-based rank of each message by offset within its partition.
 
     A partition can be far larger than one task, so it is never sorted as a
-    whole.  Offsets are unique within a partition, so equal-width offset
-    buckets hold at most ``width`` messages each.  The ``MAX_BUCKETS``
-    buckets are shared out evenly over the partitions present.  The rank is
-    the count of messages in earlier buckets (a prefix sum over the bucket
-    counts, at most ``MAX_BUCKETS`` rows, so it can be broadcast) plus the
-    rank inside the bucket.
+    whole.  It is cut at quantiles of its offsets into buckets of about
+    ``BUCKET_MESSAGES``, however unevenly the offsets lie.  The rank is the
+    count of messages in earlier buckets plus the rank inside the bucket.
+    The tables of buckets have a row per million messages and are broadcast
+    only when Spark finds them small enough.
     """
     keys = list(keys)
     base = messages.select(*keys, "offset")
-    bounds = base.groupBy(*keys).agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-    )
-    # One row per topic partition, so counting them in one window is cheap.
-    partitions = F.count(F.lit(1)).over(Window.partitionBy())
-    per_partition = F.greatest(F.lit(1), F.floor(F.lit(MAX_BUCKETS) / partitions))
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / per_partition)
-    )
-    bounds = bounds.select(*keys, "_lo", width.cast("long").alias("_w"))
-    # One row per topic partition.
-    tagged = base.join(F.broadcast(bounds), keys).select(
-        *keys,
-        "offset",
-        F.floor((F.col("offset") - F.col("_lo")) / F.col("_w")).alias("_b"),
+    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    n = 1 + largest // BUCKET_MESSAGES
+    cuts = F.percentile_approx("offset", [i / n for i in range(1, n)] or [1.0], 10 * n)
+    # Written, so that both uses below see the same cuts.
+    bounds = written(base.groupBy(*keys).agg(F.array_distinct(cuts).alias("_cuts")), "offset-cuts")
+    tagged = base.join(bounds, keys).select(
+        *keys, "offset", F.size(F.filter("_cuts", lambda c: c < F.col("offset"))).alias("_b")
     )
     counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
@@ -81,8 +72,7 @@ def running_message_count(
     )
     inside = Window.partitionBy(*keys, "_b").orderBy("offset")
     ranked = tagged.select(*keys, "_b", "offset", F.row_number().over(inside).alias("_r"))
-    # At most MAX_BUCKETS rows in all, so the bucket starts broadcast.
-    return ranked.join(F.broadcast(starts), [*keys, "_b"]).select(
+    return ranked.join(starts, [*keys, "_b"]).select(
         *keys, "offset", (F.col("_s") + F.col("_r")).cast("long").alias("n")
     )
 
@@ -169,9 +159,6 @@ def malformed_messages(
     value bytes are kept for the quarantine table.
     """
     text = payload_text(charsets)
-    utf8 = F.lit(True)
-    for topic in charsets:
-        utf8 = utf8 & (F.col("topic") != topic)
     staged = select_once(
         messages.select("topic", "partition", "offset", "key", "value", text.alias("_t")),
         ("topic", "partition", "offset", "key", "value", "_t"),
@@ -181,7 +168,7 @@ def malformed_messages(
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.octet_length("value") == 0, "not_json")
-        .when(utf8 & ~F.is_valid_utf8(F.col("_t")), "not_json")
+        .when(~is_json(F.col("_t")), "not_json")
         .when(F.col("_k").isNotNull(),
               F.when(~F.arrays_overlap(F.col("_k"), names), "no_fields"))
         .when(json_kind(F.col("_t")).isNull(), "not_json")

@@ -11,7 +11,7 @@ from ..schema import OBS_FIELDS, OBS_SCHEMA, RAW_COLUMNS
 from ..session import run_folder
 from ..sinks.files import export_csv, read_year_folders, split_by_year
 from ..sources.files import read_csv_text
-from ..sources.tables import read_spread
+from ..sources.tables import read_table
 
 RAW = "weather_raw"
 
@@ -22,8 +22,8 @@ SPLIT_SCHEMA = StructType(
 
 
 def raw_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw station export, spread over the cores if small."""
-    return read_spread(spark, folder, RAW)
+    """The raw station export."""
+    return read_table(spark, folder, RAW)
 
 
 def prepared_text(spark: SparkSession, folder: str) -> DataFrame:

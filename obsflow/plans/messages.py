@@ -22,15 +22,15 @@ from ..schema import (
 )
 from ..session import run_folder
 from ..sinks.topics import write_quarantine
-from ..sources.tables import read_spread
+from ..sources.tables import read_table
 from ..sources.topics import Topic, read_offset_range
 
 MESSAGES = "weather_messages"
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    """All archived messages of both topics, spread over the cores if small."""
-    return read_spread(spark, folder, MESSAGES)
+    """All archived messages of both topics."""
+    return read_table(spark, folder, MESSAGES)
 
 
 def observations(spark: SparkSession, folder: str, fields=OBS_FIELDS,

@@ -1,15 +1,12 @@
 """Streaming jobs over the archived topic, run until caught up.
 
-Each job streams ``weather_messages`` as an archived topic (re-laid out by
-topic and partition when the table has too few files) in a few
-micro-batches, so that aggregation state is carried across batches, and
-returns the final result read back from what its sink wrote.  Console
-output shows each micro-batch.
+Each job streams the ``weather_messages`` table in place, as an archived
+topic, in micro-batches of a bounded size, and returns the final result read
+back from what its sink wrote.  Console output shows each micro-batch.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,48 +24,33 @@ from ..schema import (
     SUMMARY_COLUMNS,
 )
 from ..session import run_folder
-from ..sinks.http import RecordingTransport
-from ..sinks.topics import archive_messages
-from ..sources.tables import read_table
-from ..sources.topics import Topic
+from ..sources.topics import Bytes, Topic
 from ..streaming import jobs
 from ..streaming.runner import await_all, final_state, read_batches
 from .messages import MESSAGES
 
-# Micro-batches a replay is cut into, whatever the archive's size: two
-# are enough for aggregation state to cross a batch boundary.
-REPLAY_BATCHES = 2
+# Archived bytes of a micro-batch: what is done again after a failure.
+BATCH_BYTES = Bytes(64 << 30)
 SUMMARY_KEYS = ["state", "year"]
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A topic archive written for one job run."""
+    """The archived topics of a data folder and the folder of one job run."""
 
     run: str
     obs: Topic
     demo: Topic
-    files_per_batch: int
 
 
 def replay_topics(spark: SparkSession, folder: str, name: str) -> Replay:
-    """A new run folder and the archived topic to stream from it.
+    """A new run folder and the archived topics to stream from.
 
-    A ``weather_messages`` table stored as enough files is streamed in
-    place; a smaller one is first laid out as a topic archive (one folder
-    per topic partition) so that it, too, splits into micro-batches.  The
-    files per micro-batch are chosen so that the replay takes
-    ``REPLAY_BATCHES`` micro-batches at any data size.
+    The table may be one file or a folder of files.  Spark streams a single
+    file only when the path is a pattern, so the path is written as one.
     """
-    run = run_folder(spark, name)
-    path = f"{folder.rstrip('/')}/{MESSAGES}.parquet"
-    files = len(spark.read.parquet(path).inputFiles())
-    if files < REPLAY_BATCHES:
-        path = f"{run}/topics"
-        archive_messages(read_table(spark, folder, MESSAGES), path)
-        files = len(spark.read.parquet(path).inputFiles())
-    per_batch = max(1, math.ceil(files / REPLAY_BATCHES))
-    return Replay(run, Topic(OBS_TOPIC, path=path), Topic(DEMO_TOPIC, path=path), per_batch)
+    path = f"{folder.rstrip('/')}/{MESSAGES}.parque[t]"
+    return Replay(run_folder(spark, name), Topic(OBS_TOPIC, path=path), Topic(DEMO_TOPIC, path=path))
 
 
 def _output_schema(spark: SparkSession, transform) -> StructType:
@@ -84,7 +66,7 @@ def count_records_per_year_stream(spark: SparkSession, folder: str) -> DataFrame
     """Final state of the running yearly record count (update mode)."""
     r = replay_topics(spark, folder, "count-stream")
     await_all([jobs.stream_count_update(
-        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)])
     return final_state(_emitted(spark, f"{r.run}/emitted", jobs.count_stream), ["year"])
 
 
@@ -92,7 +74,7 @@ def partition_message_counts_stream(spark: SparkSession, folder: str) -> DataFra
     """Final state of the running message count per weather_obs partition."""
     r = replay_topics(spark, folder, "partition-count")
     await_all([jobs.stream_partition_counts(
-        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)])
     return final_state(
         _emitted(spark, f"{r.run}/emitted", jobs.partition_count_stream), ["topic", "partition"])
 
@@ -101,7 +83,7 @@ def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFram
     """Final state of four independent yearly counts over partition sets."""
     r = replay_topics(spark, folder, "sharded-count")
     queries = jobs.stream_sharded_counts(
-        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)
     await_all(list(queries.values()))
     parts = [
         final_state(_emitted(spark, f"{r.run}/emitted/shard={s}", jobs.count_stream), ["year"])
@@ -126,7 +108,7 @@ def summary_stream_to_console(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the flagship streaming summary (floor -1, update mode)."""
     r = replay_topics(spark, folder, "summary-console")
     await_all([jobs.stream_summary_update(
-        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)])
     return final_state(_emitted(spark, f"{r.run}/emitted", _strict_summary), SUMMARY_KEYS)
 
 
@@ -134,7 +116,7 @@ def _dashboard_topic(spark: SparkSession, folder: str, name: str) -> tuple[str,
     r = replay_topics(spark, folder, name)
     result = Topic(DASHBOARD_TOPIC, path=f"{r.run}/result-topic")
     await_all([jobs.stream_summary_to_topic(
-        spark, r.obs, result, f"{r.run}/checkpoint", max_per_trigger=r.files_per_batch)])
+        spark, r.obs, result, f"{r.run}/checkpoint", max_per_trigger=BATCH_BYTES)])
     return r.run, result
 
 
@@ -168,26 +150,19 @@ def latest_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_summaries_http(spark: SparkSession, folder: str, url: str | None = None,
                            transport=None) -> DataFrame:
-    """Result-topic messages POSTed as JSON bodies; returns the bodies sent.
+    """Result-topic messages POSTed as JSON bodies; returns the bodies.
 
-    Without a ``url`` and ``transport`` the requests are recorded to files
-    under the run folder instead of being sent; that needs a checkpoint
-    folder that is a local or mounted path.  On a cluster whose checkpoint
-    folder is a remote filesystem, pass a transport.
+    Without a ``url`` and ``transport`` nothing is sent and the bodies are
+    only written to the run folder.
     """
     run, result = _dashboard_topic(spark, folder, "forward-http")
-    sent = f"{run}/requests"
-    transport = transport or RecordingTransport(sent)
-    await_all([jobs.stream_forward_http(
-        spark, result, url or "http://dashboard.invalid/rows", transport,
-        f"{run}/forward-checkpoint")])
+    bodies = f"{run}/requests"
+    await_all([jobs.stream_record_requests(spark, result, bodies, f"{run}/record-checkpoint")])
+    if url and transport:
+        await_all([jobs.stream_forward_http(spark, result, url, transport, f"{run}/forward-checkpoint")])
     schema = ", ".join(f"{c} string" for c in (*SUMMARY_KEYS, *SUMMARY_COLUMNS))
-    try:
-        return spark.read.schema(schema).json(sent)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+    sent = read_batches(spark, bodies, empty_schema=StructType().add("value", "string"))
+    return sent.select(F.from_json("value", schema).alias("body")).select("body.*")
 
 
 def summary_batch_emissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,9 +171,9 @@ def summary_batch_emissions(spark: SparkSession, folder: str) -> DataFrame:
     r = replay_topics(spark, folder, "summary-emissions")
     await_all([
         jobs.stream_summary_update(spark, r.obs, f"{r.run}/cp-update", f"{r.run}/update",
-                                   console=False, max_per_trigger=r.files_per_batch),
+                                   console=False, max_per_trigger=BATCH_BYTES),
         jobs.stream_summary_complete(spark, r.obs, f"{r.run}/cp-complete", f"{r.run}/complete",
-                                     console=False, max_per_trigger=r.files_per_batch),
+                                     console=False, max_per_trigger=BATCH_BYTES),
     ])
     update = _emitted(spark, f"{r.run}/update", _strict_summary)
     complete = _emitted(spark, f"{r.run}/complete", _lenient_summary)
@@ -210,6 +185,6 @@ def tail_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather_demo message as text, as the console tail showed it."""
     r = replay_topics(spark, folder, "tail")
     await_all([jobs.stream_tail(
-        spark, r.demo, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=r.files_per_batch)])
+        spark, r.demo, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)])
     return _emitted(spark, f"{r.run}/emitted", jobs.tail_stream).select(
         "partition", "offset", "key", "value")

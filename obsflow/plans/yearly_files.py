@@ -6,14 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.csv_lines import parse_lines, publishable_rows, unexpected_headers
+from ..operators.csv_lines import REJECTED_TOPIC, parse_lines, route_rows, unexpected_headers
 from ..operators.reconcile import ingest_reconciliation as reconcile
 from ..schema import ENVELOPE_SCHEMA, OBS_TOPIC
 from ..session import run_folder
-from ..sinks.topics import publish
-from ..sources.tables import read_spread, read_table
-from ..sources.topics import Topic
+from ..sinks.topics import archive_messages
+from ..sources.tables import read_table
 from .export import RAW
 from .messages import MESSAGES
 
@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 
 def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the per-year CSV files, spread over the cores if small."""
-    return read_spread(spark, folder, LINES)
+    """The lines of the per-year CSV files."""
+    return read_table(spark, folder, LINES)
 
 
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,22 +47,20 @@ def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
 def publish_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each yearly-file row published as JSON to its year's partition.
 
-    Messages go to a topic archive and rejected rows to a table beside it;
-    the published messages are returned as read back from the archive.
+    One pass writes messages and rejected rows to a topic archive; the
+    published messages are returned as read back from it.
     """
-    out = run_folder(spark, "publish")
-    messages, rejects = publishable_rows(read_yearly_files(spark, folder))
-    topic = Topic(OBS_TOPIC, path=f"{out}/topics")
-    publish(messages.withColumn("value", F.encode("value", "UTF-8")), topic)
-    rejects.write.parquet(f"{out}/rejects")
-    rejected = spark.read.parquet(f"{out}/rejects")
-    n = rejected.count()
-    if n:
-        first = rejected.orderBy("file_name", "line_no").limit(5).collect()
+    path = f"{run_folder(spark, 'publish')}/topics"
+    archive_messages(route_rows(read_yearly_files(spark, folder)), path)
+    schema = StructType([*ENVELOPE_SCHEMA, StructField("file_name", StringType()), StructField("line_no", LongType())])
+    archived = spark.read.schema(schema).parquet(path)
+    rejected = archived.where(F.col("topic") == REJECTED_TOPIC)
+    first = rejected.select("file_name", "line_no").orderBy("file_name", "line_no").limit(5).collect()
+    if first:
         where = ", ".join(f"{r.file_name}:{r.line_no}" for r in first)
-        log.warning("%d rows not published (year not a whole number), e.g. %s; all in %s",
-                    n, where, f"{out}/rejects")
-    sent = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic.path)
+        log.warning("%d rows not published (year not a whole number), e.g. %s; all in topic %s of %s",
+                    rejected.count(), where, REJECTED_TOPIC, path)
+    sent = archived.where(F.col("topic") == OBS_TOPIC)
     return sent.select("topic", "partition", F.col("value").cast("string").alias("value"))
 
 
@@ -70,7 +68,7 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: raw rows, yearly-file rows and topic messages compared."""
     return reconcile(
         spark,
-        read_spread(spark, folder, RAW),
+        read_table(spark, folder, RAW),
         yearly_lines(spark, folder),
-        read_spread(spark, folder, MESSAGES),
+        read_table(spark, folder, MESSAGES),
     )

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame
 from ..operators.summary import stringify
 
 
-def show_batch(df: DataFrame, batch_id: int, num_rows: int = 20, as_text: bool = True) -> None:
-    """Prints one micro-batch like Spark's console sink.
+def show_batch(df: DataFrame, batch_id: int, num_rows: int | None = None, folder: str = "") -> None:
+    """Prints one micro-batch like Spark's console sink, every row of it.
 
-    Only ``num_rows`` rows reach the driver, however large the batch.
+    Set ``num_rows`` for batches of any size: only so many rows reach the
+    driver, and a line says how many there are and that ``folder`` has them.
     """
+    total = df.count()
+    shown = total if num_rows is None else min(num_rows, total)
     print("-" * 43)
     print(f"Batch: {batch_id}")
     print("-" * 43)
-    (stringify(df) if as_text else df).show(num_rows, truncate=False)
+    stringify(df).show(max(1, shown), truncate=False)
+    if shown < total:
+        print(f"{shown} of {total} rows; all of them are in {folder}")
 
 
 def console_stream(df: DataFrame, output_mode: str, num_rows: int = 20):

@@ -13,6 +13,9 @@ from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
 from ..sources.folders import newest_runs
 from .layout import balance_for_write
 
+# A file is read back by one task, since its cells may hold line breaks.
+FILE_ROWS = {"maxRecordsPerFile": 1_000_000}
+
 # Folder column of the per-year layout; the year itself stays in the files.
 YEAR_FOLDER = "year_folder"
 # Folder of one writing run inside a year folder.
@@ -27,7 +30,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
     Text is written exactly: no trimming, doubled quotes, empty text as
     ``""`` and null as an empty cell.  The folder must not exist yet.
     """
-    df.write.mode("errorifexists").options(**EXACT_CSV).csv(folder, header=True)
+    df.write.mode("errorifexists").options(**EXACT_CSV, **FILE_ROWS).csv(folder, header=True)
 
 
 def split_by_year(
@@ -49,7 +52,7 @@ def split_by_year(
         out = balance_for_write(out, [YEAR_FOLDER])
     (
         out.write.mode("append")
-        .options(**EXACT_CSV)
+        .options(**EXACT_CSV, **FILE_ROWS)
         .partitionBy(YEAR_FOLDER, RUN_FOLDER)
         .csv(folder, header=True)
     )

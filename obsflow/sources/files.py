@@ -22,7 +22,8 @@ EXACT_CSV = {
 # Reading back what ``export_csv`` wrote: an unquoted empty cell is null and
 # a quoted empty cell ("") is empty text.  Spark maps both to null unless the
 # null marker is text that never occurs in the data, such as NUL.
-ROUND_TRIP_READ = {**EXACT_CSV, "nullValue": "\u0000"}
+# Cells may hold line breaks, so lines cannot be read on their own.
+ROUND_TRIP_READ = {**EXACT_CSV, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -9,30 +9,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-# Columns that identify a row of each table; spreading hashes on them.
-ROW_KEYS = {
-    "weather_messages": ("topic", "partition", "offset"),
-    "weather_raw": ("index",),
-    "yearly_csv_lines": ("file_name", "line_no"),
-}
-
-
-def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spreads a small input over all cores of the session.
-
-    A table stored as a few large row groups scans as a few tasks however
-    many cores there are.  Such an input is hash-partitioned on its row
-    keys (round-robin without keys); filters and column pruning above still
-    reach the scan.  An input that already has a split per core, as any
-    large table does, is left as it is and costs no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread`` on the table's row keys."""
-    return spread(read_table(spark, folder, name), ROW_KEYS.get(name, ()))

@@ -25,6 +25,10 @@ EARLIEST = -2
 LATEST = -1
 
 
+class Bytes(int):
+    """A size that bounds the micro-batches of an archive."""
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.
@@ -105,6 +109,14 @@ def read_offset_range(
     )
 
 
+def _bounded(reader, max_per_trigger: int | None):
+    """An archive reader with bounded micro-batches."""
+    if not max_per_trigger:
+        return reader
+    unit = "maxBytesPerTrigger" if isinstance(max_per_trigger, Bytes) else "maxFilesPerTrigger"
+    return reader.option(unit, int(max_per_trigger))
+
+
 def subscribe(
     spark: SparkSession,
     topic: Topic,
@@ -113,8 +125,8 @@ def subscribe(
 ) -> DataFrame:
     """A stream of every partition of a topic, from its earliest message.
 
-    ``max_per_trigger`` bounds a micro-batch: offsets for Kafka, files for
-    an archive.
+    ``max_per_trigger`` bounds a micro-batch: offsets for Kafka; for an
+    archive, files, or bytes when given as ``Bytes``.
     """
     if topic.is_kafka():
         reader = spark.readStream.format("kafka").options(
@@ -125,9 +137,7 @@ def subscribe(
         return reader.load()
     if starting != "earliest":
         raise ValueError("an archive is always read from its earliest message")
-    reader = spark.readStream
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_per_trigger))
+    reader = _bounded(spark.readStream, max_per_trigger)
     return _archive(reader, topic).where(F.col("topic") == topic.name)
 
 
@@ -148,9 +158,7 @@ def assign(
         return reader.load()
     if any(o == LATEST for o in starts.values()):
         raise ValueError("an archive has no latest offset to start from")
-    reader = spark.readStream
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_per_trigger))
+    reader = _bounded(spark.readStream, max_per_trigger)
     df = _archive(reader, topic).where(
         (F.col("topic") == topic.name) & F.col("partition").isin(parts)
     )

@@ -29,7 +29,10 @@ from ..sources import topics
 from ..sources.files import stream_csv_text
 from ..sources.topics import Topic
 from ..sources.folders import newest_runs
-from .runner import BatchRecorder, attempt_id, read_batches, start_until_caught_up
+from .runner import UNTIL_CAUGHT_UP, BatchRecorder, attempt_id, read_batches, start_stream
+
+# Messages of a micro-batch that the topic tail prints.
+TAIL_ROWS = 20
 
 SUMMARY_INPUT = ("state", "year", "station_code", *SUMMARY_MEASURES)
 
@@ -75,19 +78,21 @@ def demo_messages(rows: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
 def stream_summary_update(
     spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
     floor: float = STRICT_FLOOR, console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """The console summary: groups changed by each micro-batch, update mode."""
     df = summary_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger), floor)
-    return start_until_caught_up(df, "update", checkpoint, BatchRecorder(folder, console))
+    return start_stream(df, "update", checkpoint, BatchRecorder(folder, console), trigger=trigger)
 
 
 def stream_summary_complete(
     spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
     floor: float = LENIENT_FLOOR, console: bool = False, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Every group after each micro-batch, complete mode."""
     df = summary_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger), floor)
-    return start_until_caught_up(df, "complete", checkpoint, BatchRecorder(folder, console))
+    return start_stream(df, "complete", checkpoint, BatchRecorder(folder, console), trigger=trigger)
 
 
 class SnapshotPublisher:
@@ -115,35 +120,39 @@ class SnapshotPublisher:
 def stream_summary_to_topic(
     spark: SparkSession, source: Topic, result: Topic, checkpoint: str,
     floor: float = LENIENT_FLOOR, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """The dashboard summary in complete mode, published after each batch."""
     df = summary_stream(topics.subscribe(spark, source, max_per_trigger=max_per_trigger), floor)
-    return start_until_caught_up(df, "complete", checkpoint, SnapshotPublisher(result))
+    return start_stream(df, "complete", checkpoint, SnapshotPublisher(result), trigger=trigger)
 
 
 def stream_count_update(
     spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
     console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Running yearly record count, updated years after each batch."""
     df = count_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
-    return start_until_caught_up(df, "update", checkpoint, BatchRecorder(folder, console))
+    return start_stream(df, "update", checkpoint, BatchRecorder(folder, console), trigger=trigger)
 
 
 def stream_partition_counts(
     spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
     console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Running message count per partition, updated partitions after each
     batch."""
     df = partition_count_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
-    return start_until_caught_up(df, "update", checkpoint, BatchRecorder(folder, console))
+    return start_stream(df, "update", checkpoint, BatchRecorder(folder, console), trigger=trigger)
 
 
 def stream_sharded_counts(
     spark: SparkSession, topic: Topic, checkpoint_root: str, folder_root: str,
     shards: Mapping[int, Sequence[int]] = SHARDS, console: bool = True,
     max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> dict[int, StreamingQuery]:
     """One independent yearly count per disjoint partition set, each with
     its own checkpoint.  Their sum equals the single count only because a
@@ -156,9 +165,9 @@ def stream_sharded_counts(
     out = {}
     for shard, parts in shards.items():
         src = topics.assign(spark, topic, parts, max_per_trigger=max_per_trigger)
-        out[shard] = start_until_caught_up(
+        out[shard] = start_stream(
             count_stream(src), "update", f"{checkpoint_root}/shard={shard}",
-            BatchRecorder(f"{folder_root}/shard={shard}", console),
+            BatchRecorder(f"{folder_root}/shard={shard}", console), trigger=trigger,
         )
     return out
 
@@ -166,15 +175,22 @@ def stream_sharded_counts(
 def stream_tail(
     spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
     console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Appends each message's key and value as text, batch by batch."""
+    """Appends each message's key and value as text, batch by batch.
+
+    The console shows the first ``TAIL_ROWS`` messages of a batch and where
+    the others are, since a batch of messages may be of any size.
+    """
     df = tail_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
-    return start_until_caught_up(df, "append", checkpoint, BatchRecorder(folder, console))
+    recorder = BatchRecorder(folder, console, num_rows=TAIL_ROWS)
+    return start_stream(df, "append", checkpoint, recorder, trigger=trigger)
 
 
 def stream_csv_to_topic(
     spark: SparkSession, watch_folder: str, topic: Topic, checkpoint: str,
     header: bool = True, max_files_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """New CSV files of a folder, read by position as the 27 fields, published
     as keyed ISO-8859-1 JSON.  The checkpoint records which files are done,
@@ -182,7 +198,7 @@ def stream_csv_to_topic(
     rows = stream_csv_text(spark, watch_folder, header=header,
                            max_files_per_trigger=max_files_per_trigger)
     msgs = demo_messages(rows.select(*OBS_FIELDS))
-    return publish_stream(msgs, topic, checkpoint, trigger={"availableNow": True})
+    return publish_stream(msgs, topic, checkpoint, trigger=dict(trigger))
 
 
 # Columns of a result-topic archive written by ``SnapshotPublisher``.
@@ -243,14 +259,24 @@ def latest_dashboard_version(spark: SparkSession, folder: str) -> DataFrame | No
 
 
 def stream_dashboard_upsert(
-    spark: SparkSession, result: Topic, table_folder: str, checkpoint: str
+    spark: SparkSession, result: Topic, table_folder: str, checkpoint: str,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keeps the dashboard table up to date from the result topic."""
-    return start_until_caught_up(
-        result_stream(spark, result), "append", checkpoint, DashboardUpsert(table_folder)
+    return start_stream(
+        result_stream(spark, result), "append", checkpoint, DashboardUpsert(table_folder), trigger=trigger
     )
 
 
+def request_bodies(messages: DataFrame) -> DataFrame:
+    """The JSON body to send for each result message.
+
+    Each message must be a flat JSON object; anything else fails the batch
+    before a request is sent.
+    """
+    return messages.select(F.to_json(parse_text_map(F.col("value").cast("string"))).alias("value"))
+
+
 class HttpForwarder:
     """``foreachBatch`` function POSTing each result message to an endpoint."""
 
@@ -259,18 +285,26 @@ class HttpForwarder:
         self.transport = transport
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Each message must be a flat JSON object; anything else fails the
-        # batch before a request is sent.
-        body = F.to_json(parse_text_map(F.col("value").cast("string")))
-        post_rows(batch.select(body.alias("value")), self.url, self.transport)
+        post_rows(request_bodies(batch), self.url, self.transport)
 
 
 def stream_forward_http(
-    spark: SparkSession, result: Topic, url: str, transport, checkpoint: str
+    spark: SparkSession, result: Topic, url: str, transport, checkpoint: str,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Forwards every result-topic message as a JSON POST.  The checkpoint
     keeps a restart from re-sending what was already delivered; a failed
     batch is retried, so delivery is at least once."""
-    return start_until_caught_up(
-        result_stream(spark, result), "append", checkpoint, HttpForwarder(url, transport)
+    return start_stream(
+        result_stream(spark, result), "append", checkpoint, HttpForwarder(url, transport), trigger=trigger
     )
+
+
+def stream_record_requests(
+    spark: SparkSession, result: Topic, folder: str, checkpoint: str,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """A dry run of ``stream_forward_http``: bodies are written to ``folder``
+    by Spark instead of being sent."""
+    recorder = BatchRecorder(folder, transform=request_bodies)
+    return start_stream(result_stream(spark, result), "append", checkpoint, recorder, trigger=trigger)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,14 @@ class BatchRecorder:
     """``foreachBatch`` function that appends each micro-batch to a folder.
 
     ``transform`` maps the batch before it is written; with ``console`` set,
-    the written batch is also shown (at most ``num_rows`` rows reach the
-    driver).
+    the written batch is also printed, whole unless ``num_rows`` is given.
     """
 
     def __init__(
         self,
         folder: str,
         console: bool = False,
-        num_rows: int = 20,
+        num_rows: int | None = None,
         transform: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.folder = folder
@@ -53,7 +52,7 @@ class BatchRecorder:
         if self.console:
             # Shown from what was written: the batch is computed once, and
             # only the shown rows are read back, however large the batch.
-            show_batch(out.sparkSession.read.parquet(path), batch_id, self.num_rows)
+            show_batch(out.sparkSession.read.parquet(path), batch_id, self.num_rows, path)
 
 
 def read_batches(
@@ -87,56 +86,62 @@ def final_state(emissions: DataFrame, keys: Sequence[str], order_col: str = "bat
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def await_all(queries: Sequence[StreamingQuery], timeout_s: float = 1800.0) -> None:
-    """Waits until every query has stopped; stops them all on a timeout or
-    when one fails, and re-raises the failure."""
-    deadline = time.monotonic() + timeout_s
+def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Waits until every query has stopped, without a limit unless one is given.
+
+    When one query fails or time runs out, all are stopped and the failure
+    is raised at once.
+    """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    running = list(queries)
     try:
-        for q in queries:
-            left = max(1.0, deadline - time.monotonic())
-            if not q.awaitTermination(left):
-                raise TimeoutError(f"streaming query {q.name or q.id} did not finish")
-            err = q.exception()
-            if err is not None:
-                raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
+        while running:
+            # A failed query raises here; each is looked at several times a second.
+            running = [q for q in running if not q.awaitTermination(POLL_S / len(running))]
+            if running and deadline is not None and time.monotonic() > deadline:
+                names = ", ".join(str(q.name or q.id) for q in running)
+                raise TimeoutError(f"streaming queries did not finish: {names}")
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
 
 
-# Upper bound on the state partitions of a new stateful query.  State is
-# keyed by groups such as (year, state), and rows are combined before the
-# stateful shuffle, so a few partitions serve any input size.
-MAX_STATE_PARTITIONS = 32
+POLL_S = 0.5
+
+# Triggers: process everything available and stop, or run until stopped.
+UNTIL_CAUGHT_UP = {"availableNow": True}
+CONTINUOUSLY = {"processingTime": "0 seconds"}
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful query on this session."""
-    return max(1, min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+    """State partitions for a new stateful query: one for each core."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
-def start_until_caught_up(
+def start_stream(
     df: DataFrame,
     output_mode: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     name: str | None = None,
     partitions: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Starts a query that processes everything available, then stops.
+    """Starts a query; by default it stops once everything available is done.
 
-    A stateful query fixes its number of state partitions when it first
-    starts (later runs read it from the checkpoint); ``partitions`` sets it,
-    by default ``state_partitions``.  The session setting is restored once
-    the query has started.
+    With ``trigger=CONTINUOUSLY`` (or any other trigger of Spark's) it runs
+    until it is stopped.  A stateful query fixes its number of state
+    partitions when it first starts (later runs read it from the
+    checkpoint); ``partitions`` sets it, by default ``state_partitions``.
+    The session setting is restored once the query has started.
     """
     spark = df.sparkSession
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     if name:
         writer = writer.queryName(name)
@@ -154,7 +159,7 @@ def run_until_caught_up(
     output_mode: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
-    timeout_s: float = 1800.0,
+    timeout_s: float | None = None,
 ) -> None:
     """Runs one query over everything available and waits for it."""
-    await_all([start_until_caught_up(df, output_mode, checkpoint, on_batch)], timeout_s)
+    await_all([start_stream(df, output_mode, checkpoint, on_batch)], timeout_s)

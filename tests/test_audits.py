@@ -24,9 +24,9 @@ def _messages(spark, offsets_by_partition):
     return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
 
 
-@pytest.mark.parametrize("buckets", [4, 30, 1 << 14])
-def test_running_count_matches_brute_force(spark, monkeypatch, buckets):
-    monkeypatch.setattr(topic_audit, "MAX_BUCKETS", buckets)
+@pytest.mark.parametrize("size", [1, 7, 1 << 14])
+def test_running_count_matches_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(topic_audit, "BUCKET_MESSAGES", size)
     rnd = random.Random(7)
     offsets = {
         ("weather_obs", 8): sorted(rnd.sample(range(0, 5000), 700)),
@@ -96,3 +96,43 @@ def test_quarantine_keeps_message_bytes(spark, sf001):
     source = {(r.topic, r.partition, r.offset): (r.key, r.value) for r in msgs.collect()}
     assert kept and all(kept[k][:2] == source[k] for k in kept)
     assert {v[2] for v in kept.values()} <= {"null_value", "not_json", "not_object", "no_fields"}
+
+
+#: Made-up payloads that look like observations but are not JSON.
+NOT_JSON = [b'{"date":"a"} xyz', b"{'date':'a'}", b'{"date":"a\nb"}', '{"date":"\u00e9"}'.encode("latin-1"), b'{"date":NaN}', b'{"date":"a"},{"date":"b"}', b""]
+
+
+def test_only_whole_json_counts(spark):
+    from obsflow.operators.observations import parse_observations
+    from obsflow.operators.topic_audit import malformed_messages
+
+    good = [b'{"date":"a","year":"2000"}', b' {"date":"a"} ']
+    rows = [("weather_obs", 0, i, None, value) for i, value in enumerate(good + NOT_JSON)]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    dates = {r.offset: r.date for r in parse_observations(table, ("date", "year")).collect()}
+    assert dates == {i: "a" if i < len(good) else None for i in range(len(rows))}
+    found = {r.offset: r.reason for r in malformed_messages(table).collect()}
+    assert found == {i: "not_json" for i in range(len(good), len(rows))}
+
+
+def test_running_count_with_one_far_offset(spark, monkeypatch):
+    """Made-up offsets: one lies so far off that equal widths would put all others together."""
+    from obsflow.operators import topic_audit
+
+    monkeypatch.setattr(topic_audit, "BUCKET_MESSAGES", 500)
+    offsets = [*range(0, 10_000, 2), 10**12]
+    table = spark.createDataFrame([("t", i % 3 == 0, o) for i, o in enumerate(offsets)], "topic string, partition boolean, offset long")
+    got = {(r.partition, r.offset): r.n for r in topic_audit.running_message_count(table).collect()}
+    expected, seen = {}, {True: 0, False: 0}
+    for i, offset in enumerate(offsets):
+        seen[i % 3 == 0] += 1
+        expected[i % 3 == 0, offset] = seen[i % 3 == 0]
+    assert got == expected
+
+
+def test_coverage_needs_a_year(spark):
+    from obsflow.operators.quality import station_year_coverage
+
+    rows = [("A", "NaN", None, "00:00"), ("A", "2000-01-01", "2000", "00:00"), ("A", "2000-01-01", "2000", "00:30")]
+    table = spark.createDataFrame(rows, "station_code string, date string, year string, hour string")
+    assert [(r.year, r.observed_hours) for r in station_year_coverage(table).collect()] == [("2000", 1)]

@@ -52,3 +52,14 @@ def test_headerless_folder_reads_first_line_as_data(spark):
     run_until_caught_up(rows.select(*OBS_FIELDS), "append", f"{out}/cp", BatchRecorder(f"{out}/rows"))
     got = read_batches(spark, f"{out}/rows").collect()
     assert len(got) == 2 and all(r.date == "2000-01-01" and r.year == "2000" for r in got)
+
+
+def test_every_changed_group_is_printed(spark, capsys):
+    from obsflow.sinks.console import show_batch
+
+    groups = spark.range(50).selectExpr("id + 1000 AS year", "id AS n")
+    show_batch(groups, 3)
+    out = capsys.readouterr().out
+    assert all(f"|{year}|" in out for year in range(1000, 1050)) and "rows;" not in out
+    show_batch(groups, 4, 20, "/some/folder")
+    assert "20 of 50 rows; all of them are in /some/folder" in capsys.readouterr().out

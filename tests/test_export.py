@@ -96,3 +96,21 @@ def test_partitioned_writes_spread_a_hot_key_without_adaptive_execution(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert tasks > 1
     assert "rebalance" in str(balance_for_write(df, ["year"])._jdf.queryExecution().logical()).lower()
+
+
+def test_line_breaks_survive_csv(spark):
+    """Made-up rows with line breaks, quotes and empty cells."""
+    import tempfile
+
+    from obsflow.sinks.files import export_csv, read_year_folders, split_by_year
+    from obsflow.sources.files import read_csv_text
+
+    rows = [("a\nb", "2000"), ('"x",\r\n', "2000"), ("", "2001"), (None, "2001")]
+    table = spark.createDataFrame(rows, "name string, year string")
+    folder = tempfile.mkdtemp(prefix="line-breaks-")
+    export_csv(table, f"{folder}/whole")
+    read = read_csv_text(spark, f"{folder}/whole", table.schema, keep_empty=True)
+    split_by_year(table, f"{folder}/years")
+    key = lambda r: (r[1], r[0] or "", r[0] is None)
+    for got in (read, read_year_folders(spark, f"{folder}/years", table.schema)):
+        assert sorted(map(tuple, got.collect()), key=key) == sorted(rows, key=key)

@@ -17,21 +17,19 @@ def _plan(df) -> str:
 
 def test_flagship_parses_once_and_prunes(spark, sf001):
     plan = _plan(messages.state_year_summary(spark, sf001))
-    assert plan.count("json_tuple(") == 1
+    assert plan.count("from_json(") == 1
     assert "EqualTo(topic,weather_obs)" in plan
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert read and all("key:" not in r and "timestamp" not in r for r in read)
     assert all("value:binary" in r and "topic:string" in r for r in read)
-    # One shuffle for the aggregation (a small input may add one spreading
-    # exchange on the row keys before the parse).
-    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    assert plan.count("Exchange (") == 1
     assert "partial_avg" in plan
     assert "Python" not in plan
 
 
 def test_exact_summary_combines_before_shuffle(spark, sf001):
     plan = _plan(messages.state_year_summary_exact(spark, sf001))
-    assert plan.count("json_tuple(") == 1
+    assert plan.count("from_json(") == 1
     assert "partial_count(distinct" in plan or "partial_count(" in plan
     assert "Python" not in plan
 
@@ -70,3 +68,8 @@ def test_archive_partition_filters_prune_folders(spark, sf001):
     assert "partition" in line and "8" in line and "weather_obs" in line
     assert df.count() == read_table(spark, sf001, "weather_messages").where(
         "topic = 'weather_obs' AND partition = 8").count()
+
+
+def test_both_floors_convert_measures_once(spark, sf001):
+    plan = _plan(messages.filter_drop_counts(spark, sf001))
+    assert plan.count("RLIKE") <= 6

@@ -12,10 +12,12 @@ from obsflow.plans import messages, streams
 from obsflow.schema import OBS_TOPIC
 from obsflow.sinks.http import post_rows
 from obsflow.sources.tables import read_table
-from obsflow.sources.topics import Topic
+from obsflow.sources.topics import Bytes, Topic
 from obsflow.streaming import jobs
 from obsflow.streaming.runner import await_all, final_state, read_batches
 
+from . import golden
+
 STATS = ("Avg_atm_p", "Max_air_p", "Min_air_p", "Avg_Humidity", "Max_temp", "Min_temp")
 
 
@@ -67,10 +69,9 @@ def test_dashboard_topic_and_table(spark, sf001):
 def test_tail_shows_demo_messages(spark, sf001):
     got = streams.tail_topic(spark, sf001)
     demo = read_table(spark, sf001, "weather_messages").where(F.col("topic") == "weather_demo")
-    want = demo.select("partition", "offset",
-                       F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
-                       F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
-    assert sorted(got.collect()) == sorted(want.collect())
+    text = lambda data: None if data is None else bytes(data).decode("utf-8", errors="replace")
+    want = [(r.partition, r.offset, text(r.key), text(r.value)) for r in demo.collect()]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
 def test_restart_loses_and_doubles_nothing(spark, sf001):
@@ -154,22 +155,62 @@ def test_assign_reads_listed_partitions_from_their_offsets(spark, sf001):
     assert got == want
 
 
-def test_large_tables_are_streamed_in_place(spark, sf001):
+def test_tables_are_streamed_in_place_in_bounded_batches(spark, sf001, monkeypatch):
     folder = tempfile.mkdtemp(prefix="many-files-")
     table = f"{folder}/weather_messages.parquet"
     read_table(spark, sf001, "weather_messages").repartition(6).write.parquet(table)
-    replay = streams.replay_topics(spark, folder, "in-place")
-    assert replay.obs.path == table and replay.files_per_batch == 3
+    monkeypatch.setattr(streams, "BATCH_BYTES", Bytes(200_000))
+    emitted = streams.summary_batch_emissions(spark, folder)
+    assert emitted.select("batch_id").distinct().count() >= 2
     stream = {r.year: r.No_Records for r in streams.count_records_per_year_stream(spark, folder).collect()}
     batch = {r.year: r.No_Records for r in messages.records_per_year(spark, sf001).collect()}
     assert stream == batch
 
 
+def test_a_running_stream_picks_up_new_files(spark):
+    """Made-up messages that arrive while the count runs."""
+    from obsflow.schema import ENVELOPE_SCHEMA
+    from obsflow.streaming.runner import CONTINUOUSLY
+
+    root = tempfile.mkdtemp(prefix="running-")
+
+    def arrive(wave):
+        for w, rows in ((wave, golden.envelopes(wave)),):
+            spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{root}/topic/wave={w}")
+
+    arrive(0)
+    query = jobs.stream_count_update(
+        spark, Topic(OBS_TOPIC, path=f"{root}/topic"), f"{root}/cp", f"{root}/out", console=False, trigger=CONTINUOUSLY)
+    try:
+        query.processAllAvailable()
+        before = final_state(read_batches(spark, f"{root}/out"), ["year"]).agg(F.sum("No_Records")).first()[0]
+        arrive(1)
+        query.processAllAvailable()
+        after = final_state(read_batches(spark, f"{root}/out"), ["year"]).agg(F.sum("No_Records")).first()[0]
+        assert query.isActive and after > before > 0
+    finally:
+        query.stop()
+
+
+def test_a_failed_stream_stops_the_others_at_once(spark, sf001):
+    from obsflow.streaming.runner import CONTINUOUSLY, BatchRecorder, start_stream
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    root = tempfile.mkdtemp(prefix="failing-")
+    rows = lambda: spark.readStream.format("rate").load()
+    endless = start_stream(rows(), "append", f"{root}/a", BatchRecorder(f"{root}/out"), trigger=CONTINUOUSLY)
+    failing = start_stream(rows(), "append", f"{root}/b", fail)
+    with pytest.raises(Exception, match="made to fail"):
+        await_all([endless, failing])
+    assert not endless.isActive
+
+
 def test_batch_emissions_end_in_the_summaries(spark, sf001):
     emitted = streams.summary_batch_emissions(spark, sf001)
     update = emitted.where("stream = 'update'").drop("stream")
     complete = emitted.where("stream = 'complete'").drop("stream")
-    assert update.select("batch_id").distinct().count() >= 2
     latest = _by_key(final_state(update, ["state", "year"]))
     strict = _by_key(messages.state_year_summary_exact(spark, sf001))
     assert latest.keys() == strict.keys()

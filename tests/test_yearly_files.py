@@ -67,15 +67,14 @@ def test_reconciliation_flags(spark, scale):
 def test_published_messages_summarise_like_their_rows(spark, scale):
     from pyspark.sql import functions as F
 
-    from obsflow.operators.csv_lines import parse_lines, publishable_rows
+    from obsflow.operators.csv_lines import parse_lines, route_rows
     from obsflow.operators.observations import parse_observations
     from obsflow.functions.numbers import whole_number
     from obsflow.operators.summary import state_year_summary
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     rows = parse_lines(read_table(spark, folder, "yearly_csv_lines"))
-    published, _ = publishable_rows(rows)
-    envelopes = published.select(F.encode("value", "UTF-8").alias("value"))
+    envelopes = route_rows(rows).where("topic = 'weather_obs'").select("value")
     fields = ("state", "year", "station_code", "stp", "smax", "smin", "hmdy", "tmax", "tmin")
     via_messages = state_year_summary(parse_observations(envelopes, fields, keep=()), -1.0, exact=True)
     kept = rows.where(whole_number(F.col("year")).isNotNull())
@@ -94,3 +93,14 @@ def test_files_with_another_header_are_refused(spark):
         "file_name string, line_no long, line string",
     )
     assert [r.file_name for r in unexpected_headers(lines).collect()] == ["exports/2002/c.csv"]
+
+
+def test_long_quoted_fields(spark):
+    """A made-up line with one field of 40,000 characters, commas and quotes."""
+    from obsflow.operators.csv_lines import parse_lines
+
+    name = 'a,"b" ' * 6_667
+    line = "2000-01-01,00:00,1,\"" + name.replace('"', '""') + '",,x'
+    lines = spark.createDataFrame([("exports/2000/a.csv", 1, line)], "file_name string, line_no long, line string")
+    row = parse_lines(lines).first()
+    assert (row.prcp, row.stp, row.smax, row.smin, row.gbrd) == ("1", name, "", "x", None)
