@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import written
+from obsflow.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import add_columns, texts, written
+from obsflow.llm.tables import add_columns, texts
 from obsflow.llm.words import letter_words
+from obsflow.session import written
 
 WINDOW = 13
 BLOCK_WORDS = 1_000_000

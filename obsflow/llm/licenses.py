@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import written
+from obsflow.session import written
 
 THRESHOLD = 0.8
 #: Phrases whose words name a license wherever they stand together.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import written
+from obsflow.session import written
 
 MAX_RATIO = 0.05
 #: A line on fewer pages than this is never boilerplate, however small the site.

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.llm.tables import sliced, written
+from obsflow.llm.tables import sliced
 from obsflow.llm.tokens import Tokenizer
+from obsflow.session import written
 
 #: Longer documents are cut into sequences of this many tokens.
 MAX_TOKENS = 2048

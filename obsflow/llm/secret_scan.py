@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import written
+from obsflow.session import written
 
 
 @dataclass(frozen=True)

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.components import connected_components
-from obsflow.llm.tables import add_columns, texts, written
+from obsflow.llm.tables import add_columns, texts
 from obsflow.llm.words import spaced_words
+from obsflow.session import written
 
 BITS = 64
 HASH_SEED = 42

@@ -1,4 +1,4 @@
-"""Tables that operators write between steps or extend with columns."""
+"""Adding computed columns to tables, in batches that bound memory."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from obsflow.session import run_folder
-
 
 #: Rows whose texts a Python worker unpacks at a time, which bounds its memory.
 SLICE_ROWS = 500
@@ -22,18 +20,6 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
-
-    This cuts the lineage: a lost executor costs no recomputation of earlier
-    steps.  The file sizes also tell the optimizer how large the table is, so
-    that it broadcasts the table only below the session's size threshold.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def add_columns(
     df: DataFrame,
     schema: str,

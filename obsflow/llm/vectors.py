@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.llm.components import connected_components
-from obsflow.llm.tables import written
+from obsflow.session import written
 
 MIN_COSINE = 0.98
 TARGET_RECALL = 0.999

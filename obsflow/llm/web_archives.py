@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.llm.tables import sliced, written
+from obsflow.llm.tables import sliced
+from obsflow.session import written
 
 #: Fields after the URL in a record's header line, by version.
 ARC_FIELDS = {
