@@ -19,6 +19,8 @@ TOPIC_CHARSETS = {DEMO_TOPIC: "ISO-8859-1"}
 
 # Messages of an offset bucket of the running count, about.
 BUCKET_MESSAGES = 1_000_000
+# A message this long after the first one of its partition and year is late.
+LATE_SECONDS = 6 * 3600.0
 
 
 def partition_message_counts(messages: DataFrame) -> DataFrame:
@@ -122,6 +124,25 @@ def resend_delays(messages: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(obs: DataFrame, late_seconds: float = LATE_SECONDS) -> DataFrame:
+    """Per partition and year: messages that arrive long after the first one.
+
+    ``obs`` holds ``partition``, ``timestamp`` and the parsed ``year`` text;
+    rows without a year are left out, and re-sent copies count again.
+    """
+    keys = ["partition", "year"]
+    timed = obs.where(F.col("year").isNotNull()).select(*keys, F.unix_micros("timestamp").alias("_t"))
+    first = timed.groupBy(*keys).agg(F.min("_t").alias("_first"))
+    lag = (F.col("_t") - F.col("_first")) / F.lit(1e6)
+    late = F.when(lag > late_seconds, lag)
+    return timed.join(first, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(late).alias("late_messages"),
+        F.avg(late).alias("mean_late_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
 def routing_check(obs: DataFrame) -> DataFrame:
     """Messages outside the partition their year routes to, or unroutable.
 

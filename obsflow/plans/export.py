@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..operators import profiles, quality
+from ..operators import climate, profiles, quality
 from ..operators.prepare import filter_by_date, prepare_export
 from ..schema import OBS_FIELDS, OBS_SCHEMA, RAW_COLUMNS
 from ..session import run_folder
@@ -93,3 +93,13 @@ def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def station_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stations whose name, state, region or position differ between rows."""
     return quality.station_attribute_conflicts(prepared_text(spark, folder))
+
+
+def monthly_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusually warm or cold months of each station."""
+    return climate.monthly_temperature_anomalies(raw_export(spark, folder))
+
+
+def predict_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Air temperature of every row from 2018 on, learned from the years before."""
+    return climate.predict_temperature(raw_export(spark, folder), "2018-01-01")

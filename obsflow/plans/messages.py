@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import summary, topic_audit
+from ..operators import climate, summary, topic_audit
 from ..operators.observations import (
     parse_observations,
     topic_messages,
@@ -157,3 +157,12 @@ def topic_offset_range(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(OBS_TOPIC, path=f"{folder.rstrip('/')}/{MESSAGES}.parquet")
     return read_offset_range(spark, topic, 0, 0, 100).select("offset", "key", "value", "timestamp")
 
+
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more hot days in a row, per state."""
+    return climate.heat_waves(observations(spark, folder, ("state", "date", "tmax"), keep=()))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far messages of a partition and year arrive after the first one."""
+    return topic_audit.late_arrivals(observations(spark, folder, ("year",), keep=("partition", "timestamp")))
