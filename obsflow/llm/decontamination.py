@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.tables import add_columns, texts
+from obsflow.llm.tables import add_columns, free_name, texts
 from obsflow.llm.words import letter_words
 from obsflow.session import written
 
@@ -121,26 +121,27 @@ def find_contamination(
     item_text: str = "text",
     window: int = WINDOW,
     block_words: int = BLOCK_WORDS,
+    result: str = "contamination",
 ) -> DataFrame:
-    """``docs`` with a column ``contamination``: what each text shares with the benchmark.
+    """``docs`` with a column ``result``: what each text shares with the benchmark.
 
     Its fields are ``n_words``, ``n_hit`` (words inside any occurrence of a
     window), ``hits`` (word ranges, end exclusive), ``items`` (sorted texts of
     the item keys found) and ``contaminated``.  Null texts have no words.  An
     item without a key still marks words but is not listed.  An existing
-    column ``contamination`` is replaced.
+    column of that name is replaced.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     fields = "n_words:long,n_hit:long,hits:array<struct<start:long,end:long>>,items:array<string>,contaminated:boolean"
-    schema = f"contamination struct<{fields}>"
+    schema = f"`{result}` struct<{fields}>"
     for k, block in enumerate(_blocks(items, block_words)):
         shared = spark.sparkContext.broadcast(Windows(block, window))
         first = k == 0
 
         def scan(batch: pa.RecordBatch, shared=shared, first=first) -> list[pa.Array]:
             bodies = texts(batch, text)
-            earlier = repeat({"hits": [], "items": []}) if first else batch.column("contamination").to_pylist()
+            earlier = repeat({"hits": [], "items": []}) if first else batch.column(result).to_pylist()
             return [pa.array([_judge(b, shared.value, e) for b, e in zip(bodies, earlier)], CONTAMINATION)]
 
         docs = add_columns(docs if first else written(docs, "scanned"), schema, scan)
@@ -164,8 +165,9 @@ def _judge(body: bytes, windows: Windows, earlier: dict) -> dict:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the contaminated documents; the rest is unchanged."""
-    found = find_contamination(docs, benchmark, text)
-    return found.where("not contamination.contaminated").drop("contamination")
+    result = free_name(docs, "contamination")
+    found = find_contamination(docs, benchmark, text, result=result)
+    return found.where(~F.col(result)["contaminated"]).drop(result)
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -175,9 +177,11 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     without a hit stay as they are.
     """
 
+    result = free_name(docs, "contamination")
+
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         out = []
-        for body, found in zip(batch.column(text).to_pylist(), batch.column("contamination").to_pylist()):
+        for body, found in zip(batch.column(text).to_pylist(), batch.column(result).to_pylist()):
             if found["hits"]:
                 data = body.encode()
                 places = [m.span() for m in WORD.finditer(data)]
@@ -187,4 +191,4 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text")
             out.append(body)
         return [pa.array(out, pa.string())]
 
-    return add_columns(find_contamination(docs, benchmark, text), f"`{text}` string", cut).select(*docs.columns)
+    return add_columns(find_contamination(docs, benchmark, text, result=result), f"`{text}` string", cut).select(*docs.columns)

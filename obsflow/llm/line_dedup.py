@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.llm.tables import free_name
 from obsflow.session import written
 
 MAX_RATIO = 0.05
@@ -49,25 +50,25 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float,
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: str, text: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame, host: str, text: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, count: str = "n_dropped"
 ) -> DataFrame:
-    """``pages`` with boilerplate lines taken out of the text, plus ``n_dropped``.
+    """``pages`` with boilerplate lines taken out of the text, plus their number in ``count``.
 
     Every page stays, with an empty text if all its lines go.  A null text
     stays null.  Pages without a host are judged together as one site.  An
-    existing column ``n_dropped`` is replaced.
+    existing column of that name is replaced.
     """
     lines = boilerplate_lines(pages, host, text, max_ratio, min_pages)
-    known = written(lines.groupBy("host").agg(F.collect_set("digest").alias("_known")), "boilerplate")
-    known = known.withColumnRenamed("host", "_host")
+    known = written(lines.groupBy("host").agg(F.collect_set("digest").alias("known")), "boilerplate")
+    site, digests, rest = (free_name(pages, name) for name in ("site", "boilerplate", "rest"))
+    known = known.toDF(site, digests)
     kept = F.filter(
-        F.split(text, "\n", -1), lambda x: (F.trim(x) == "") | ~F.array_contains("_known", _digest(x))
+        F.split(text, "\n", -1), lambda x: (F.trim(x) == "") | ~F.array_contains(digests, _digest(x))
     )
-    joined = pages.drop("n_dropped").join(known, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
-    columns = [c for c in pages.columns if c.lower() != "n_dropped"]
+    joined = pages.drop(count).join(known, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col(site), "left")
+    columns = [c for c in pages.columns if c.lower() != count.lower()]
     # One pass over the lines; texts of sites without boilerplate are not split.
-    joined = joined.withColumn("_kept", F.when(F.col("_known").isNotNull(), kept))
-    cleaned = F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n"))
-    n_lines = lambda lines: F.size(lines)
-    dropped = F.when(F.col("_kept").isNull(), 0).otherwise(n_lines(F.split(text, "\n", -1)) - n_lines(F.col("_kept")))
-    return joined.select(*[cleaned.alias(c) if c == text else F.col(c) for c in columns], dropped.cast("long").alias("n_dropped"))
+    joined = joined.withColumn(rest, F.when(F.col(digests).isNotNull(), kept))
+    cleaned = F.when(F.col(rest).isNull(), F.col(text)).otherwise(F.array_join(rest, "\n"))
+    dropped = F.when(F.col(rest).isNull(), 0).otherwise(F.size(F.split(text, "\n", -1)) - F.size(rest))
+    return joined.select(*[cleaned.alias(c) if c == text else F.col(c) for c in columns], dropped.cast("long").alias(count))

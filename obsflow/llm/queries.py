@@ -15,6 +15,7 @@ from obsflow.llm.decontamination import drop_contaminated, find_contamination
 from obsflow.llm.licenses import PHRASES, find_licenses
 from obsflow.llm.line_dedup import drop_boilerplate
 from obsflow.llm.secret_scan import scan_history
+from obsflow.llm.tables import free_name
 from obsflow.llm.tokens import Tokenizer
 from obsflow.session import run_folder
 from obsflow.sources.tables import read_table
@@ -111,13 +112,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without toxic documents."""
-    scored = toxicity.score_toxicity(docs, "text", _toxicity_model(spark, docs, folder), "_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, "text", _toxicity_model(spark, docs, folder), score)
+    return scored.where(F.col(score) < TOXIC).drop(score)
 
 
 def keep_own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the boilerplate lines of their source."""
-    return drop_boilerplate(docs, "source", "text").select(*docs.columns)
+    count = free_name(docs, "n_dropped")
+    return drop_boilerplate(docs, "source", "text", count=count).drop(count)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

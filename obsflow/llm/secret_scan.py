@@ -71,12 +71,13 @@ def scan_history(versions: DataFrame, key: str, text: str, ledger: str, rules: t
     ``ledger`` is a folder that this function appends to; it need not exist.
     Returns one row per version: ``key``, ``blob`` and ``findings``, an array
     of ``kind``, ``start`` and ``end`` in the order of start and of ``rules``.
-    A null text is empty.  Copies of a text are scanned once; each version
-    must have its own key.
+    A null text is empty.  Copies of a text are scanned once.  Versions may
+    share a key or have none.
     """
     spark = versions.sparkSession
     rows = versions.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    blobs = written(rows.select("key", F.sha2("body", 256).alias("blob")), "blobs")
+    rows = rows.withColumn("blob", F.sha2("body", 256))
+    blobs = written(rows.select("key", "blob"), "blobs")
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger)
 
@@ -88,7 +89,8 @@ def scan_history(versions: DataFrame, key: str, text: str, ledger: str, rules: t
         blobs.groupBy("blob").agg(F.min("key").alias("key")).join(seen, "blob", "left")
         .select("key", "blob", F.transform(unseen, lambda r: r["kind"]).alias("kinds")).where(F.size("kinds") > 0)
     )
-    texts = rows.join(wanted.hint("shuffle_hash"), "key")
+    same = rows["key"].eqNullSafe(wanted["key"]) & (rows["blob"] == wanted["blob"])
+    texts = rows.join(wanted.hint("shuffle_hash"), same).select(rows["blob"], "body", "kinds")
     scans = [
         F.when(F.array_contains("kinds", r.kind), F.struct(
             F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), _spans(F.col("body"), r).alias("spans")

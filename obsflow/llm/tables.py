@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-
 #: Rows whose texts a Python worker unpacks at a time, which bounds its memory.
 SLICE_ROWS = 500
 
@@ -44,6 +43,14 @@ def add_columns(
     return df.mapInArrow(run, T.StructType(kept + new.fields))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null is the empty text."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
