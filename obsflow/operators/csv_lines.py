@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.csv import field_count, parse_csv_line, split_fields, strip_line_end
 from ..functions.json import to_json_object
 from ..schema import OBS_FIELDS, OBS_TOPIC
+from ..session import written
 from .observations import route_partition
 
 HEADER = ",".join(OBS_FIELDS)
@@ -31,24 +32,44 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unexpected_headers(lines: DataFrame, header: str = HEADER) -> DataFrame:
-    """Files whose line 0 is not ``header`` (a trailing CR ignored).
+def unusual_headers(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFrame:
+    """Files whose line 0 does not name the fields in their usual order.
 
-    Rows are read by position with the standard field order, so a file with
-    another header would be misread; jobs refuse such files instead.
+    ``places`` has the place of each field in such a file, 0 for the first and
+    -1 for a field that the file lacks; ``width`` is its number of fields.
     """
     first = lines.where(F.col("line_no") == 0).select(
-        "file_name", strip_line_end(F.col("line")).alias("header")
+        "file_name", F.replace(strip_line_end(F.col("line")), F.lit('"'), F.lit("")).alias("header")
     )
-    return first.where(F.col("header") != header)
+    held = F.split("header", ",", -1)
+    places = F.array(*[(F.array_position(held, name) - 1).cast("int") for name in names])
+    return first.where(F.col("header") != ",".join(names)).select("file_name", places.alias("places"), F.size(held).alias("width"))
 
 
 def parse_lines(lines: DataFrame, names: Sequence[str] = OBS_FIELDS) -> DataFrame:
     """One row per data line: ``file_name``, ``line_no`` and the text fields.
 
-    An empty field is ``""``; a field missing from a short line is null.  A
-    header line inside a file is an ordinary row.
+    Line 0 of a file names its fields.  An empty field is ``""``; a field
+    missing from a short line or from the file is null.  A header line inside
+    a file is an ordinary row.
     """
+    headers = written(unusual_headers(lines, names), "headers")
+    width = headers.agg(F.max("width")).first()[0]
+    if not width:
+        return _parse_by_position(lines, names)
+    # Only the lines of files with another order pass through the second parse.
+    columns = [f"_{i}" for i in range(width)]
+    moved = _parse_by_position(lines.join(headers.select("file_name"), "file_name", "left_semi"), columns)
+    fields = F.array(*columns)
+    named = moved.join(headers, "file_name").select(
+        "file_name", "line_no",
+        *[F.when(F.col("places")[i] >= 0, F.get(fields, F.col("places")[i])).alias(name) for i, name in enumerate(names)],
+    )
+    usual = lines.join(headers.select("file_name"), "file_name", "left_anti")
+    return _parse_by_position(usual, names).union(named)
+
+
+def _parse_by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # The parse sits in a generator: filters on parsed fields then stay
     # above it instead of being pushed down and re-parsing each line.
     parsed = F.struct(

@@ -79,6 +79,15 @@ def partition_message_counts_stream(spark: SparkSession, folder: str) -> DataFra
         _emitted(spark, f"{r.run}/emitted", jobs.partition_count_stream), ["topic", "partition"])
 
 
+def pressure_fall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Standing alerts: pressure more than 6 mb below that of three hours earlier."""
+    r = replay_topics(spark, folder, "pressure-alerts")
+    await_all([jobs.stream_pressure_alerts(
+        spark, r.obs, f"{r.run}/checkpoint", f"{r.run}/emitted", max_per_trigger=BATCH_BYTES)])
+    emitted = _emitted(spark, f"{r.run}/emitted", jobs.pressure_alert_stream)
+    return final_state(emitted, ["station_code", "observed_at"]).where("is_alert").drop("is_alert")
+
+
 def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of four independent yearly counts over partition sets."""
     r = replay_topics(spark, folder, "sharded-count")

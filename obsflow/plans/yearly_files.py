@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.csv_lines import REJECTED_TOPIC, parse_lines, route_rows, unexpected_headers
+from ..operators.csv_lines import REJECTED_TOPIC, parse_lines, route_rows
 from ..operators.reconcile import ingest_reconciliation as reconcile
 from ..schema import ENVELOPE_SCHEMA, OBS_TOPIC
 from ..session import run_folder
@@ -27,21 +27,9 @@ def yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES)
 
 
-def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The yearly-file lines, after checking that every file has the
-    standard header (fields are read by position)."""
-    # Checked on the plain scan: the line-0 filter reaches the Parquet reader.
-    odd = unexpected_headers(read_table(spark, folder, LINES)).limit(5).collect()
-    lines = yearly_lines(spark, folder)
-    if odd:
-        names = ", ".join(r.file_name for r in odd)
-        raise ValueError(f"files without the standard header, e.g. {names}")
-    return lines
-
-
 def read_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the yearly files as 27 text fields."""
-    return parse_lines(checked_lines(spark, folder))
+    return parse_lines(yearly_lines(spark, folder))
 
 
 def publish_yearly_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ..functions.text import display_text, encode_text
 from ..operators import summary
 from ..operators.dashboard import merge_snapshots, parse_snapshots
 from ..operators.observations import parse_observations
+from ..operators.pressure import alerts_and_corrections, pressure_changes
 from ..operators.topic_audit import partition_message_counts
 from ..schema import LENIENT_FLOOR, OBS_FIELDS, STRICT_FLOOR, SUMMARY_MEASURES
 from ..sinks.http import post_rows
@@ -148,6 +149,26 @@ def stream_partition_counts(
     return start_stream(df, "update", checkpoint, BatchRecorder(folder, console), trigger=trigger)
 
 
+def pressure_alert_stream(messages: DataFrame) -> DataFrame:
+    """Running alerts for fast pressure falls, with corrections."""
+    return alerts_and_corrections(pressure_changes(messages))
+
+
+def stream_pressure_alerts(
+    spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
+    console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """New, corrected and withdrawn pressure alerts after each batch.
+
+    State has a row for each station and time, and none expires, since years
+    may be replayed in any order.
+    """
+    df = pressure_alert_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
+    recorder = BatchRecorder(folder, console, num_rows=TAIL_ROWS)
+    return start_stream(df, "update", checkpoint, recorder, trigger=trigger)
+
+
 def stream_sharded_counts(
     spark: SparkSession, topic: Topic, checkpoint_root: str, folder_root: str,
     shards: Mapping[int, Sequence[int]] = SHARDS, console: bool = True,

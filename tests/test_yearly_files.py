@@ -82,17 +82,20 @@ def test_published_messages_summarise_like_their_rows(spark, scale):
     assert sorted(via_messages.collect(), key=repr) == sorted(direct.collect(), key=repr)
 
 
-def test_files_with_another_header_are_refused(spark):
-    from obsflow.operators.csv_lines import HEADER, unexpected_headers
+def test_fields_are_found_by_header_name(spark):
+    """Made-up lines of three files; one has other columns in another order."""
+    from obsflow.operators.csv_lines import HEADER, parse_lines
 
-    # Made-up lines of three files; one has its columns in another order.
     lines = spark.createDataFrame(
-        [("exports/2000/a.csv", 0, HEADER), ("exports/2000/a.csv", 1, "x"),
-         ("exports/2001/b.csv", 0, HEADER + "\r"),
-         ("exports/2002/c.csv", 0, "hour,date" + HEADER[9:])],
+        [("a.csv", 0, HEADER), ("a.csv", 1, "2000-01-01,01:00,7"),
+         ("b.csv", 0, HEADER + "\r"), ("b.csv", 1, "2001-01-01,,\r"),
+         ("c.csv", 0, "note,\"hour\",date,stp\r"), ("c.csv", 1, '"x,y",02:00,2002-01-01,\r'), ("c.csv", 2, "z,03:00")],
         "file_name string, line_no long, line string",
     )
-    assert [r.file_name for r in unexpected_headers(lines).collect()] == ["exports/2002/c.csv"]
+    rows = parse_lines(lines).orderBy("file_name", "line_no").select("date", "hour", "prcp", "stp").collect()
+    assert [tuple(r) for r in rows] == [
+        ("2000-01-01", "01:00", "7", None), ("2001-01-01", "", "", None), ("2002-01-01", "02:00", None, ""), (None, "03:00", None, None),
+    ]
 
 
 def test_long_quoted_fields(spark):
