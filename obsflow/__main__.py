@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import export, messages, streams, yearly_files
+from .plans import export, history, messages, streams, yearly_files
 
-PLAN_MODULES = (messages, export, yearly_files, streams)
+PLAN_MODULES = (messages, export, yearly_files, history, streams)
 
 
 def find_job(name: str):
