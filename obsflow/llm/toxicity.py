@@ -9,13 +9,16 @@ clauses, not of isolated words, make the score.
 
 Which stems insult and how much each clause counts is learned from labelled
 documents.  The starting word lists below are English; learned stems cover
-whatever other languages the labelled texts hold.
+whatever other languages the labelled texts hold.  Some stems also occur in
+clean texts now and then; those count only where a text has several different
+words with them, more the longer it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
@@ -38,15 +41,23 @@ REPORTS = "said says say told called calls wrote claims sagte dit dijo".split()
 MAX_TRAINING = 20_000
 #: Stems considered for the grammar, at most; the most frequent in toxic texts.
 MAX_STEMS = 5_000
-STEM_LENGTHS = (4, 5, 6)
+#: In characters.
+STEM_LENGTHS = range(4, 11)
 #: Every toxic text should match so many different stems, where it can.
 COVER = 3
+#: A stem is repeated in a text that has so many different words with it, and
+#: one more for every ``REPEAT_WORDS`` words, since long texts repeat by chance.
+REPEATS = 2
+REPEAT_WORDS = 500
 #: Words after a negation that it reaches.
 NEGATION_REACH = 3
 
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[.,;:!?\n]")
 CLAUSE_END = frozenset(b".,;:!?\n")
 
+#: A stem, and whether it counts only where it is repeated.
+Sign = tuple[bytes, bool]
+
 # Each transducer maps (state, symbol) to the next state and marks hits while
 # its state is not 0.  Symbols without an entry lead to the state in DECAY.
 TARGETED = {(0, "target"): 1, (1, "target"): 1}
@@ -83,38 +94,58 @@ FIXED = {
 }
 
 
+def _is_repeated(different: int, n_words: int) -> bool:
+    return different >= REPEATS + n_words // REPEAT_WORDS
+
+
 class Lexicon:
-    """Insult stems; the weight of a hit is the longest matching stem's."""
+    """Insult stems; the weight of a hit is the longest matching stem's.
+
+    Stems in ``repeated`` insult only where a text repeats them.
+    """
 
-    def __init__(self, stems: dict[bytes, float]):
+    def __init__(self, stems: dict[bytes, float], repeated: Iterable[bytes] = ()):
         self.stems = dict(stems)
+        self.repeated = frozenset(repeated)
         self.heads = {s[:4] for s in stems} | {w.encode()[:4] for w in THREATS}
         self.by_head = defaultdict(list)
         for stem in sorted(stems, key=len, reverse=True):
             self.by_head[stem[:4]].append(stem)
 
-    def symbol(self, word: bytes) -> tuple[str, float]:
+    def symbol(self, word: bytes) -> tuple[str, float, bytes | None]:
+        """A word's symbol, its weight and the stem that it matches."""
         for stem in self.by_head.get(word[:4], ()):
             if word.startswith(stem):
-                return "insult", self.stems[stem]
-        return FIXED.get(word, "other"), 1.0
+                return "insult", self.stems[stem], stem
+        return FIXED.get(word, "other"), 1.0, None
 
     def clauses(self, text: bytes) -> np.ndarray:
         """The summed weights of a text's matched clauses, by kind."""
         found = np.zeros(len(CLAUSES))
         heads = self.heads
-        if not any(word[:4] in heads for word in letter_words(text)):
+        words = letter_words(text)
+        if not any(word[:4] in heads for word in words):
             return found
+        waiting = defaultdict(lambda: (set(), np.zeros(len(CLAUSES))))
         start = (0,) * len(MACHINES)
         states = start
         for token in TOKEN.findall(text.lower()):
             if token[0] in CLAUSE_END:
                 states = start
                 continue
-            symbol, weight = self.symbol(token)
+            symbol, weight, stem = self.symbol(token)
             states, clause = GRAMMAR[states, symbol]
-            if clause is not None:
+            if clause is None:
+                continue
+            if stem in self.repeated:
+                different, sums = waiting[stem]
+                different.add(token)
+                sums[clause] += weight
+            else:
                 found[clause] += weight
+        for different, sums in waiting.values():
+            if _is_repeated(len(different), len(words)):
+                found += sums
         return found
 
 
@@ -149,32 +180,41 @@ def fit_weights(rows: np.ndarray, toxic: np.ndarray, ridge: float = 0.01) -> np.
     return weights
 
 
-def _stems(text: bytes) -> set[bytes]:
-    return {w[:n] for w in letter_words(text) for n in STEM_LENGTHS if len(w) >= n}
+def _stems(text: bytes) -> tuple[list[bytes], list[bytes]]:
+    """All stems of a text's words, and those that it repeats."""
+    words = letter_words(text)
+    whole = [w.decode("utf-8", "surrogateescape") for w in set(words)]
+    counts = Counter(w[:n] for w in whole for n in STEM_LENGTHS if len(w) >= n)
+    coded = {stem.encode("utf-8", "surrogateescape"): n for stem, n in counts.items()}
+    return list(coded), [stem for stem, n in coded.items() if _is_repeated(n, len(words))]
 
 
-def _choose_stems(candidates: list, matches: list[set[bytes]]) -> dict[bytes, float]:
-    """Stems that mark the toxic texts, greedily, until each has ``COVER`` of them.
+def _choose_stems(counts: dict[Sign, tuple[int, int]], matches: list[set[Sign]]) -> dict[Sign, float]:
+    """Signs that mark the toxic texts, greedily, until each has ``COVER`` of them.
 
-    ``candidates`` has (stem, share of its texts that are toxic), ``matches``
-    the candidates in each toxic text.  Of equally common stems, the longest is
-    taken, and only if it helps at least one toxic text in 50, and three.
+    ``counts`` has the toxic and clean texts with each candidate, ``matches`` the
+    candidates in each toxic text.  Of equally common stems, the longest is
+    taken, and only if it helps at least one toxic text in 50, and three.  A
+    sign must also mark more toxic texts that had none than it has clean ones.
+    Its weight is the share of its texts that are toxic.
     """
-    weight = dict(candidates)
+    weight = {sign: toxic / (toxic + clean) for sign, (toxic, clean) in counts.items()}
     missing = [COVER] * len(matches)
     holders = defaultdict(set)
-    for i, stems in enumerate(matches):
-        for stem in stems:
-            holders[stem].add(i)
-    chosen: dict[bytes, float] = {}
+    for i, signs in enumerate(matches):
+        for sign in signs:
+            holders[sign].add(i)
+    chosen: dict[Sign, float] = {}
     while holders:
-        stem = max(holders, key=lambda s: (len(holders[s]) * weight[s], len(s), s))
-        texts_ = holders.pop(stem)
+        sign = max(holders, key=lambda s: (len(holders[s]) * weight[s], len(s[0]), s))
+        texts_ = holders.pop(sign)
         if len(texts_) < max(3, len(matches) / 50):
             break
-        if any(stem.startswith(s) or s.startswith(stem) for s in chosen):
+        if any(sign[0].startswith(s) or s.startswith(sign[0]) for s, _ in chosen):
+            continue
+        if (clean := counts[sign][1]) and sum(missing[i] == COVER for i in texts_) <= clean:
             continue
-        chosen[stem] = weight[stem]
+        chosen[sign] = weight[sign]
         for i in texts_:
             missing[i] -= 1
             if not missing[i]:
@@ -200,25 +240,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     train = train.dropDuplicates(["_body"]).select("_body", "_toxic")
 
     def stems(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([list(_stems(t)) for t in texts(batch, "_body")], pa.list_(pa.binary()))]
+        found = [_stems(t) for t in texts(batch, "_body")]
+        return [pa.array([row[i] for row in found], pa.list_(pa.binary())) for i in range(2)]
 
-    train = written(add_columns(train, "stems array<binary>", stems), "toxicity-training")
+    train = written(add_columns(train, "stems array<binary>, repeated array<binary>", stems), "toxicity-training")
     sizes = {r["_toxic"]: r["count"] for r in train.groupBy("_toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    counts = train.select("_toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
+    signs = F.concat(
+        F.transform("stems", lambda s: F.struct(s.alias("stem"), F.lit(False).alias("repeated"))),
+        F.transform("repeated", lambda s: F.struct(s.alias("stem"), F.lit(True).alias("repeated"))),
+    )
+    counts = train.select("_toxic", F.explode(signs).alias("sign")).groupBy("sign.stem", "sign.repeated").agg(
         F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("clean")
     )
     rare_if_clean = F.col("clean") * max(n_toxic, 1) * 50 <= F.col("toxic") * max(n_clean, 1)
-    top = counts.where((F.col("toxic") >= 3) & rare_if_clean).orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()
-    candidates = [(bytes(r.stem), r.toxic / (r.toxic + r.clean)) for r in top]
-    wanted = {stem for stem, _ in candidates}
+    top = counts.where((F.col("toxic") >= 3) & rare_if_clean).orderBy(F.desc("toxic"), "stem", "repeated").limit(MAX_STEMS).collect()
+    candidates = {(bytes(r.stem), r.repeated): (r.toxic, r.clean) for r in top}
+    single, several = ({stem for stem, repeated in candidates if repeated == kind} for kind in (False, True))
 
     def known(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([[s for s in row if s in wanted] for row in batch.column("stems").to_pylist()], pa.list_(pa.binary()))]
-
-    toxic = add_columns(train.where("_toxic = 1").select("stems"), "stems array<binary>", known)
-    learned = _choose_stems(candidates, [set(map(bytes, r.stems)) for r in toxic.collect()])
-    lexicon = Lexicon({word.encode(): 1.0 for word in INSULTS} | learned)
+        return [
+            pa.array([[s for s in row if s in wanted] for row in batch.column(column).to_pylist()], pa.list_(pa.binary()))
+            for column, wanted in (("stems", single), ("repeated", several))
+        ]
+
+    toxic = add_columns(train.where("_toxic = 1").select("stems", "repeated"), "stems array<binary>, repeated array<binary>", known)
+    learned = _choose_stems(candidates, [
+        {(bytes(s), False) for s in r.stems} | {(bytes(s), True) for s in r.repeated} for r in toxic.collect()
+    ])
+    insults = {word.encode(): 1.0 for word in INSULTS}
+    lexicon = Lexicon(
+        insults | {stem: weight for (stem, _), weight in learned.items()},
+        {stem for stem, repeated in learned if repeated} - insults.keys(),
+    )
 
     def count(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([features(lexicon.clauses(t)).tolist() for t in texts(batch, "_body")], pa.list_(pa.float64()))]

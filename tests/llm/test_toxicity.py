@@ -29,6 +29,16 @@ def test_clauses(text, expected):
     assert kinds(text) == expected
 
 
+def test_repeated_stems():
+    """A stem that must be repeated counts for different words, more in long texts."""
+    lexicon = Lexicon({"zörp".encode(): 1.0}, ["zörp".encode()])
+    hits = lambda text: lexicon.clauses(text.encode()).sum()
+    assert hits("zörpa") == hits("zörpa zörpa\nzörpa") == 0
+    assert hits("zörpa zörpi") == 2
+    assert hits("zörpa zörpi" + " word" * 600) == 0
+    assert hits("zörpa zörpi zörpo" + " word" * 600) == 3
+
+
 def test_learns_inflected_insults(spark):
     """``zorp`` is a made-up insult of a made-up language."""
     pick = random.Random(1)
@@ -56,11 +66,13 @@ def test_without_labels(spark):
 
 
 def test_held_out_labels(spark):
-    """Toxic texts without any insult are in the table; only the others can be found."""
+    """Nearly all toxic texts are found in every language, without a false alarm."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     rows = queries.toxic_documents(spark, folder).where("held_out").join(labels, "doc_id").join(texts, "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in rows) / len(rows) >= 0.94
     assert not [r.doc_id for r in rows if r.predicted and not r.toxic]
     assert not [r.doc_id for r in rows if "idiot" in r.text.lower().split() and not r.predicted]
+    others = [r.predicted for r in rows if r.toxic and r.lang != "en"]
+    assert len(others) > 30 and sum(others) >= 0.9 * len(others)
