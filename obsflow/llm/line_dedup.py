@@ -1,6 +1,7 @@
 """Boilerplate lines, found by how many pages of their site hold them.
 
 For each host, the pages that contain a line are divided by the host's pages.
+Copies of a page count as one, so the text of a much copied page stays.
 Lines above a ratio are menus, footers and notices of the site and are
 dropped; the same line on another site is judged there.
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from obsflow.llm.tables import free_name
 from obsflow.session import written
 
-MAX_RATIO = 0.05
-#: A line on fewer pages than this is never boilerplate, however small the site.
+MAX_RATIO = 0.01
+#: A line on fewer different pages than this is never boilerplate, however small the site.
 MIN_PAGES = 5
 
 
@@ -30,14 +31,15 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float,
     """``host`` and ``digest`` of each boilerplate line, with its ``ratio``.
 
     Lines are compared without spaces at their ends.  A line counts once per
-    page, and blank lines never.
+    page, blank lines never, and pages with the same lines are one page.
     """
     rows = pages.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("body"))
     # The empty digest counts the pages themselves in the same pass.
     lines = F.filter(F.split("body", "\n", -1), lambda x: F.trim(x) != "")
-    digests = F.array_distinct(F.transform(F.coalesce(lines, F.array()), _digest))
+    digests = F.array_sort(F.array_distinct(F.transform(F.coalesce(lines, F.array()), _digest)))
+    different = rows.select("host", digests.alias("digests")).distinct()
     counts = (
-        rows.select("host", F.explode(F.concat(F.array(F.lit(b"")), digests)).alias("digest"))
+        different.select("host", F.explode(F.concat(F.array(F.lit(b"")), "digests")).alias("digest"))
         .groupBy("host", "digest").agg(F.count("*").alias("pages"))
     )
     counts = written(counts.where((F.col("pages") >= min_pages) | (F.length("digest") == 0)), "line-counts")

@@ -10,6 +10,7 @@ import xxhash
 
 from obsflow.llm import queries
 from obsflow.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from obsflow.llm.line_dedup import drop_boilerplate
 from obsflow.llm.simhash import drop_near_duplicates
 from obsflow.sources.tables import read_table
 
@@ -148,15 +149,25 @@ def test_boilerplate_lines(spark, docs_folder):
     pages = read_table(spark, docs_folder, "documents").select("doc_id", "text", "source").collect()
     sites: dict = {}
     for page in pages:
-        sites.setdefault(page.source or "", []).append({line.strip(" ") for line in (page.text or "").split("\n")} - {""})
+        lines = frozenset(line.strip(" ") for line in (page.text or "").split("\n")) - {""}
+        sites.setdefault(page.source or "", set()).add(lines)
     for page in pages:
         site = sites[page.source or ""]
         held = {}
         for lines in site:
             for line in lines:
                 held[line] = held.get(line, 0) + 1
-        drop = {line for line, n in held.items() if n >= 5 and n / len(site) > 0.05}
+        drop = {line for line, n in held.items() if n >= 5 and n / len(site) > 0.01}
         lines = (page.text or "").split("\n")
         kept = [line for line in lines if line.strip(" ") not in drop]
         assert got[page.doc_id].text == (None if page.text is None else "\n".join(kept))
         assert got[page.doc_id].n_dropped == len(lines) - len(kept)
+
+
+def test_common_lines_go_and_copied_pages_stay(spark):
+    """A menu on 2% of the pages goes; a page copied as often keeps its text."""
+    pages = [(i, f"page {i}\nHome | About" if i < 10 else f"page {i}") for i in range(500)]
+    pages += [(i, "a story\ntold again") for i in range(500, 520)]
+    docs = spark.createDataFrame([(i, "site", text) for i, text in pages], "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, "source", "text").collect()}
+    assert got == {i: text.removesuffix("\nHome | About") for i, text in pages}
