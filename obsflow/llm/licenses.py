@@ -1,8 +1,9 @@
 """License notices, found by an exact set-similarity join.
 
-Every line of a text is a block.  A block matches a template when it contains
-at least ``THRESHOLD`` of the template's words.  The join finds every such
-pair without comparing all of them:
+Every line of a text is a block, and so is every run of words as long as the
+longest template, since notices are often wrapped over lines.  A block matches a
+template when it contains at least ``THRESHOLD`` of the template's words.  The
+join finds every such pair without comparing all of them:
 
 * words are ordered by how many blocks hold them, the rarest first, over the
   whole corpus;
@@ -67,12 +68,22 @@ def _phrase_places(words: Column, n_words: Column) -> Column:
     return F.filter(F.array(*found), lambda x: x.isNotNull())
 
 
+def _windows(spaced: Column, vocabulary: list[str], size: int, least: int) -> Column:
+    """The template words of each run of ``size`` words that has ``least`` of them."""
+    words = F.transform(F.split(F.lower(F.trim(spaced)), " ", -1), lambda w: F.when(w.isin(vocabulary), w))
+    # Within the outer lambda, the words are computed once and not for each run.
+    runs = F.transform(F.array(words), lambda ws: F.transform(
+        ws, lambda w, i: F.when(w.isNotNull(), F.array_distinct(F.array_compact(F.slice(ws, i + 1, size))))
+    ))
+    return F.array_distinct(F.filter(runs[0], lambda run: F.size(run) >= least))
+
+
 def find_licenses(docs: DataFrame, key: str, text: str, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row per document with its license notices.
 
     Returns ``key``, ``n_words``, ``phrases`` (label, ``n``, ``first`` and
     ``last`` word of each phrase that occurs), ``labels`` (sorted, from phrases
-    and templates) and ``score``: the largest share of a template that a line
+    and templates) and ``score``: the largest share of a template that a block
     contains, 1 for a phrase and 0 without a match.  A null text is empty.
     Keys must be unique.
     """
@@ -88,9 +99,20 @@ def find_licenses(docs: DataFrame, key: str, text: str, templates: list[tuple[st
     blocks = F.transform(F.split("body", "\n", -1), lambda line: F.array_distinct(
         F.transform(F.regexp_extract_all(line, F.lit(template_word), F.lit(0)), F.lower)
     ))
+    # Only a text that holds enough words of a template somewhere can hold a notice.
+    held = F.array_distinct(F.flatten("blocks"))
+    possible = F.exists(
+        F.array(*[F.size(F.array_intersect("held", F.lit(words))) >= needed[i] for i, _, words in sets]), lambda x: x
+    )
+    longest = max(len(words.split()) for _, words in templates)
+    windows = F.when(possible, _windows(F.col("spaced"), vocabulary, longest, min(needed.values()))).otherwise(F.array())
     scanned = written(
         rows.select("key", spaced.alias("spaced"), F.filter(blocks, lambda b: F.size(b) > 0).alias("blocks"))
-        .select("key", n_words.cast("long").alias("n_words"), _phrase_places(F.col("spaced"), n_words).alias("phrases"), "blocks"),
+        .select("*", held.alias("held"))
+        .select(
+            "key", n_words.cast("long").alias("n_words"), _phrase_places(F.col("spaced"), n_words).alias("phrases"),
+            F.concat("blocks", windows).alias("blocks"),
+        ),
         "license-blocks",
     )
 

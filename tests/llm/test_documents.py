@@ -10,6 +10,7 @@ import xxhash
 
 from obsflow.llm import queries
 from obsflow.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from obsflow.llm.licenses import find_licenses
 from obsflow.llm.line_dedup import drop_boilerplate
 from obsflow.llm.simhash import drop_near_duplicates
 from obsflow.sources.tables import read_table
@@ -63,6 +64,16 @@ def test_licenses(spark, docs_folder):
         assert 0 <= row.score <= 1
 
 
+def test_wrapped_licenses(spark):
+    """Notices are found over line ends, but not from words far apart."""
+    gpl = " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    apart = gpl.replace("\n", "\n" + "stone " * 40 + "\n")
+    docs = spark.createDataFrame([(1, gpl), (2, bsd), (3, apart)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs, "doc_id", "text").collect()}
+    assert got == {1: (["gpl"], 1.0), 2: (["bsd"], 1.0), 3: ([], 0.0)}
+
+
 def slow_fingerprint(text: str, size: int = 4) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.translate(LOWER))
     shingles = [" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
