@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import packing, simhash, toxicity, vectors
+from obsflow.llm import packing, quality, simhash, toxicity, vectors
+from obsflow.llm.alignment import align_tokens
 from obsflow.llm.decontamination import drop_contaminated, find_contamination
 from obsflow.llm.licenses import PHRASES, find_licenses
 from obsflow.llm.line_dedup import drop_boilerplate
 from obsflow.llm.secret_scan import scan_history
 from obsflow.llm.tables import free_name
 from obsflow.llm.tokens import Tokenizer
-from obsflow.session import run_folder
+from obsflow.session import run_folder, written
 from obsflow.sources.tables import read_table
 
 #: Documents at or above this score are toxic.
 TOXIC = 0.5
+#: Documents at or above this score are good.
+GOOD = 0.5
 #: One labelled document in so many is never learned from.
 FOLDS = 5
 BASE_SECRETS = ("assign", "access", "hex")
@@ -104,6 +107,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out for evaluation."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    measured = written(quality.measure(docs, "text").drop("text"), "document-statistics")
+    model = quality.fit_quality(measured, read_table(spark, folder, "labels").where(~held_out), "doc_id", "quality")
+    return quality.score_quality(measured, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    found, _ = align_tokens(read_table(spark, folder, "documents"), "doc_id", "text")
+    return found
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, among those with its label."""
     found = vectors.link_vectors(read_table(spark, folder, "embeddings"))
