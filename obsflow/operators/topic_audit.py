@@ -17,8 +17,10 @@ from .observations import route_partition
 # Charset of each topic's payloads; topics not listed are UTF-8.
 TOPIC_CHARSETS = {DEMO_TOPIC: "ISO-8859-1"}
 
-# Messages of an offset bucket of the running count, about.
+# Messages of an offset range of the running count, about.
 BUCKET_MESSAGES = 1_000_000
+# Tasks per core that sort the ranges.
+RANGE_TASKS = 2
 # A message this long after the first one of its partition and year is late.
 LATE_SECONDS = 6 * 3600.0
 
@@ -48,35 +50,30 @@ def running_message_count(
 ) -> DataFrame:
     """``n``, the 1-based rank of each message by offset within its partition.
 
-    A partition can be far larger than one task, so it is never sorted as a
-    whole.  It is cut at quantiles of its offsets into buckets of about
-    ``BUCKET_MESSAGES``, however unevenly the offsets lie.  The rank is the
-    count of messages in earlier buckets plus the rank inside the bucket.
-    The tables of buckets have a row per million messages and are broadcast
-    only when Spark finds them small enough.
+    A partition can be far larger than one task, so all messages are sorted in
+    ranges of about ``BUCKET_MESSAGES``, however unevenly the offsets lie.  The
+    rank is the place in the range plus the partition's messages in earlier
+    ranges.  Finding a message's range takes a binary search, and a task sorts
+    several ranges one by one, so more ranges cost little.
     """
     keys = list(keys)
     base = messages.select(*keys, "offset")
-    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    n = 1 + largest // BUCKET_MESSAGES
-    cuts = F.percentile_approx("offset", [i / n for i in range(1, n)] or [1.0], 10 * n)
-    # Written, so that both uses below see the same cuts.
-    bounds = written(base.groupBy(*keys).agg(F.array_distinct(cuts).alias("_cuts")), "offset-cuts")
-    tagged = base.join(bounds, keys).select(
-        *keys, "offset", F.size(F.filter("_cuts", lambda c: c < F.col("offset"))).alias("_b")
-    )
-    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    starts = counts.select(
-        *keys, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_s")
-    )
-    inside = Window.partitionBy(*keys, "_b").orderBy("offset")
-    ranked = tagged.select(*keys, "_b", "offset", F.row_number().over(inside).alias("_r"))
-    return ranked.join(starts, [*keys, "_b"]).select(
-        *keys, "offset", (F.col("_s") + F.col("_r")).cast("long").alias("n")
-    )
+    ranges = 1 + base.count() // BUCKET_MESSAGES
+    # Numbers rise inside a range, and their upper bits are the range.  They
+    # are written, so that both uses below see the same ranges.
+    order = [*keys, "offset"]
+    ranked = written(
+        base.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        .select(*order, F.monotonically_increasing_id().alias("_place"))
+        .coalesce(RANGE_TASKS * messages.sparkSession.sparkContext.defaultParallelism), "ranked-offsets"
+    ).withColumn("_range", F.shiftright("_place", 33))
+    parts = ranked.groupBy(*keys, "_range").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Two or three rows for each range, and Spark knows their size once written.
+    starts = written(parts.select(
+        *keys, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_start")
+    ), "range-starts")
+    return ranked.join(starts, [*keys, "_range"]).select(*keys, "offset", (F.col("_place") + F.col("_start")).alias("n"))
 
 
 def resent_payloads(messages: DataFrame) -> DataFrame:

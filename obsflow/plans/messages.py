@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import parse_fields
 from ..operators import climate, summary, topic_audit
 from ..operators.observations import (
     parse_observations,
@@ -106,10 +107,8 @@ def filter_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of every topic with its 27 payload fields as text."""
-    m = messages(spark, folder)
-    text = topic_audit.payload_text()
-    parsed = m.select("topic", "partition", "offset", F.json_tuple(text, *OBS_FIELDS).alias(*OBS_FIELDS))
-    return parsed
+    position = ("topic", "partition", "offset")
+    return parse_fields(messages(spark, folder), topic_audit.payload_text(), OBS_FIELDS, keep=position)
 
 
 def partition_message_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,8 @@ def split_by_year(
     and the others keep their files.  Rows with a null key get a folder of
     their own.  With ``rebalance`` Spark's adaptive execution evens out file
     sizes per year, splitting a year that holds most rows and merging small
-    ones (a salted hash when adaptive execution is off).  Returns the run id.
+    ones (a salted hash when adaptive execution is off).  ``update_year_table``
+    makes the result a table that any reader sees right.  Returns the run id.
     """
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = df.withColumn(YEAR_FOLDER, F.col(key)).withColumn(RUN_FOLDER, F.lit(run))
@@ -71,3 +72,25 @@ def read_year_folders(spark: SparkSession, folder: str, schema: StructType) -> D
         .csv(runs, header=True)
     )
     return df.select(*schema.fieldNames())
+
+
+def update_year_table(spark: SparkSession, table: str, folder: str, schema: StructType) -> DataFrame:
+    """The catalog table ``table`` with the newest run of every year under ``folder``.
+
+    The table is created when it does not exist.  Its partitions point at the
+    runs, so a year written again by ``split_by_year`` replaces the earlier rows
+    of that year for everyone who reads the table, and other years stay as they
+    are.  Nothing is deleted or moved.
+    """
+    text = lambda value: "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    options = ", ".join(f"{text(k)} {text(v)}" for k, v in {**ROUND_TRIP_READ, "header": "true"}.items())
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {YEAR_FOLDER} string) USING csv "
+        f"OPTIONS ({options}) PARTITIONED BY ({YEAR_FOLDER}) LOCATION {text(folder)}"
+    )
+    for year, path in newest_runs(spark, folder, YEAR_FOLDER, RUN_FOLDER).items():
+        partition = f"PARTITION ({YEAR_FOLDER} = {text(year)})"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {text(path)}")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {text(path)}")
+    return spark.table(table)

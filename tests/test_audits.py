@@ -102,7 +102,7 @@ def test_quarantine_keeps_message_bytes(spark, sf001):
 NOT_JSON = [b'{"date":"a"} xyz', b"{'date':'a'}", b'{"date":"a\nb"}', '{"date":"\u00e9"}'.encode("latin-1"), b'{"date":NaN}', b'{"date":"a"},{"date":"b"}', b""]
 
 
-def test_only_whole_json_counts(spark):
+def test_only_whole_json_counts(spark, tmp_path):
     from obsflow.operators.observations import parse_observations
     from obsflow.operators.topic_audit import malformed_messages
 
@@ -113,6 +113,13 @@ def test_only_whole_json_counts(spark):
     assert dates == {i: "a" if i < len(good) else None for i in range(len(rows))}
     found = {r.offset: r.reason for r in malformed_messages(table).collect()}
     assert found == {i: "not_json" for i in range(len(good), len(rows))}
+    for topic, latin in (("weather_obs", None), ("weather_demo", "\u00e9")):
+        folder = f"{tmp_path}/{topic}"
+        table.withColumn("topic", F.lit(topic)).write.parquet(f"{folder}/weather_messages.parquet")
+        parsed = {r.offset: (r.date, r.year) for r in messages.parse_messages(spark, folder).collect()}
+        # The fourth bad payload is ISO-8859-1, the charset of one of the topics.
+        wanted = {i: (None, None) for i in range(len(rows))} | {0: ("a", "2000"), 1: ("a", None), len(good) + 3: (latin, None)}
+        assert parsed == wanted
 
 
 def test_running_count_with_one_far_offset(spark, monkeypatch):

@@ -71,6 +71,27 @@ def test_split_by_year_layout_and_overwrite(spark, sf001):
     assert before <= set(glob.glob(f"{out}/**/*.csv", recursive=True))
 
 
+def test_table_of_years_replaces_the_years_written(spark, tmp_path):
+    """Made-up rows; one year is written again, with fewer of them."""
+    from obsflow.sinks.files import update_year_table
+
+    table = spark.createDataFrame([("a\nb", "2000"), ("c", "2000"), ("", "2001"), (None, None)], "name string, year string")
+    folder, name = f"{tmp_path}/it's", "yearly_rows"
+
+    def rows():
+        return sorted(map(tuple, spark.table(name).select("name", "year", YEAR_FOLDER).collect()), key=str)
+
+    try:
+        split_by_year(table, folder)
+        update_year_table(spark, name, folder, table.schema)
+        assert rows() == sorted([("a\nb", "2000", "2000"), ("c", "2000", "2000"), ("", "2001", "2001"), (None, None, None)], key=str)
+        split_by_year(spark.createDataFrame([("d", "2000"), ("e", "2002")], table.schema), folder)
+        update_year_table(spark, name, folder, table.schema)
+        assert rows() == sorted([("d", "2000", "2000"), ("e", "2002", "2002"), ("", "2001", "2001"), (None, None, None)], key=str)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_prepared_raw_columns_by_position(spark, sf001):
     raw = read_table(spark, sf001, "weather_raw")
     assert raw.columns[1:] == list(RAW_COLUMNS)
