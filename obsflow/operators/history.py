@@ -17,11 +17,10 @@ from ..functions.numbers import is_marker, numeral
 from ..functions.once import select_once
 from ..schema import EXPORT_FIELDS, MEASURES, RAW_COLUMNS, RAW_INDEX
 from .csv_lines import parse_lines
-from .observations import parse_observations, topic_messages
+from .observations import CLOCK_TIME, parse_observations, topic_messages
 
 KEY = ("station_code", "date", "hour")
 TEXTS = tuple(f for f in EXPORT_FIELDS if f not in (*KEY, *MEASURES))
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 # Where a row stands in its source; parts that a source lacks are null.
 POSITION = {"file_name": "string", "timestamp": "timestamp", "partition": "int", "number": "long"}
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import try_date
 from ..functions.numbers import DECIMAL_NUMERAL
-from .history import CLOCK_TIME
-from .observations import parse_observations, topic_messages
+from .observations import CLOCK_TIME, parse_observations, topic_messages
 
 HOURS = 3
 MIN_FALL = 6

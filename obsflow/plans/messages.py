@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import parse_fields
-from ..operators import climate, summary, topic_audit
+from ..operators import climate, neighbours, summary, topic_audit
+from ..operators.daily_climate import DailyClimate
 from ..operators.observations import (
+    DAY_SECONDS,
     parse_observations,
     topic_messages,
     typed_measures,
@@ -165,3 +167,19 @@ def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How far messages of a partition and year arrive after the first one."""
     return topic_audit.late_arrivals(observations(spark, folder, ("year",), keep=("partition", "timestamp")))
+
+
+def maintain_daily_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather per station, brought up to date after each day of arrivals."""
+    sent = messages(spark, folder)
+    daily = DailyClimate(spark, run_folder(spark, "daily-climate"))
+    day = F.floor(F.unix_seconds("timestamp") / DAY_SECONDS).alias("day")
+    for number in sorted(row.day for row in sent.select(day).distinct().collect()):
+        start, end = (F.timestamp_seconds(F.lit((number + i) * DAY_SECONDS)) for i in (0, 1))
+        daily.update(str(number), sent.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)))
+    return daily.table()
+
+
+def neighbour_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pressure readings that no station within 100 km confirms."""
+    return neighbours.neighbour_outliers(messages(spark, folder))

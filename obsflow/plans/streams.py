@@ -7,6 +7,7 @@ back from what its sink wrote.  Console output shows each micro-batch.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,16 @@ from ..schema import (
     SUMMARY_COLUMNS,
 )
 from ..session import run_folder
+from ..sources.tables import read_table
 from ..sources.topics import Bytes, Topic
 from ..streaming import jobs
+from ..streaming.chain import DashboardChain
 from ..streaming.runner import await_all, final_state, read_batches
+from .export import RAW
 from .messages import MESSAGES
 
+log = logging.getLogger(__name__)
+
 # Archived bytes of a micro-batch: what is done again after a failure.
 BATCH_BYTES = Bytes(64 << 30)
 SUMMARY_KEYS = ["state", "year"]
@@ -88,6 +94,17 @@ def pressure_fall_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return final_state(emitted, ["station_code", "observed_at"]).where("is_alert").drop("is_alert")
 
 
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Times of more than a day without an observation of a station."""
+    r = replay_topics(spark, folder, "station-outages")
+    await_all([jobs.stream_station_outages(spark, r.obs, f"{r.run}/checkpoint", r.run, max_per_trigger=BATCH_BYTES)])
+    schema = StructType.fromDDL("station_code string, last_seen timestamp, back_at timestamp")
+    emitted = read_batches(spark, f"{r.run}/outages", empty_schema=schema)
+    hours = (F.unix_seconds("back_at") - F.unix_seconds("last_seen")) / 3600
+    standing = final_state(emitted, ["station_code", "last_seen"]).where("back_at IS NOT NULL")
+    return standing.withColumn("silent_hours", hours)
+
+
 def count_records_per_year_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of four independent yearly counts over partition sets."""
     r = replay_topics(spark, folder, "sharded-count")
@@ -157,6 +174,24 @@ def latest_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _no_summary(spark) if table is None else _typed_summary(table)
 
 
+def replay_export_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard table after the raw export went through yearly files and messages.
+
+    The run folder keeps the files, the messages, every published summary and
+    the rows without a date (``rejected``).
+    """
+    chain = DashboardChain(spark, run_folder(spark, "export-to-dashboard"))
+    chain.start()
+    try:
+        chain.add(read_table(spark, folder, RAW))
+        chain.catch_up()
+    finally:
+        chain.stop()
+    log.info("rows without a date are in %s", chain.rejected)
+    table = chain.dashboard()
+    return _no_summary(spark) if table is None else _typed_summary(table)
+
+
 def forward_summaries_http(spark: SparkSession, folder: str, url: str | None = None,
                            transport=None) -> DataFrame:
     """Result-topic messages POSTed as JSON bodies; returns the bodies.

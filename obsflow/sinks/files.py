@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.files import EXACT_CSV, ROUND_TRIP_READ
-from ..sources.folders import newest_runs
+from ..sources.folders import new_run, newest_runs
 from .layout import balance_for_write
 
 # A file is read back by one task, since its cells may hold line breaks.
@@ -47,7 +44,7 @@ def split_by_year(
     ones (a salted hash when adaptive execution is off).  ``update_year_table``
     makes the result a table that any reader sees right.  Returns the run id.
     """
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run()
     out = df.withColumn(YEAR_FOLDER, F.col(key)).withColumn(RUN_FOLDER, F.lit(run))
     if rebalance:
         out = balance_for_write(out, [YEAR_FOLDER])

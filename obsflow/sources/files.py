@@ -61,13 +61,15 @@ def stream_csv_text(
     schema: StructType = OBS_SCHEMA,
     header: bool = True,
     max_files_per_trigger: int | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """New CSV files of a folder as a stream of positional text fields.
 
     The first line of each file is its header when ``header`` is set; a
-    header line later in a file is an ordinary data row.
+    header line later in a file is an ordinary data row.  ``keep_empty`` reads
+    files written by ``export_csv`` or ``split_by_year`` exactly.
     """
-    reader = spark.readStream.options(**EXACT_CSV).schema(schema)
+    reader = spark.readStream.options(**(ROUND_TRIP_READ if keep_empty else EXACT_CSV)).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.csv(folder, header=header)

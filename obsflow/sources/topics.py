@@ -18,9 +18,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schema import ENVELOPE_SCHEMA
 
+# A stream that starts on an empty folder needs the columns which later become
+# folder names in the last places, where Spark puts them.
+FOLDER_COLUMNS = ("topic", "partition")
+ARCHIVE_SCHEMA = StructType(sorted(ENVELOPE_SCHEMA, key=lambda f: f.name in FOLDER_COLUMNS))
+
 EARLIEST = -2
 LATEST = -1
 
@@ -81,7 +87,7 @@ def range_options(
 def _archive(reader, topic: Topic):
     if not topic.path:
         raise ValueError(f"topic {topic.name!r} has no archive path")
-    return reader.schema(ENVELOPE_SCHEMA).parquet(topic.path)
+    return reader.schema(ARCHIVE_SCHEMA).parquet(topic.path).select(*ENVELOPE_SCHEMA.names)
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:

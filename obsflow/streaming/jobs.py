@@ -21,6 +21,7 @@ from ..functions.text import display_text, encode_text
 from ..operators import summary
 from ..operators.dashboard import merge_snapshots, parse_snapshots
 from ..operators.observations import parse_observations
+from ..operators.outages import RUNS, changed_outages, merge_runs, observed_days, outages
 from ..operators.pressure import alerts_and_corrections, pressure_changes
 from ..operators.topic_audit import partition_message_counts
 from ..schema import LENIENT_FLOOR, OBS_FIELDS, STRICT_FLOOR, SUMMARY_MEASURES
@@ -29,8 +30,8 @@ from ..sinks.topics import publish, publish_stream
 from ..sources import topics
 from ..sources.files import stream_csv_text
 from ..sources.topics import Topic
-from ..sources.folders import newest_runs
-from .runner import UNTIL_CAUGHT_UP, BatchRecorder, attempt_id, read_batches, start_stream
+from ..sources.folders import new_run, newest_runs
+from .runner import UNTIL_CAUGHT_UP, BatchRecorder, read_batches, start_stream
 
 # Messages of a micro-batch that the topic tail prints.
 TAIL_ROWS = 20
@@ -114,7 +115,7 @@ class SnapshotPublisher:
         if self.topic.is_kafka():
             publish(msgs, self.topic)
             return
-        path = f"{self.topic.path}/batch_id={batch_id}/attempt={attempt_id()}"
+        path = f"{self.topic.path}/batch_id={batch_id}/attempt={new_run()}"
         msgs.withColumn("topic", F.lit(self.topic.name)).write.parquet(path)
 
 
@@ -169,6 +170,37 @@ def stream_pressure_alerts(
     return start_stream(df, "update", checkpoint, recorder, trigger=trigger)
 
 
+class OutageWatch:
+    """``foreachBatch`` function that keeps each station's runs of observations.
+
+    Every batch writes a new version of the runs, a few rows per station, and
+    records the outages that are new, changed or withdrawn.  A batch that is
+    replayed starts from the version before it.
+    """
+
+    def __init__(self, folder: str, console: bool = False):
+        self.runs = f"{folder}/runs"
+        self.recorder = BatchRecorder(f"{folder}/outages", console, num_rows=TAIL_ROWS)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = {int(n): path for n, path in newest_runs(spark, self.runs, "batch_id", "attempt").items() if int(n) < batch_id}
+        before = spark.read.schema(RUNS).parquet(versions[max(versions)]) if versions else spark.createDataFrame([], RUNS)
+        path = f"{self.runs}/batch_id={batch_id}/attempt={new_run()}"
+        merge_runs(before.unionByName(observed_days(batch))).write.parquet(path)
+        self.recorder(changed_outages(outages(before), outages(spark.read.schema(RUNS).parquet(path))), batch_id)
+
+
+def stream_station_outages(
+    spark: SparkSession, topic: Topic, checkpoint: str, folder: str,
+    console: bool = True, max_per_trigger: int | None = None,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """New, changed and withdrawn outages after each batch, under ``folder``/outages."""
+    df = topics.subscribe(spark, topic, max_per_trigger=max_per_trigger)
+    return start_stream(df, "append", checkpoint, OutageWatch(folder, console), trigger=trigger)
+
+
 def stream_sharded_counts(
     spark: SparkSession, topic: Topic, checkpoint_root: str, folder_root: str,
     shards: Mapping[int, Sequence[int]] = SHARDS, console: bool = True,
@@ -266,7 +298,7 @@ class DashboardUpsert:
         else:
             current = spark.read.parquet(self._latest)
         merged = merge_snapshots(current, parse_snapshots(batch, "_order"), "_order")
-        path = f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}"
+        path = f"{self.folder}/batch_id={batch_id}/attempt={new_run()}"
         merged.write.parquet(path)
         self._latest = path
 

@@ -9,7 +9,6 @@ the latest attempt of each batch, so replays are never counted twice.
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sinks.console import show_batch
-from ..sources.folders import newest_runs
-
-
-def attempt_id() -> str:
-    """A batch-attempt id that sorts by creation time."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+from ..sources.folders import new_run, newest_runs
 
 
 class BatchRecorder:
@@ -47,7 +41,7 @@ class BatchRecorder:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = batch if self.transform is None else self.transform(batch)
-        path = f"{self.folder}/batch_id={batch_id}/attempt={attempt_id()}"
+        path = f"{self.folder}/batch_id={batch_id}/attempt={new_run()}"
         out.write.parquet(path)
         if self.console:
             # Shown from what was written: the batch is computed once, and
