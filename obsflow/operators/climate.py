@@ -1,7 +1,8 @@
-"""Temperature over months, days and hours: anomalies, heat waves, predictions."""
+"""Temperature and rain over years, months, days and hours."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import try_date
 from ..functions.numbers import is_marker, numeral
+from ..schema import LENIENT_FLOOR
 from ..session import written
 
+# Values that a quantile sketch keeps, about: ranks are off by 0.3% at most.
+SKETCH_SIZE = 1600
+QUANTILES = (5, 25, 50, 75, 95)
+RETURN_YEARS = (10, 50, 100)
+EULER = 0.5772156649
 # Share of a state's days that a hot day is hotter than, and days of a wave.
 HOT_SHARE = 0.9
 WAVE_DAYS = 3
@@ -49,6 +56,51 @@ def monthly_temperature_anomalies(raw: DataFrame) -> DataFrame:
     )
 
 
+def monthly_temperatures(raw: DataFrame) -> DataFrame:
+    """A quantile sketch of each state's temperatures in each month.
+
+    Sketches can be stored and merged, so longer periods need no readings.
+    """
+    readings = raw.select("state_code", try_date("obs_day").alias("day"), F.substring("obs_day", 1, 7).alias("month"), numeral("air_temp_c").alias("t"))
+    readings = readings.where(F.col("day").isNotNull() & (F.col("t") > LENIENT_FLOOR))
+    return readings.groupBy("state_code", "month").agg(
+        F.count("*").alias("readings"), F.kll_sketch_agg_double("t", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def temperature_quantiles(months: DataFrame, shares: Sequence[int] = QUANTILES) -> DataFrame:
+    """Temperatures below which ``shares`` percent of the readings lie, from monthly sketches.
+
+    One row per state and month, year and the whole time (``all``).  Each value
+    is a reading, a fraction of a percentage point of rank off at most.
+    """
+    periods = F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all"))).alias("period")
+    merged = months.select("state_code", "readings", "sketch", periods).groupBy("state_code", "period").agg(
+        F.sum("readings").alias("readings"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    at = lambda share: F.kll_sketch_get_quantile_double("sketch", F.lit(share / 100)).alias(f"p{share:02}")
+    return merged.select("state_code", "period", "readings", *map(at, shares))
+
+
+def rain_return_levels(raw: DataFrame, years: Sequence[int] = RETURN_YEARS) -> DataFrame:
+    """Daily rain that a station must expect once in so many years.
+
+    A Gumbel distribution is fitted to the wettest day of each year by its mean
+    and standard deviation.  Of repeated rows of one time, the last one counts.
+    """
+    slot = ["station_id", "obs_day", "obs_time_utc"]
+    timed = raw.where((F.col("station_id") != "") & (F.col("obs_time_utc") != "") & try_date("obs_day").isNotNull())
+    last = timed.groupBy(*slot).agg(F.max_by("precip_mm", "index").alias("precip_mm")).withColumn("rain", numeral("precip_mm"))
+    days = last.where("rain >= 0").groupBy("station_id", "obs_day").agg(F.sum("rain").alias("rain"))
+    wettest = days.groupBy("station_id", F.substring("obs_day", 1, 4).alias("year")).agg(F.max("rain").alias("rain"))
+    fitted = wettest.groupBy("station_id").agg(
+        F.count("*").alias("years"), F.avg("rain").alias("mean_max"), F.stddev_samp("rain").alias("_s")
+    ).where("years >= 2")
+    scale = F.col("_s") * math.sqrt(6) / math.pi
+    level = lambda t: (F.col("mean_max") - scale * (EULER + math.log(-math.log(1 - 1 / t)))).alias(f"level_{t}")
+    return fitted.select("station_id", "years", "mean_max", *map(level, years))
+
+
 def heat_waves(obs: DataFrame) -> DataFrame:
     """Runs of at least three days hotter than nine tenths of the state's days.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ..operators import climate, profiles, quality
+from ..operators import breaks, climate, filling, profiles, quality, register
 from ..operators.prepare import filter_by_date, prepare_export
 from ..schema import OBS_FIELDS, OBS_SCHEMA, RAW_COLUMNS
-from ..session import run_folder
+from ..session import run_folder, written
 from ..sinks.files import export_csv, read_year_folders, split_by_year
 from ..sources.files import read_csv_text
 from ..sources.tables import read_table
@@ -103,3 +103,28 @@ def monthly_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame
 def predict_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Air temperature of every row from 2018 on, learned from the years before."""
     return climate.predict_temperature(raw_export(spark, folder), "2018-01-01")
+
+
+def temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme temperatures per state, month, year and in all, from stored monthly sketches."""
+    return climate.temperature_quantiles(written(climate.monthly_temperatures(raw_export(spark, folder)), "monthly-temperatures"))
+
+
+def rain_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rain that each station must expect once in 10, 50 and 100 years."""
+    return climate.rain_return_levels(raw_export(spark, folder))
+
+
+def attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which name, state, region and position each station had when."""
+    return register.attribute_history(raw_export(spark, folder))
+
+
+def last_known_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Every timed row with missing measures filled from the station's past."""
+    return filling.last_known_readings(raw_export(spark, folder))
+
+
+def sensor_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months between which each station's pressure keeps its level."""
+    return breaks.sensor_breaks(raw_export(spark, folder))
