@@ -3,10 +3,14 @@
 An ARC file begins with a version block that says how its record header lines
 are laid out: five fields in version 1, ten in version 2.  The last field is
 the declared length of the record.  ARC has no record ids, types or digests,
-so these are synthesised: ids from file name and offset (a repeated run gives
-the same ones), ISO timestamps, SHA-1 digests, and the type from the content.
-Of captures with equal payloads, the earliest is a response and the others are
-revisits that refer to it.
+so these are synthesised: ids from the file's place below the folder and the
+offset (a repeated run gives the same ones), ISO timestamps, SHA-1 digests, and
+the type from the content.  Of captures with equal payloads, the earliest is a
+response and the others are revisits that refer to it.
+
+Nothing is left out: what no header line introduces becomes a metadata record,
+and damaged records keep what is there, each with its ``problem``.  Folders
+without archives give no records.
 
 Archives are read and written by Spark, so they may lie in any store it knows.
 Written files hold one gzip member per record and one for the blank lines
@@ -19,6 +23,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,15 +36,21 @@ from pyspark.sql import types as T
 from obsflow.llm.tables import sliced
 from obsflow.session import written
 
-#: Fields after the URL in a record's header line, by version.
-ARC_FIELDS = {
-    b"1": ("ip", "date", "content_type", "length"),
-    b"2": ("ip", "date", "content_type", "result", "checksum", "location", "offset", "filename", "length"),
+#: Header lines by version.  URLs and content types may hold spaces.
+_START = rb"(?P<uri>.*?) (?P<ip>[0-9a-fA-F:.]+|-) (?P<date>\d{4,17}) (?P<content_type>.*) "
+ARC_HEADERS = {
+    b"1": re.compile(_START + rb"(?P<length>\d+)"),
+    b"2": re.compile(_START + rb"(?P<result>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<filename>\S+) (?P<length>\d+)"),
 }
-CAPTURE = "record_id string, type string, uri string, ip string, date string, content_type string, payload_digest string, payload_bytes long"
+#: The end of an HTTP header; old servers sent plain line feeds.
+HTTP_END = re.compile(rb"\r?\n\r?\n")
+CAPTURE = (
+    "record_id string, type string, uri string, ip string, date string, content_type string, payload_digest string, "
+    "payload_bytes long, problem string"
+)
 CONTENT = "http binary, payload binary"
 WARC_RECORD = (
-    "record_id string, type string, uri string, date string, payload_digest string, payload_bytes long, "
+    "record_id string, type string, uri string, date string, payload_digest string, payload_bytes long, problem string, "
     "refers_to string, refers_to_uri string, refers_to_date string, block binary"
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,41 +81,53 @@ def _open(content: bytes) -> io.BufferedIOBase:
     return gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
+def split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The HTTP header of a response, with the blank line after it, and the payload."""
+    end = HTTP_END.search(block)
+    return (block[: end.end()], block[end.end() :]) if end else (block, b"")
+
+
 def parse_arc(name: str, content: bytes) -> Iterator[dict]:
-    """The records of one ARC file.
+    """The records of one ARC file; ``problem`` is null for sound ones."""
+
+    def record(offset: int, kind: str, http: bytes, payload: bytes, problem: str | None, header: dict) -> dict:
+        return {
+            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}>", "type": kind,
+            "uri": header.get("uri", b"").decode("utf-8", "replace"), "ip": header.get("ip", b"0.0.0.0").decode(),
+            "date": _iso(header.get("date", b"1970").decode()),
+            "content_type": header.get("content_type", b"application/octet-stream").decode("latin-1"),
+            "payload_digest": sha1(payload), "payload_bytes": len(payload), "http": http, "payload": payload, "problem": problem,
+        }
 
-    A line that is no header of the file's version is skipped.  A record cut
-    off by the end of the file keeps what is there.
-    """
     stream = _open(content)
-    fields = ARC_FIELDS[b"1"]
+    layout, skipped, skipped_at = ARC_HEADERS[b"1"], [], 0
     while True:
         offset = stream.tell()
-        line = stream.readline()
-        if not line:
+        try:
+            line = stream.readline()
+            is_version = line.startswith(b"filedesc:")
+            header = (ARC_HEADERS[b"1"] if is_version else layout).fullmatch(line.rstrip(b"\r\n"))
+            body = stream.read(int(header["length"])) if header else b""
+        except (EOFError, OSError, zlib.error) as error:
+            yield record(offset, "metadata", b"", b"".join(skipped), f"the archive is damaged: {error}", {})
             return
-        is_version = line.startswith(b"filedesc:")
-        names = ARC_FIELDS[b"1"] if is_version else fields
-        parts = line.rstrip(b"\r\n").rsplit(b" ", len(names))
-        header = dict(zip(names, parts[1:]))
-        if len(parts) != len(names) + 1 or not header["length"].isdigit() or not header["date"].isdigit():
+        if line and not header:
+            skipped_at = skipped_at if skipped else offset
+            skipped += [line] if skipped or line.strip() else []
             continue
-        body = stream.read(int(header["length"]))
-        uri = parts[0].decode("utf-8", "replace")
+        if skipped:
+            yield record(skipped_at, "metadata", b"", b"".join(skipped), "no header line", {})
+            skipped = []
+        if not line:
+            return
+        problem = "cut off" if len(body) < int(header["length"]) else None
         if is_version:
-            fields = ARC_FIELDS.get(body[:1], fields)
-        http, payload = b"", body
-        kind = "warcinfo" if is_version else "resource"
-        if not is_version and body.startswith(b"HTTP/"):
-            kind = "response"
-            http, blank, payload = body.partition(b"\r\n\r\n")
-            http += blank
-        yield {
-            "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}>",
-            "type": kind, "uri": uri, "ip": header["ip"].decode("latin-1"),
-            "date": _iso(header["date"].decode()), "content_type": header["content_type"].decode("latin-1"),
-            "payload_digest": sha1(payload), "payload_bytes": len(payload), "http": http, "payload": payload,
-        }
+            layout = ARC_HEADERS.get(body[:1], layout)
+            yield record(offset, "warcinfo", b"", body, problem, header.groupdict())
+        elif body.startswith(b"HTTP/"):
+            yield record(offset, "response", *split_http(body), problem, header.groupdict())
+        else:
+            yield record(offset, "resource", b"", body, problem, header.groupdict())
 
 
 def _iso(digits: str) -> str:
@@ -112,8 +135,10 @@ def _iso(digits: str) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 
-def _parsed(files: DataFrame, parse, ddl: str) -> DataFrame:
-    """Records of binary files; only the columns of ``ddl`` leave the parser."""
+def _parsed(spark: SparkSession, folder: str, parse, ddl: str) -> DataFrame:
+    """Records of all files below a folder; only the columns of ``ddl`` leave the parser."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    root = folder.rstrip("/") + "/"
     schema = T.StructType.fromDDL(ddl)
     names = schema.names
     types = [TYPES[f.dataType.simpleString()] for f in schema]
@@ -122,7 +147,7 @@ def _parsed(files: DataFrame, parse, ddl: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content")):
                 held, size = [], 0
-                for record in parse(name.as_py().rsplit("/", 1)[-1], content.as_py()):
+                for record in parse(name.as_py().rpartition(root)[2], content.as_py()):
                     held.append([record.get(n) for n in names])
                     size += sum(len(x) for x in held[-1] if isinstance(x, bytes))
                     if size > 16 << 20 or len(held) >= 10_000:
@@ -134,10 +159,6 @@ def _parsed(files: DataFrame, parse, ddl: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(run, schema)
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder)
-
-
 def warc_record(record: dict) -> bytes:
     """One WARC record without the blank lines after it."""
     kind, block = record["type"], record["http"] + record["payload"]
@@ -153,11 +174,10 @@ def warc_record(record: dict) -> bytes:
         ("WARC-Type", kind), ("WARC-Record-ID", record["record_id"]), ("WARC-Date", record["date"]),
         ("WARC-Target-URI", record["uri"]), ("WARC-IP-Address", record["ip"]), *extra,
         ("WARC-Payload-Digest", f"sha1:{record['payload_digest']}"), ("WARC-Block-Digest", f"sha1:{sha1(block)}"),
-        # A revisit has no payload, so its length is kept as an extension field.
-        ("X-Payload-Length", str(record["payload_bytes"])),
+        *([("X-Problem", record["problem"])] if record["problem"] else []),
         ("Content-Type", content_type.get(kind, record["content_type"])), ("Content-Length", str(len(block))),
     ]
-    if kind == "warcinfo":
+    if kind == "warcinfo" or not record["uri"]:
         headers = [h for h in headers if h[0] not in ("WARC-Target-URI", "WARC-IP-Address")]
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in headers), "\r\n"]).encode() + block
 
@@ -170,14 +190,14 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
     second pass writes the records.  Contents are shuffled only if the list of
     revisits is too large to broadcast.
     """
-    captures = written(_parsed(_files(spark, arc_folder), parse_arc, CAPTURE), "captures").where("type = 'response'")
+    captures = written(_parsed(spark, arc_folder, parse_arc, CAPTURE), "captures").where("type = 'response'")
     same = ["payload_digest", "payload_bytes"]
     first = captures.groupBy(*same).agg(F.min(F.struct("date", "uri", "record_id")).alias("first"), F.count("*").alias("n"))
     revisits = captures.join(first.where("n > 1"), same).where("record_id != first.record_id").select(
         "record_id", F.col("first.record_id").alias("refers_to"),
         F.col("first.uri").alias("refers_to_uri"), F.col("first.date").alias("refers_to_date"),
     )
-    records = _parsed(_files(spark, arc_folder), parse_arc, f"{CAPTURE}, {CONTENT}")
+    records = _parsed(spark, arc_folder, parse_arc, f"{CAPTURE}, {CONTENT}")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -189,7 +209,10 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str) -> None:
 
 
 def parse_warc(name: str, content: bytes) -> Iterator[dict]:
-    """The records of one WARC file."""
+    """The records of one WARC file, measured: digest and length are those of the payload found.
+
+    A revisit has no payload, so its length is null and its digest as declared.
+    """
     stream = _open(content)
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
@@ -199,16 +222,36 @@ def parse_warc(name: str, content: bytes) -> Iterator[dict]:
             field, _, value = line.decode("utf-8", "replace").partition(":")
             headers[field.strip().lower()] = value.strip()
         block = stream.read(int(headers["content-length"]))
+        kind, problem = headers.get("warc-type"), headers.get("x-problem")
+        declared = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        if kind == "revisit":
+            digest, size = declared, None
+        else:
+            payload = split_http(block)[1] if kind == "response" else block
+            digest, size = sha1(payload), len(payload)
+            if declared not in (None, digest):
+                problem = "the payload differs from its digest"
         yield {
-            "record_id": headers.get("warc-record-id"), "type": headers.get("warc-type"),
+            "record_id": headers.get("warc-record-id"), "type": kind,
             "uri": headers.get("warc-target-uri"), "date": headers.get("warc-date"),
-            "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            "payload_bytes": int(headers["x-payload-length"]) if "x-payload-length" in headers else None,
+            "payload_digest": digest, "payload_bytes": size, "problem": problem,
             "refers_to": headers.get("warc-refers-to"), "refers_to_uri": headers.get("warc-refers-to-target-uri"),
             "refers_to_date": headers.get("warc-refers-to-date"), "block": block,
         }
 
 
 def read_warc(spark: SparkSession, folder: str, with_blocks: bool = True) -> DataFrame:
-    """One row per record of the WARC files in a folder."""
-    return _parsed(_files(spark, folder), parse_warc, WARC_RECORD if with_blocks else WARC_RECORD.removesuffix(", block binary"))
+    """One row per record of the WARC files below a folder."""
+    return _parsed(spark, folder, parse_warc, WARC_RECORD if with_blocks else WARC_RECORD.removesuffix(", block binary"))
+
+
+def with_payloads(records: DataFrame) -> DataFrame:
+    """WARC records in which revisits have the digest and length of the response that they refer to.
+
+    Both stay null when the response is not among the records.
+    """
+    measured = ("payload_digest", "payload_bytes")
+    found = records.where("type = 'response'").select(F.col("record_id").alias("refers_to"), *[F.col(c).alias(f"_{c}") for c in measured])
+    is_revisit = F.col("type") == "revisit"
+    joined = records.join(found, "refers_to", "left")
+    return joined.select(*[F.when(is_revisit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in measured else c for c in records.columns])
