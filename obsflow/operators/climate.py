@@ -41,9 +41,9 @@ def monthly_temperature_anomalies(raw: DataFrame) -> DataFrame:
     """
     slot = ["station_id", "obs_day", "obs_time_utc"]
     timed = raw.where((F.col("station_id") != "") & (F.col("obs_time_utc") != "") & try_date("obs_day").isNotNull())
-    last = timed.groupBy(*slot).agg(F.max_by("air_temp_c", "index").alias("air_temp_c"))
+    last = timed.groupBy(*slot).agg(F.max_by(known_temperature(), "index").alias("_t"))
     months = (
-        last.select("station_id", F.substring("obs_day", 1, 7).alias("month"), known_temperature().alias("_t"))
+        last.select("station_id", F.substring("obs_day", 1, 7).alias("month"), "_t")
         .where(F.col("_t").isNotNull())
         .groupBy("station_id", "month").agg(F.count("*").alias("readings"), F.avg("_t").alias("mean_temp"))
     )
@@ -90,7 +90,7 @@ def rain_return_levels(raw: DataFrame, years: Sequence[int] = RETURN_YEARS) -> D
     """
     slot = ["station_id", "obs_day", "obs_time_utc"]
     timed = raw.where((F.col("station_id") != "") & (F.col("obs_time_utc") != "") & try_date("obs_day").isNotNull())
-    last = timed.groupBy(*slot).agg(F.max_by("precip_mm", "index").alias("precip_mm")).withColumn("rain", numeral("precip_mm"))
+    last = timed.groupBy(*slot).agg(F.max_by(numeral("precip_mm"), "index").alias("rain"))
     days = last.where("rain >= 0").groupBy("station_id", "obs_day").agg(F.sum("rain").alias("rain"))
     wettest = days.groupBy("station_id", F.substring("obs_day", 1, 4).alias("year")).agg(F.max("rain").alias("rain"))
     fitted = wettest.groupBy("station_id").agg(

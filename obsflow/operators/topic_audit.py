@@ -128,7 +128,8 @@ def late_arrivals(obs: DataFrame, late_seconds: float = LATE_SECONDS) -> DataFra
     rows without a year are left out, and re-sent copies count again.
     """
     keys = ["partition", "year"]
-    timed = obs.where(F.col("year").isNotNull()).select(*keys, F.unix_micros("timestamp").alias("_t"))
+    # Written, so that the payloads are parsed once for both uses below.
+    timed = written(obs.where(F.col("year").isNotNull()).select(*keys, F.unix_micros("timestamp").alias("_t")), "arrival-times")
     first = timed.groupBy(*keys).agg(F.min("_t").alias("_first"))
     lag = (F.col("_t") - F.col("_first")) / F.lit(1e6)
     late = F.when(lag > late_seconds, lag)

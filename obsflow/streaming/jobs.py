@@ -31,7 +31,7 @@ from ..sources import topics
 from ..sources.files import stream_csv_text
 from ..sources.topics import Topic
 from ..sources.folders import new_run, newest_runs
-from .runner import UNTIL_CAUGHT_UP, BatchRecorder, read_batches, start_stream
+from .runner import ON_DISK_STATE, UNTIL_CAUGHT_UP, BatchRecorder, read_batches, start_stream
 
 # Messages of a micro-batch that the topic tail prints.
 TAIL_ROWS = 20
@@ -163,11 +163,11 @@ def stream_pressure_alerts(
     """New, corrected and withdrawn pressure alerts after each batch.
 
     State has a row for each station and time, and none expires, since years
-    may be replayed in any order.
+    may be replayed in any order; so it is kept on disk.
     """
     df = pressure_alert_stream(topics.subscribe(spark, topic, max_per_trigger=max_per_trigger))
     recorder = BatchRecorder(folder, console, num_rows=TAIL_ROWS)
-    return start_stream(df, "update", checkpoint, recorder, trigger=trigger)
+    return start_stream(df, "update", checkpoint, recorder, trigger=trigger, settings=ON_DISK_STATE)
 
 
 class OutageWatch:

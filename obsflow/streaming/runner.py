@@ -107,6 +107,11 @@ POLL_S = 0.5
 UNTIL_CAUGHT_UP = {"availableNow": True}
 CONTINUOUSLY = {"processingTime": "0 seconds"}
 
+# Keeps state on the executors' disks, for queries whose state outgrows their memory.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
 
 def state_partitions(spark: SparkSession) -> int:
     """State partitions for a new stateful query: one for each core."""
@@ -121,6 +126,7 @@ def start_stream(
     name: str | None = None,
     partitions: int | None = None,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Starts a query; by default it stops once everything available is done.
 
@@ -128,7 +134,8 @@ def start_stream(
     until it is stopped.  A stateful query fixes its number of state
     partitions when it first starts (later runs read it from the
     checkpoint); ``partitions`` sets it, by default ``state_partitions``.
-    The session setting is restored once the query has started.
+    ``settings`` are further session settings for this query, such as
+    ``ON_DISK_STATE``.  The session's own are restored once it has started.
     """
     spark = df.sparkSession
     writer = (
@@ -139,13 +146,15 @@ def start_stream(
     )
     if name:
         writer = writer.queryName(name)
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    own = {"spark.sql.shuffle.partitions": str(partitions or state_partitions(spark)), **(settings or {})}
+    before = {key: spark.conf.get(key) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_until_caught_up(

@@ -114,3 +114,4 @@ def test_alerts_are_withdrawn_after_a_restart(spark, tmp_path):
     # Exactly 6.0 is no alert; the pair spans New Year.
     assert send((3, "A", "2000-12-31", "22:00", "996.1"), (4, "B", "2000-12-31", "22:00", "996.0")) == [("A", 6.1)]
     assert send((5, "A", "2001-01-01", "01:00", "NaN"), (6, "B", "2000-12-31", "22:00", " 997 ")) == [("B", 7.0)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
