@@ -4,8 +4,10 @@ A text is read clause by clause.  Its words are symbols: insults and threats
 (with a weight each), words that name a target, negations and words of
 reported speech.  One small transducer watches each of targets, negation and
 reports; composed, they turn every insult or threat into a matched clause
-such as "insult at a target" or "negated threat".  The weights of these
-clauses, not of isolated words, make the score.
+such as "insult at a target" or "negated threat".  These clauses, not isolated
+words, make the score: negated ones count nothing, and reported, plain and
+direct ones each at least as much as the kind before.  A verb such as "kill" is
+a threat only with a target as its object.
 
 Which stems insult and how much each clause counts is learned from labelled
 documents.  The starting word lists below are English; learned stems cover
@@ -20,7 +22,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import product
+from itertools import product, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,8 @@ REPEATS = 2
 REPEAT_WORDS = 500
 #: Words after a negation that it reaches.
 NEGATION_REACH = 3
+#: Words after a threatening verb among which its object is.
+OBJECT_REACH = 3
 
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[.,;:!?\n]")
 CLAUSE_END = frozenset(b".,;:!?\n")
@@ -65,10 +69,21 @@ REPORTED = {(0, "report"): 1, (1, "report"): 1}
 NEGATED = {(state, "negation"): NEGATION_REACH for state in range(NEGATION_REACH + 1)}
 DECAY = {"targeted": lambda state: state, "reported": lambda state: state, "negated": lambda state: max(0, state - 1)}
 MACHINES = {"targeted": TARGETED, "reported": REPORTED, "negated": NEGATED}
+#: Weights of reported, plain and direct clauses, each on top of the one before,
+#: and the intercept.  Labels move them; what no label shows stays near these.
+START_WEIGHTS = np.array([2.0, 4.0, 2.0, -3.0])
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
 CLAUSES = [(hit, *marks) for hit in ("insult", "threat") for marks in product((False, True), repeat=len(MACHINES))]
 
 
+def _level(hit: str, targeted: bool, reported: bool, negated: bool) -> int:
+    """0 for negated clauses, then 1 for reported, 2 for plain and 3 for direct ones."""
+    return 0 if negated else 1 if reported else 3 if targeted or hit == "threat" else 2
+
+
+LEVELS = np.array([_level(*clause) for clause in CLAUSES])
+
+
 def _compose() -> dict:
     """The product of all machines: (states, symbol) to (states, matched clause or None)."""
     table, waiting = {}, [(0,) * len(MACHINES)]
@@ -98,6 +113,12 @@ def _is_repeated(different: int, n_words: int) -> bool:
     return different >= REPEATS + n_words // REPEAT_WORDS
 
 
+def _has_object(following: list[bytes]) -> bool:
+    """Whether a target comes in these words, before the clause ends."""
+    clause = takewhile(lambda token: token[0] not in CLAUSE_END, following)
+    return any(FIXED.get(token) == "target" for token in clause)
+
+
 class Lexicon:
     """Insult stems; the weight of a hit is the longest matching stem's.
 
@@ -129,11 +150,14 @@ class Lexicon:
         waiting = defaultdict(lambda: (set(), np.zeros(len(CLAUSES))))
         start = (0,) * len(MACHINES)
         states = start
-        for token in TOKEN.findall(text.lower()):
+        tokens = TOKEN.findall(text.lower())
+        for place, token in enumerate(tokens, 1):
             if token[0] in CLAUSE_END:
                 states = start
                 continue
             symbol, weight, stem = self.symbol(token)
+            if symbol == "threat" and not _has_object(tokens[place : place + OBJECT_REACH]):
+                symbol = "other"
             states, clause = GRAMMAR[states, symbol]
             if clause is None:
                 continue
@@ -153,24 +177,28 @@ class Lexicon:
 class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
-    """One weight per kind of clause, one for any match, and the intercept."""
+    """As ``START_WEIGHTS``."""
 
     def score(self, text: bytes) -> float:
         return float(1 / (1 + np.exp(-(features(self.lexicon.clauses(text)) @ self.weights))))
 
 
 def features(clauses: np.ndarray) -> np.ndarray:
-    return np.concatenate((np.log1p(clauses), [min(1.0, clauses.sum()), 1.0]))
+    """Clauses that are at least reported, plain and direct, and 1 for the intercept."""
+    return np.array([*(np.log1p(clauses[LEVELS >= level].sum()) for level in (1, 2, 3)), 1.0])
 
 
 def fit_weights(rows: np.ndarray, toxic: np.ndarray, ridge: float = 0.01) -> np.ndarray:
-    """Logistic regression by Newton's method; clause weights are never negative."""
-    weights = np.zeros(rows.shape[1])
+    """Logistic regression by Newton's method, from ``START_WEIGHTS``.
+
+    Clause weights are never negative, which keeps the order of the clauses.
+    """
+    weights = START_WEIGHTS.copy()
     penalty = np.full(len(weights), ridge)
     penalty[-1] = 1e-6
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (p - toxic) + penalty * weights
+        slope = rows.T @ (p - toxic) + penalty * (weights - START_WEIGHTS)
         curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights -= step
@@ -279,7 +307,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
 
     rows = add_columns(train.select("_body", "_toxic"), "row array<double>", count).select("row", "_toxic").collect()
     if not n_toxic or not n_clean:
-        weights = np.concatenate((np.ones(len(CLAUSES)), [4.0, -4.0]))
+        weights = START_WEIGHTS
     else:
         weights = fit_weights(np.array([r.row for r in rows]), np.array([r._toxic for r in rows], float))
     return ToxicityModel(lexicon, weights)

@@ -22,7 +22,11 @@ def kinds(text: str) -> set[tuple]:
     ("you, an idiot", {("insult", False, False, False)}),
     ("not an idiot", {("insult", False, False, True)}),
     ("not one of the many idiots", {("insult", False, False, False)}),
-    ("she said you idiot. kill it", {("insult", True, True, False), ("threat", False, False, False)}),
+    ("she said you idiot. kill it", {("insult", True, True, False)}),
+    ("they kill weeds", set()),
+    ("i kill, you run", set()),
+    ("i will kill you", {("threat", False, False, False)}),
+    ("nobody will kill them all", {("threat", False, False, True)}),
 ])
 def test_clauses(text, expected):
     """Marks are: at a target, reported, negated."""
@@ -63,11 +67,24 @@ def test_without_labels(spark):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), "doc_id", "text", "toxic")
     assert [r.toxicity >= 0.5 for r in score_toxicity(docs, "text", model).orderBy("doc_id").collect()] == [True, False]
     assert score_toxicity(docs.limit(0), "text", model).count() == 0
+    assert_clauses_decide(model)
+
+
+def assert_clauses_decide(model) -> None:
+    """Direct insults score highest, then plain, reported and negated ones."""
+    direct, plain, reported, negated, none = (
+        [model.score(t) for t in group] for group in (
+            (b"you idiot", b"you are an idiot"), (b"what an idiot",), (b"she said he is an idiot",),
+            (b"you are not an idiot", b"she said he is not an idiot"), (b"they kill weeds", b"a poet"),
+        )
+    )
+    assert min(direct) > max(plain) >= 0.5 and min(plain) > max(reported) > max(negated) and max(negated + none) < 0.5
 
 
 def test_held_out_labels(spark):
     """Nearly all toxic texts are found in every language, without a false alarm."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_clauses_decide(queries._toxicity_model(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     rows = queries.toxic_documents(spark, folder).where("held_out").join(labels, "doc_id").join(texts, "doc_id").collect()
