@@ -31,7 +31,7 @@ from obsflow.llm.tokens import Tokenizer
 from obsflow.session import written
 
 #: Links that are sorted at a time, and tokens of a block, about.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 #: Documents of a block, at most: their numbers have 16 bits.
 BLOCK_DOCS = 1 << 16
 
