@@ -6,15 +6,16 @@ and every document's words are scanned for them.  A hash hit is verified on
 the words themselves, so results are exact.
 
 The benchmark is read in blocks of at most ``block_words`` words, which bounds
-what is broadcast and what the driver holds.  Each further block is one more
-scan over the documents.
+what is broadcast and what the driver holds: some 40 bytes for each word and
+some 100 for each different one.  Each further block is one more scan over the
+documents.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -27,10 +28,11 @@ from obsflow.llm.words import letter_words
 from obsflow.session import written
 
 WINDOW = 13
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 4_000_000
 #: A document is contaminated when at least one word in so many is hit.
 ONE_WORD_IN = 20
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Any odd number will do.
+MULTIPLIER = 0x9E3779B97F4A7C15
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 CONTAMINATION = pa.struct([
     ("n_words", pa.int64()),
@@ -41,50 +43,85 @@ CONTAMINATION = pa.struct([
 ])
 
 
+@dataclass(frozen=True)
+class WindowSet:
+    """Different windows of one length, ordered by hash.
+
+    No two windows share a hash.  Window ``i`` stands at word ``places[i]`` of the
+    block and in the items ``items[first[i]:first[i + 1]]``.
+    """
+
+    multiplier: int
+    hashes: np.ndarray
+    places: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+
 class Windows:
-    """The windows of a block of benchmark items, by length."""
+    """The windows of a block of benchmark items, in arrays."""
 
     def __init__(self, items: list[tuple[object, bytes]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.items: dict[bytes, set] = defaultdict(set)
-        lengths = defaultdict(set)
-        for item, text in items:
-            words = letter_words(text)
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32)
-            size = min(window, len(ids))
-            for i in range(len(ids) - size + 1 if size else 0):
-                self.items[ids[i : i + size].tobytes()].add(item)
-            if size:
-                lengths[size].add(_hashes(ids, size).tobytes())
-        self.hashes = {n: np.unique(np.frombuffer(b"".join(h), np.uint64)) for n, h in lengths.items()}
+        self.keys = [key for key, _ in items]
+        number = lambda word: self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
+        texts = [np.fromiter(map(number, letter_words(text)), np.int32) for _, text in items]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.ids = np.concatenate([np.zeros(0, np.int32), *texts])
+        owner = np.repeat(np.arange(len(items), dtype=np.int32), lengths)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.ids))
+        size_of = np.minimum(lengths, window)[owner]
+        self.sets = {
+            size: self._window_set(np.flatnonzero((size_of == size) & (left >= size)), owner, size)
+            for size in np.unique(size_of).tolist()
+        }
+
+    def _window_set(self, starts: np.ndarray, owner: np.ndarray, size: int, multiplier: int = MULTIPLIER) -> WindowSet:
+        hashes = _hashes(self.ids, size, multiplier)[starts]
+        order = np.lexsort((owner[starts], hashes))
+        hashes, starts = hashes[order], starts[order]
+        new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+        same = np.flatnonzero(~new)
+        if any((self.ids[starts[same] + k] != self.ids[starts[same - 1] + k]).any() for k in range(size)):
+            return self._window_set(starts, owner, size, multiplier + 2)
+        # An item is listed once for each of its windows.
+        once = new | np.concatenate(([True], owner[starts][1:] != owner[starts][:-1]))
+        first = np.flatnonzero(new[once])
+        return WindowSet(multiplier, hashes[new], starts[new], np.append(first, once.sum()), owner[starts[once]])
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Merged (start, end) word ranges that are hit, and the items they come from."""
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
+        unknown = np.concatenate(([0], np.cumsum(ids == 0)))
         ranges, found = [], set()
-        for size, known in self.hashes.items():
+        for size, known in self.sets.items():
             if len(ids) < size:
                 continue
             # A window holds known words only.
-            unknown = np.concatenate(([0], np.cumsum(ids == 0)))
             at = np.flatnonzero(unknown[size:] == unknown[:-size])
             if not len(at):
                 continue
-            hashes = _hashes(ids, size)[at]
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for i in at[known[place] == hashes].tolist():
-                if (items := self.items.get(ids[i : i + size].tobytes())) is not None:
-                    ranges.append((i, i + size))
-                    found |= items
-        return merged(ranges), found
+            hashes = _hashes(ids, size, known.multiplier)[at]
+            place = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
+            hit = known.hashes[place] == hashes
+            if not hit.any():
+                continue
+            at, place = at[hit], place[hit]
+            for k in range(size):
+                equal = ids[at + k] == self.ids[known.places[place] + k]
+                at, place = at[equal], place[equal]
+            ranges += [(i, i + size) for i in at.tolist()]
+            for i in np.unique(place).tolist():
+                found.update(known.items[known.first[i] : known.first[i + 1]].tolist())
+        return merged(ranges), {self.keys[i] for i in found}
 
 
-def _hashes(ids: np.ndarray, size: int) -> np.ndarray:
+def _hashes(ids: np.ndarray, size: int, multiplier: int) -> np.ndarray:
     """A hash of each run of ``size`` word numbers."""
-    values = ids.astype(np.uint64)
     total = np.zeros(len(ids) - size + 1, np.uint64)
     for k in range(size):
-        total = total * MULTIPLIER + values[k : k + len(total)]
+        total *= np.uint64(multiplier)
+        total += ids[k : k + len(total)].astype(np.uint64)
     return total ^ (total >> np.uint64(32))
 
 
@@ -99,17 +136,23 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[object, bytes]]]:
-    """Items in lists of at most ``block_words`` words, or of one longer item."""
-    held, words = [], 0
+def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[list[tuple[object, bytes]]]:
+    """Items in lists of at most ``block_words`` words.
+
+    A longer item is cut into parts that share ``window - 1`` words, so that every
+    window is whole in one of them.
+    """
+    block_words = max(block_words, window)
+    held, total = [], 0
     for row in benchmark.where("text is not null").toLocalIterator():
-        text = row.text.encode()
-        n = len(letter_words(text))
-        if held and words + n > block_words:
-            yield held
-            held, words = [], 0
-        held.append((row.item, text))
-        words += n
+        words = letter_words(row.text.encode())
+        for start in range(0, max(1, len(words) - window + 1), block_words - window + 1):
+            part = words[start : start + block_words]
+            if held and total + len(part) > block_words:
+                yield held
+                held, total = [], 0
+            held.append((row.item, b" ".join(part)))
+            total += len(part)
     yield held
 
 
@@ -135,7 +178,7 @@ def find_contamination(
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     fields = "n_words:long,n_hit:long,hits:array<struct<start:long,end:long>>,items:array<string>,contaminated:boolean"
     schema = f"`{result}` struct<{fields}>"
-    for k, block in enumerate(_blocks(items, block_words)):
+    for k, block in enumerate(_blocks(items, window, block_words)):
         shared = spark.sparkContext.broadcast(Windows(block, window))
         first = k == 0
 

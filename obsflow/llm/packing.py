@@ -8,7 +8,7 @@ Inside a bucket, batches are filled up to a token budget.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
     ``histogram`` maps each length to its number of sequences.  The longest
     length is always a boundary.  Of equally good choices, fewer buckets win.
+    Memory grows with the number of different lengths.
     """
     lengths = np.array(sorted(histogram), np.int64)
     if not len(lengths):
@@ -39,27 +40,46 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
     counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
     n_before = np.concatenate(([0], np.cumsum(counts)))
     tokens_before = np.concatenate(([0], np.cumsum(counts * lengths)))
-    # padding[i, j]: lengths i to j padded to length j.
-    i, j = np.ogrid[: len(lengths), : len(lengths)]
-    padding = lengths[j] * (n_before[j + 1] - n_before[i]) - (tokens_before[j + 1] - tokens_before[i])
-    padding = np.where(i <= j, padding, np.iinfo(np.int64).max // 4)
-    best, choices = padding[0], []
+
+    def padding(first: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
+        """Tokens added when the lengths ``first`` to ``last`` share a bucket."""
+        return lengths[last] * (n_before[last + 1] - n_before[first]) - (tokens_before[last + 1] - tokens_before[first])
+
+    best, choices = padding(0, np.arange(len(lengths))), []
     for _ in range(min(buckets, len(lengths)) - 1):
-        # The bucket that ends at j begins at i, after the best split of all before.
-        total = np.concatenate(([[np.iinfo(np.int64).max // 4]], best[:-1, None])) + padding
-        start = np.where(total.min(axis=0) < best, total.argmin(axis=0), 0)
-        choices.append(start)
-        best = np.minimum(best, total.min(axis=0))
-    end, out = len(lengths) - 1, []
-    for start in [*reversed(choices), None]:
-        if start is None or start[end]:
-            out.append(int(lengths[end]))
-            if start is None:
-                break
+        start, total = _last_buckets(best, padding)
+        choices.append(np.where(total < best, start, 0))
+        best = np.minimum(best, total)
+    end, out = len(lengths) - 1, [int(lengths[-1])]
+    for start in reversed(choices):
+        if start[end]:
             end = start[end] - 1
+            out.append(int(lengths[end]))
     return out[::-1]
 
 
+def _last_buckets(best: np.ndarray, padding: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """For each last length, where its bucket best begins, and the padding then.
+
+    ``best`` has the least padding of all lengths up to each one.  The longer the
+    last length, the later its bucket begins, so the middle one's answer halves
+    the search for those on either side.
+    """
+    start, total = np.zeros(len(best), np.int64), best.copy()
+    open_ranges = [(1, len(best) - 1, 1, len(best) - 1)]
+    while open_ranges:
+        low, high, first, last = open_ranges.pop()
+        if low > high:
+            continue
+        middle = (low + high) // 2
+        begins = np.arange(first, min(last, middle) + 1)
+        tried = best[begins - 1] + padding(begins, middle)
+        at = int(tried.argmin())
+        start[middle], total[middle] = begins[at], tried[at]
+        open_ranges += [(low, middle - 1, first, begins[at]), (middle + 1, high, begins[at], last)]
+    return start, total
+
+
 def tokenized(docs: DataFrame, key: str, text: str, tokenizer: Tokenizer, max_tokens: int) -> DataFrame:
     """Each document's sequences: ``key``, ``part``, ``n_tokens`` and ``packed``.
 
@@ -105,8 +125,9 @@ def length_buckets(
     document), ``n_tokens``, ``tokens``, ``padded_to`` (the bucket's length),
     ``batch`` and ``slot``.  The rows of a batch follow each other.  Each task
     fills its own batches, so nothing is shuffled and only a task's last batch
-    of each bucket may be short.  A document without tokens keeps one row
-    whose batch is null.  The histogram has at most ``max_tokens`` rows,
+    of each bucket may be short.  A document without tokens, also one whose
+    text is null, keeps one row whose batch is null.  Rows that repeat a key are
+    documents of their own.  The histogram has at most ``max_tokens`` rows,
     whatever the size of the corpus.
     """
     sequences = written(tokenized(docs, key, text, tokenizer, max_tokens), "sequences")

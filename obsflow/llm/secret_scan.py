@@ -65,6 +65,24 @@ def _spans(text: Column, rule: Rule) -> Column:
     return F.when(F.regexp_like(text, pattern), F.aggregate(parts, start, step)["spans"]).otherwise(empty)
 
 
+def unscanned(rows: DataFrame, blobs: DataFrame, known: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Each blob that some rule has not scanned: ``blob``, ``body`` and ``kinds`` of those rules.
+
+    One version stands for each blob.  A short list of new blobs is broadcast by
+    its size, so that texts which are already scanned are not moved.
+    """
+    current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
+    seen = known.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("seen"))
+    unseen = F.array_except(current, F.coalesce("seen", F.array().cast("array<struct<kind:string,version:int>>")))
+    wanted = (
+        blobs.groupBy("blob").agg(F.min("key").alias("key")).join(seen, "blob", "left")
+        .select("key", "blob", F.transform(unseen, lambda r: r["kind"]).alias("kinds")).where(F.size("kinds") > 0)
+    )
+    wanted = written(wanted, "unseen-blobs")
+    same = rows["key"].eqNullSafe(wanted["key"]) & (rows["blob"] == wanted["blob"])
+    return rows.join(wanted, same).select(rows["blob"], "body", "kinds")
+
+
 def scan_history(versions: DataFrame, key: str, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All findings of all ``versions``, scanning only what the ledger lacks.
 
@@ -81,16 +99,7 @@ def scan_history(versions: DataFrame, key: str, text: str, ledger: str, rules: t
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger)
 
-    # One version stands for each blob, with the rules it still needs.
-    current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
-    seen = known.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("seen"))
-    unseen = F.array_except(current, F.coalesce("seen", F.array().cast("array<struct<kind:string,version:int>>")))
-    wanted = (
-        blobs.groupBy("blob").agg(F.min("key").alias("key")).join(seen, "blob", "left")
-        .select("key", "blob", F.transform(unseen, lambda r: r["kind"]).alias("kinds")).where(F.size("kinds") > 0)
-    )
-    same = rows["key"].eqNullSafe(wanted["key"]) & (rows["blob"] == wanted["blob"])
-    texts = rows.join(wanted.hint("shuffle_hash"), same).select(rows["blob"], "body", "kinds")
+    texts = unscanned(rows, blobs, known, rules)
     scans = [
         F.when(F.array_contains("kinds", r.kind), F.struct(
             F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), _spans(F.col("body"), r).alias("spans")

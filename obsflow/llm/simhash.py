@@ -12,7 +12,9 @@ equality grouping on the variants brings every linked pair together, and the
 full distance is then checked.
 
 Equal fingerprints are collapsed first.  A group of variants emits a tree of
-its linked fingerprints and never all pairs.
+its linked fingerprints and never all pairs.  Groups grow with the corpus, so a
+large one is indexed again in the same way by the bits in which its members
+still differ, until few are left to compare.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BITS = 64
 HASH_SEED = 42
 #: Hashes whose bits are counted at a time, which bounds memory for long texts.
 CHUNK = 1 << 16
+#: Fingerprints that are compared with each other without a further index.
+SMALL_GROUP = 4096
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -66,11 +70,19 @@ def add_fingerprints(docs: DataFrame, text: str, shingle: int) -> DataFrame:
     return add_columns(docs, "fingerprint long", compute)
 
 
-def segments(max_bits: int) -> list[tuple[int, int]]:
-    """(first bit, width) of the fewest segments of which one differs by a bit at most."""
+def variant_masks(bits: list[int], max_bits: int) -> list[int]:
+    """The bits that each deletion variant keeps, of fingerprints that differ in ``bits`` only.
+
+    ``bits`` are cut into the fewest segments of which one differs by a bit at
+    most.  Each segment has one variant for each of its bits, without that bit.
+    """
     n = max_bits // 2 + 1
-    edges = [BITS * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+    edges = [len(bits) * i // n for i in range(n + 1)]
+    masks = []
+    for first, end in zip(edges, edges[1:]):
+        segment = sum(1 << bit for bit in bits[first:end])
+        masks += [segment & ~(1 << bit) for bit in bits[first:end]]
+    return masks
 
 
 def variants(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -78,29 +90,66 @@ def variants(prints: DataFrame, max_bits: int) -> DataFrame:
 
     Different variants may share a hash; that only adds comparisons.
     """
-    rows = []
-    for first, width in segments(max_bits):
-        segment = ((1 << width) - 1) << first
-        for bit in range(first, first + width):
-            mask = np.uint64(segment & ~(1 << bit)).astype(np.int64)
-            rows.append(F.xxhash64(F.lit(bit), F.col("fingerprint").bitwiseAND(F.lit(int(mask)))))
+    masks = np.array(variant_masks(list(range(BITS)), max_bits), np.uint64).view(np.int64).tolist()
+    rows = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)]
     return prints.select("fingerprint", F.explode(F.array(*rows)).alias("variant"))
 
 
-def linked_trees(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, int]]:
-    """(members, root) for each linked set of two or more distinct fingerprints."""
+def near(a: np.ndarray, b: np.ndarray | np.uint64, max_bits: int) -> np.ndarray:
+    return np.bitwise_count(a ^ b) <= max_bits
+
+
+def linked_trees(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges that form a tree over each linked set of distinct fingerprints."""
     rest = values
     while len(rest) > 1:
         root, rest = rest[0], rest[1:]
         found, wave = [], [root]
         while wave and len(rest):
-            near = np.bitwise_count(rest ^ wave.pop()) <= max_bits
-            if near.any():
-                found.append(rest[near])
-                wave.extend(rest[near])
-                rest = rest[~near]
+            close = near(rest, wave.pop(), max_bits)
+            if close.any():
+                found.append(rest[close])
+                wave.extend(rest[close])
+                rest = rest[~close]
         if found:
-            yield np.concatenate(found), root
+            members = np.concatenate(found)
+            yield members, np.full(len(members), root)
+
+
+def group_trees(keys: np.ndarray, values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges that connect all linked ``values`` with equal ``keys``, which are sorted."""
+    starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
+    ends = np.append(starts[1:], len(keys))
+    sizes = ends - starts
+    large = sizes > SMALL_GROUP
+
+    # Each value meets the later ones of its group, for all groups at once.
+    end = np.repeat(np.where(large, starts, ends), sizes)
+    linked = np.zeros(len(keys), bool)
+    at, step = np.arange(len(keys)), 1
+    while len(at := at[at + step < end[at]]):
+        close = at[near(values[at], values[at + step], max_bits)]
+        linked[close] = linked[close + step] = True
+        step += 1
+    members = np.flatnonzero(linked)
+    first = np.concatenate(([0], np.flatnonzero(np.diff(end[members])) + 1, [len(members)]))
+    pairs = members[first[:-1][np.diff(first) == 2]]
+    partners = members[first[:-1][np.diff(first) == 2] + 1]
+    yield values[pairs], values[partners]
+    for i in np.flatnonzero(np.diff(first) > 2).tolist():
+        yield from linked_trees(values[members[first[i] : first[i + 1]]], max_bits)
+
+    for start, end in zip(starts[large].tolist(), ends[large].tolist()):
+        group = values[start:end]
+        differing = int(np.bitwise_or.reduce(group ^ group[0]))
+        masks = variant_masks([bit for bit in range(BITS) if differing >> bit & 1], max_bits)
+        if 0 in masks:  # Too many bits are allowed for a further index.
+            yield from linked_trees(group, max_bits)
+            continue
+        for mask in masks:
+            kept = group & np.uint64(mask)
+            order = np.argsort(kept)
+            yield from group_trees(kept[order], group[order], max_bits)
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -112,47 +161,30 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.uint64)
-        held_key = None
-
-        def batch_of(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
-            columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)]
-            return pa.RecordBatch.from_arrays(columns, ["a", "b"])
-
-        def trees(group: np.ndarray, a: list[np.ndarray], b: list[np.ndarray]) -> None:
-            for members, root in linked_trees(group, max_bits):
-                a.append(members)
-                b.append(np.full(len(members), root))
+        keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+
+        def out(keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+            held, rows = [], 0
+            for pair in group_trees(keys, values, max_bits) if len(keys) else ():
+                held.append(pair)
+                rows += len(pair[0])
+                if rows >= CHUNK:
+                    yield batch_of(held)
+                    held, rows = [], 0
+            if rows:
+                yield batch_of(held)
+
+        def batch_of(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*pairs)], ["a", "b"])
 
         for batch in batches:
-            keys = batch.column("variant").to_numpy()
-            values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            if not len(keys):
-                continue
-            a, b = [held[:0]], [held[:0]]
-            if keys[0] != held_key:
-                trees(held, a, b)
-                held = held[:0]
-            starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
-            sizes = np.diff(np.append(starts, len(keys)))
-            if len(starts) > 1:
-                trees(np.concatenate((held, values[: sizes[0]])), a, b)
-                held = held[:0]
-                starts, sizes, last = starts[1:-1], sizes[1:-1], starts[-1]
-                pairs = starts[sizes == 2]
-                pairs = pairs[np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= max_bits]
-                a.append(values[pairs])
-                b.append(values[pairs + 1])
-                for i in np.flatnonzero(sizes > 2):
-                    trees(values[starts[i] : starts[i] + sizes[i]], a, b)
-            else:
-                last = 0
-            held = np.concatenate((held, values[last:]))
-            held_key = keys[-1]
-            yield batch_of(a, b)
-        a, b = [held[:0]], [held[:0]]
-        trees(held, a, b)
-        yield batch_of(a, b)
+            keys = np.concatenate((keys, batch.column("variant").to_numpy()))
+            values = np.concatenate((values, batch.column("fingerprint").to_numpy().view(np.uint64)))
+            # The last variant may go on in the next batch.
+            last = np.searchsorted(keys, keys[-1]) if len(keys) else 0
+            yield from out(keys[:last], values[:last])
+            keys, values = keys[last:], values[last:]
+        yield from out(keys, values)
 
     indexed = variants(prints, max_bits).repartition("variant").sortWithinPartitions("variant")
     return indexed.mapInArrow(edges, "a long, b long")

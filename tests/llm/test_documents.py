@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import string
 
+import numpy as np
+import pytest
 import xxhash
 
-from obsflow.llm import queries
+from obsflow.llm import decontamination, queries, simhash
 from obsflow.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
-from obsflow.llm.licenses import find_licenses
+from obsflow.llm.licenses import TEMPLATES, THRESHOLD, find_licenses
 from obsflow.llm.line_dedup import drop_boilerplate
 from obsflow.llm.simhash import drop_near_duplicates
 from obsflow.sources.tables import read_table
@@ -64,6 +67,22 @@ def test_licenses(spark, docs_folder):
         assert 0 <= row.score <= 1
 
 
+def test_notices_against_all_pairs(spark, docs_folder):
+    """Labels and score from every pair of a block and a template."""
+    templates = [(label, words.split()) for label, words in TEMPLATES]
+    longest = max(len(words) for _, words in templates)
+    got = {r.doc_id: r for r in queries.license_notices(spark, docs_folder).collect()}
+    for key, text in bodies(spark, docs_folder).items():
+        words = WORD.findall(text.translate(LOWER))
+        blocks = [set(WORD.findall(line.translate(LOWER))) for line in text.split("\n")]
+        blocks += [set(words[i : i + longest]) for i in range(len(words))]
+        shares = [(len(set(own) & block) / len(set(own)), label) for label, own in templates for block in {frozenset(b) for b in blocks}]
+        shares = [(share, label) for share, label in shares if share >= THRESHOLD]
+        base = set(filter(None, got[key].base_labels.split(",")))
+        assert got[key].labels == ",".join(sorted(base | {label for _, label in shares})), (key, text[:200])
+        assert got[key].score == pytest.approx(1.0 if base else max([s for s, _ in shares], default=0.0))
+
+
 def test_wrapped_licenses(spark):
     """Notices are found over line ends, but not from words far apart."""
     gpl = " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"
@@ -107,6 +126,24 @@ def test_near_duplicates(spark, docs_folder):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_comparisons_per_fingerprint_are_bounded(monkeypatch):
+    """However many share a variant, each meets few others, and no link is lost."""
+    monkeypatch.setattr(simhash, "SMALL_GROUP", 64)
+    compared, near = [], simhash.near
+    monkeypatch.setattr(simhash, "near", lambda a, b, bits: compared.append(len(a)) or near(a, b, bits))
+    for n in (2_000, 20_000):
+        # All share 20 bits, and one in ten has a partner at 1 to 6 bits.
+        random = np.random.default_rng(n)
+        values = random.integers(0, 1 << 44, n, dtype=np.uint64)
+        flips = [sum(1 << int(b) for b in random.choice(64, i % 6 + 1, replace=False)) for i in range(n // 10)]
+        values = np.unique(np.concatenate((values, values[: n // 10] ^ np.array(flips, np.uint64))))
+        compared.clear()
+        edges = [(a, b) for pair in simhash.group_trees(np.zeros(len(values)), values, 4) for a, b in zip(*(x.tolist() for x in pair))]
+        assert sum(compared) < len(values) * 64 * simhash.SMALL_GROUP / 4
+        links = [(a, b) for a in values for b in values[(values > a) & near(values, a, 4)]]
+        assert len(links) > n // 20 and components(values.tolist(), edges) == components(values.tolist(), [(int(a), int(b)) for a, b in links])
+
+
 def slow_contamination(text: str, items: list[tuple], window: int = 13):
     words = WORD.findall(text.translate(LOWER))
     hit, found = set(), set()
@@ -155,6 +192,29 @@ def test_contamination(spark, docs_folder):
         assert hit or row.text == texts[row.doc_id] or row.text is None
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_listed_items(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    items = [(r.item_id, r.text) for r in read_table(spark, folder, "benchmark").collect()]
+    texts = bodies(spark, folder)
+    rows = queries.contaminated_documents(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        _, _, found = slow_contamination(texts[row.doc_id], items)
+        assert (row.n_items, row.items_sha256) == (len(found), sha(",".join(sorted(map(str, found)))))
+
+
+def test_long_items_and_equal_hashes(monkeypatch):
+    """Made-up items: windows that share a hash are told apart by their words."""
+    items = [("a", b"one two three four"), ("b", b"two three four five"), ("b", b"six one two three"), ("c", b"seven")]
+    hashes = decontamination._hashes
+    monkeypatch.setattr(decontamination, "_hashes", lambda ids, size, m: hashes(ids, size, m) % np.uint64(2 if m == decontamination.MULTIPLIER else 1 << 40))
+    windows = decontamination.Windows(items, 3)
+    assert windows.sets[3].multiplier != decontamination.MULTIPLIER
+    assert windows.find(b"x one two three y seven".split()) == ([(1, 4), (5, 6)], {"a", "b", "c"})
+    assert windows.find(b"two three".split()) == ([], set())
+
+
 def test_boilerplate_lines(spark, docs_folder):
     got = {r.doc_id: r for r in queries.clean_lines(spark, docs_folder).collect()}
     pages = read_table(spark, docs_folder, "documents").select("doc_id", "text", "source").collect()

@@ -68,3 +68,28 @@ def test_secrets_of_versions_that_share_a_key(spark, tmp_path):
     assert sorted((str(r.k), [(f.start, f.end) for f in r.findings]) for r in found) == [
         ("1", []), ("1", [(0, 14)]), ("None", []), ("None", [(2, 18)]),
     ]
+
+
+def test_ledger_scans_only_what_is_new(spark, tmp_path):
+    """Made-up secrets: a second run adds nothing, a new rule version only its own scans."""
+    from dataclasses import replace
+
+    from obsflow.llm.secret_scan import LEDGER, RULES, scan_history, unscanned
+
+    ledger = str(tmp_path / "ledger")
+    versions = spark.createDataFrame([(i, f"{i % 50} token = abcdef") for i in range(100)], "k long, t string")
+    scans = lambda: spark.read.schema(LEDGER).parquet(ledger)
+    first = sorted(scan_history(versions, "k", "t", ledger).collect())
+    assert scans().count() == 50 * len(RULES)
+    assert sorted(scan_history(versions, "k", "t", ledger).collect()) == first
+    assert scans().count() == 50 * len(RULES)
+    newer = (replace(RULES[0], version=2, min_length=7), *RULES[1:])
+    assert all(not r.findings for r in scan_history(versions, "k", "t", ledger, newer).collect())
+    assert scans().count() == 50 * (len(RULES) + 1) and scans().where("version = 2").count() == 50
+
+    rows = versions.union(spark.createDataFrame([(100, "new")], "k long, t string")).toDF("key", "body")
+    rows = rows.withColumn("blob", F.sha2("body", 256))
+    new = unscanned(rows, rows.select("key", "blob"), scans(), RULES)
+    assert [r.body for r in new.collect()] == ["new"]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -26,6 +27,25 @@ def test_boundaries_are_optimal(histogram, buckets):
     assert padding(chosen) == min(map(padding, tried))
 
 
+def test_many_lengths_need_little_memory():
+    histogram = {n: n * 7919 % 1000 + 1 for n in range(1, 32_769)}
+    tracemalloc.start()
+    chosen = bucket_lengths(histogram, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chosen) == 8 and chosen[-1] == 32_768 and peak < 100_000_000
+
+
+def test_a_corpus_gets_its_best_boundaries(spark):
+    """Made-up texts of few lengths, so that all choices of boundaries can be tried."""
+    rows = [(i, "stone " * n) for i, n in enumerate([1, 1, 1, 2, 5, 5, 9, 30, 31, 31, 70])]
+    packed = length_buckets(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", Tokenizer(), buckets=3).collect()
+    lengths = [r.n_tokens for r in packed]
+    tried = [(a, b, max(lengths)) for a, b in combinations(sorted(set(lengths))[:-1], 2)]
+    least = min(sum(min(x for x in bounds if x >= n) - n for n in lengths) for bounds in tried)
+    assert sum(r.padded_to - r.n_tokens for r in packed) == least
+
+
 def test_batches_hold_every_token_once(spark):
     tokenizer = Tokenizer()
     docs = documents(spark)
