@@ -38,3 +38,33 @@ def attribute_history(raw: DataFrame, attributes: Sequence[str] = ATTRIBUTES) ->
     )
     following = F.lead("valid_from").over(Window.partitionBy("station_id", "attribute").orderBy("valid_from"))
     return periods.select("station_id", "attribute", "value", "valid_from", F.date_sub(following, 1).alias("valid_to"), "readings")
+
+
+def yearly_stations(raw: DataFrame) -> DataFrame:
+    """``year`` and ``stations``, a sketch of the set of stations with a dated row in it.
+
+    A sketch is exact up to 4,096 stations, estimates more to within a few per
+    cent, and has at most some 32 KB, however many rows a year has.
+    """
+    rows = raw.where((F.col("station_id") != "") & try_date("obs_day").isNotNull())
+    return rows.groupBy(F.year(try_date("obs_day")).alias("year")).agg(F.theta_sketch_agg("station_id").alias("stations"))
+
+
+def station_turnover(yearly: DataFrame) -> DataFrame:
+    """Stations kept, lost and gained from each year to every later one.
+
+    ``yearly`` comes from ``yearly_stations``.  Each year joins the pairs that it
+    is part of, and the two sketches of a pair are intersected.
+    """
+    years = [r.year for r in yearly.select("year").distinct().collect()]
+    pairs = F.filter(F.transform(F.lit(years).cast("array<int>"), lambda y: F.struct(
+        F.least("year", y).alias("from_year"), F.greatest("year", y).alias("to_year")
+    )), lambda p: p["from_year"] != p["to_year"])
+    count = F.theta_sketch_estimate("stations")
+    met = yearly.select("year", "stations", count.alias("n"), F.inline(pairs)).groupBy("from_year", "to_year").agg(
+        F.theta_sketch_estimate(F.theta_intersection_agg("stations")).alias("kept"),
+        F.max(F.when(F.col("year") == F.col("from_year"), F.col("n"))).alias("_before"),
+        F.max(F.when(F.col("year") == F.col("to_year"), F.col("n"))).alias("_after"),
+    )
+    lost, gained = (F.greatest(F.col(n) - F.col("kept"), F.lit(0)) for n in ("_before", "_after"))
+    return met.select("from_year", "to_year", "kept", lost.alias("lost"), gained.alias("gained"))

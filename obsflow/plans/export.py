@@ -120,6 +120,11 @@ def attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return register.attribute_history(raw_export(spark, folder))
 
 
+def station_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations kept, lost and gained between any two years, from stored sketches of each year's stations."""
+    return register.station_turnover(written(register.yearly_stations(raw_export(spark, folder)), "yearly-stations"))
+
+
 def last_known_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Every timed row with missing measures filled from the station's past."""
     return filling.last_known_readings(raw_export(spark, folder))
