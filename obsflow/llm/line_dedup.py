@@ -57,7 +57,9 @@ def drop_boilerplate(
     """``pages`` with boilerplate lines taken out of the text, plus their number in ``count``.
 
     Every page stays, with an empty text if all its lines go.  A null text
-    stays null.  Pages without a host are judged together as one site.  An
+    stays null.  Pages without a host are judged together as one site.  On a site
+    of fewer than ``min_pages`` different pages every line stays, its menu too;
+    with ``min_pages`` 1 the ratio alone decides.  An
     existing column of that name is replaced.
     """
     lines = boilerplate_lines(pages, host, text, max_ratio, min_pages)

@@ -41,8 +41,6 @@ REPORTS = "said says say told called calls wrote claims sagte dit dijo".split()
 
 #: Labelled documents that the grammar is learned from, at most.
 MAX_TRAINING = 20_000
-#: Stems considered for the grammar, at most; the most frequent in toxic texts.
-MAX_STEMS = 5_000
 #: In characters.
 STEM_LENGTHS = range(4, 11)
 #: Every toxic text should match so many different stems, where it can.
@@ -217,6 +215,11 @@ def _stems(text: bytes) -> tuple[list[bytes], list[bytes]]:
     return list(coded), [stem for stem, n in coded.items() if _is_repeated(n, len(words))]
 
 
+def _least_texts(toxic: int) -> float:
+    """How many of the toxic texts must hold a stem that is learned."""
+    return max(3, toxic / 50)
+
+
 def _choose_stems(counts: dict[Sign, tuple[int, int]], matches: list[set[Sign]]) -> dict[Sign, float]:
     """Signs that mark the toxic texts, greedily, until each has ``COVER`` of them.
 
@@ -236,7 +239,7 @@ def _choose_stems(counts: dict[Sign, tuple[int, int]], matches: list[set[Sign]])
     while holders:
         sign = max(holders, key=lambda s: (len(holders[s]) * weight[s], len(s[0]), s))
         texts_ = holders.pop(sign)
-        if len(texts_) < max(3, len(matches) / 50):
+        if len(texts_) < _least_texts(len(matches)):
             break
         if any(sign[0].startswith(s) or s.startswith(sign[0]) for s, _ in chosen):
             continue
@@ -256,7 +259,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     """Learn a model from ``docs`` that ``labels`` marks with 1 (toxic) or 0.
 
     At most ``MAX_TRAINING`` labelled documents are used, chosen by a hash of
-    their key; equal texts count once.  Without toxic examples, the model has
+    their key; equal texts count once, as toxic if one of them is.  Without toxic examples, the model has
     the starting word lists and scores clean and toxic clauses by default
     weights.
     """
@@ -265,7 +268,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     sample = sample.orderBy(F.xxhash64("_key"), "_key").limit(MAX_TRAINING)
     # The sample has MAX_TRAINING rows of two numbers, so it is safe to broadcast.
     train = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_body")).join(F.broadcast(sample), "_key")
-    train = train.dropDuplicates(["_body"]).select("_body", "_toxic")
+    train = train.groupBy("_body").agg(F.max("_toxic").alias("_toxic"))
 
     def stems(batch: pa.RecordBatch) -> list[pa.Array]:
         found = [_stems(t) for t in texts(batch, "_body")]
@@ -282,7 +285,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
         F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("clean")
     )
     rare_if_clean = F.col("clean") * max(n_toxic, 1) * 50 <= F.col("toxic") * max(n_clean, 1)
-    top = counts.where((F.col("toxic") >= 3) & rare_if_clean).orderBy(F.desc("toxic"), "stem", "repeated").limit(MAX_STEMS).collect()
+    # A text has a bounded number of stems, so few can stand in so many texts.
+    top = counts.where((F.col("toxic") >= _least_texts(n_toxic)) & rare_if_clean).collect()
     candidates = {(bytes(r.stem), r.repeated): (r.toxic, r.clean) for r in top}
     single, several = ({stem for stem, repeated in candidates if repeated == kind} for kind in (False, True))
 
