@@ -248,7 +248,8 @@ def link_vectors(
     size, total = (sizes["size"], sizes["count"]) if sizes else (2, 0)
     sample = classes.where(F.col("size") == size).select("vector").sample(min(1.0, SAMPLE / max(total, 1)), 0).limit(SAMPLE)
     trained = _matrix(sample.toArrow().column("vector").combine_chunks(), size) if total else np.zeros((0, size))
-    # Cells grow with the number of vectors, so that a cell's size does not.
+    # More vectors get more cells, so that a cell's size stays the same until the
+    # codebooks are full, at some 13 million vectors.
     codewords = int(np.clip(np.sqrt(total) / 14, *CODEWORDS))
     shared = MultiIndex(trained, codewords, min_cosine, recall)
 
