neighbour_outliers: send readings to areas, not to each near station

Symptom: neighbour_outliers shuffled far more data than it read, and more with every station nearby.
Evidence: Each reading was copied once per near station and three times more for the hours around it; on 519,685 messages the query wrote 319 MB of shuffle data, 270 MB of it in that step.
Fix: A reading now goes once to each area that holds a near station and is compared there; the near stations of a reading are counted in the same place, without a further shuffle.
Effect: at 1 GB of input CPU 973 -> 587 s, shuffle 4.48 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 374 -> 554 MB; at 6 GB of input CPU 5357 -> 2534 s, shuffle 32.86 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 84 -> 28 s, peak JVM execution memory of a task 841 -> 923 MB; with hot keys, at 1 GB of input CPU 914 -> 633 s, shuffle 4.48 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 374 -> 554 MB.

@@ -1,7 +1,7 @@
 """Pressure readings compared with those of stations nearby.
 
-Stations are paired first, through a grid of cubes around the globe, and only
-readings of paired stations meet, within windows of a few hours.
+Stations are paired first, through a grid of cubes around the globe.  Readings
+then meet by area and period, and are sent only where a paired station lies.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ MAX_DIFFERENCE = 10
 # Exact for numerals of usual length, also when values are added.
 EXACT = "decimal(30,12)"
 SITE = ("station_code", "lat", "lon")
+AREA = ("area_x", "area_y", "area_z")
+# Larger areas and periods send fewer copies of a reading, but compare it with more that are not close.
+AREA_WIDTHS = 2
+PERIOD_WIDTHS = 4
 
 
 def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -39,15 +43,25 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return ranked.groupBy(*keys).agg(at(F.floor((F.col("_all") - 1) / 2)).alias("low"), at(F.floor(F.col("_all") / 2)).alias("high"))
 
 
+def _point(lat: str, lon: str) -> list[Column]:
+    """A place on the globe in km from its centre."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [F.cos(lat) * F.cos(lon) * EARTH_KM, F.cos(lat) * F.sin(lon) * EARTH_KM, F.sin(lat) * EARTH_KM]
+
+
+def _distance() -> Column:
+    """Km over the globe from the point ``x0`` to ``x2`` to the point ``y0`` to ``y2``."""
+    straight = F.sqrt(sum(((F.col(f"x{i}") - F.col(f"y{i}")) ** 2 for i in range(3)), F.lit(0.0)))
+    return 2 * EARTH_KM * F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0)))
+
+
 def near_sites(sites: DataFrame, max_km: float = MAX_KM) -> DataFrame:
     """Pairs of places of different stations at most ``max_km`` apart, both ways.
 
     ``sites`` has ``station_code``, ``lat`` and ``lon``; the partner's columns
     begin with ``near_``.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    point = [F.cos(lat) * F.cos(lon) * EARTH_KM, F.cos(lat) * F.sin(lon) * EARTH_KM, F.sin(lat) * EARTH_KM]
-    placed = sites.select(*SITE, *[x.alias(f"x{i}") for i, x in enumerate(point)])
+    placed = sites.select(*SITE, *[x.alias(f"x{i}") for i, x in enumerate(_point("lat", "lon"))])
     cell = lambda i: F.floor(F.col(f"x{i}") / max_km)
     # The straight way is shorter than the way round, so partners lie in the same or the next cubes.
     around = placed
@@ -56,9 +70,7 @@ def near_sites(sites: DataFrame, max_km: float = MAX_KM) -> DataFrame:
     near = placed.select(
         *[F.col(c).alias(f"near_{c}") for c in SITE], *[F.col(f"x{i}").alias(f"y{i}") for i in range(3)], *[cell(i).alias(f"c{i}") for i in range(3)]
     )
-    straight = F.sqrt(sum(((F.col(f"x{i}") - F.col(f"y{i}")) ** 2 for i in range(3)), F.lit(0.0)))
-    distance = 2 * EARTH_KM * F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0)))
-    pairs = around.join(near, ["c0", "c1", "c2"]).where((F.col("station_code") != F.col("near_station_code")) & (distance <= max_km))
+    pairs = around.join(near, ["c0", "c1", "c2"]).where((F.col("station_code") != F.col("near_station_code")) & (_distance() <= max_km))
     return pairs.select(*SITE, *[f"near_{c}" for c in SITE])
 
 
@@ -78,34 +90,53 @@ def neighbour_outliers(
     readings = written(readings, "pressure-readings")
     middle = written(middle_values(readings, ["station_code"], "stp"), "median-pressures")
     # Twice the departure, which needs no division and so stays exact.
-    width = max_hours * 3600
     departures = readings.join(middle, "station_code").select(
-        *SITE, "date", "hour", "seconds", "stp", (F.col("stp") * 2 - F.col("low") - F.col("high")).alias("departure"),
-        F.floor(F.col("seconds") / width).alias("window"),
-    )
-    # A window has one reading a minute at most, so its list is short.
-    listed = departures.groupBy(*[F.col(c).alias(f"near_{c}") for c in SITE], "window").agg(
-        F.collect_list(F.struct("seconds", "departure")).alias("others")
+        *SITE, "date", "hour", "seconds", "stp", (F.col("stp") * 2 - F.col("low") - F.col("high")).alias("departure")
     )
     pairs = written(near_sites(readings.select(*SITE).distinct(), max_km), "near-stations")
-    windows = F.explode(F.array(*[F.col("window") + i for i in (-1, 0, 1)])).alias("window")
-    met = departures.join(pairs, list(SITE)).select(
-        "station_code", "date", "hour", "seconds", "stp", "departure", *[f"near_{c}" for c in SITE], windows
-    ).join(listed, [*[f"near_{c}" for c in SITE], "window"])
-    return _least(met, width).select(
+    met = _meetings(departures, pairs, max_km, max_hours * 3600)
+    # A reading meets all others in one area and period, so these keys need no further shuffle.
+    found = met.groupBy(*AREA, "period", "station_code", "date", "hour", "stp").agg(
+        (F.count_if(~F.col("moved") & F.col("first")) + F.count_distinct(F.when(F.col("moved"), F.col("near_station_code")))).alias("stations"),
+        F.min("difference").alias("least"),
+    )
+    return found.select(
         "station_code", "date", "hour", F.col("stp").cast("double").alias("stp"), "stations",
         (F.col("least") / 2).cast("double").alias("least_difference"), (F.col("least") > 2 * max_difference).alias("outlier"),
     )
 
 
-def _least(met: DataFrame, width: int) -> DataFrame:
-    """Per reading: its neighbouring stations and the least of (twice) the differences."""
-
-    def differences(others: Column) -> Column:
-        close = F.filter(others, lambda o: F.abs(o["seconds"] - F.col("seconds")) <= width)
-        return F.array_min(F.transform(close, lambda o: F.abs(o["departure"] - F.col("departure"))))
+def _meetings(departures: DataFrame, pairs: DataFrame, max_km: float, width: int) -> DataFrame:
+    """Each reading with each one of a near station at most ``width`` seconds away, and their ``difference``.
 
-    found = met.withColumn("least", differences(F.col("others"))).where(F.col("least").isNotNull())
-    return found.groupBy("station_code", "date", "hour", "stp").agg(
-        F.count_distinct("near_station_code").alias("stations"), F.min("least").alias("least")
+    A reading stays in its own area, a cube, and period.  It is also sent once to
+    every area with a near station, however many there are, and to the next
+    period if that is close.  So that few stations need a list to be counted,
+    ``first`` marks the first meeting with each station that has not ``moved``.
+    """
+    area = lambda lat, lon: [F.floor(x / (AREA_WIDTHS * max_km)).alias(c) for c, x in zip(AREA, _point(lat, lon))]
+    point = lambda name: [x.alias(f"{name}{i}") for i, x in enumerate(_point("lat", "lon"))]
+    period = lambda seconds: F.floor(seconds / (PERIOD_WIDTHS * width))
+    seconds, meeting = F.col("seconds"), [*AREA, "period"]
+    own = departures.select(
+        *area("lat", "lon"), period(seconds).alias("period"), "station_code", "date", "hour", "seconds", "stp", "departure", *point("x")
+    )
+    reached = pairs.select(*SITE, *area("near_lat", "near_lon")).distinct()
+    periods = F.explode(F.sequence(period(seconds - width), period(seconds + width))).alias("period")
+    sent = departures.join(reached, list(SITE)).select(
+        *AREA, periods, *[F.col(c).alias(f"near_{c}") for c in ("station_code", "seconds", "departure")], "lat", "lon"
+    )
+    station, place = Window.partitionBy(*meeting, "near_station_code"), F.struct("lat", "lon")
+    # Dealt out as the join needs it, so that the windows need no shuffle of their own.
+    sent = sent.repartition(*meeting).select(
+        *meeting, "near_station_code", "near_seconds", "near_departure", *point("y"),
+        F.lag("near_seconds").over(station.orderBy("near_seconds")).alias("before"),
+        (F.min(place).over(station) != F.max(place).over(station)).alias("moved"),
+    )
+    close = F.abs(F.col("near_seconds") - seconds) <= width
+    met = own.join(sent, meeting).where(close & (F.col("station_code") != F.col("near_station_code")) & (_distance() <= max_km))
+    return met.select(
+        *meeting, "station_code", "date", "hour", "stp", "near_station_code", "moved",
+        (F.col("before").isNull() | (F.col("before") < seconds - width)).alias("first"),
+        F.abs(F.col("near_departure") - F.col("departure")).alias("difference"),
     )

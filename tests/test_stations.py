@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -13,7 +14,7 @@ from statistics import fmean
 import pytest
 
 from obsflow.operators.daily_climate import DailyClimate
-from obsflow.operators.neighbours import near_sites
+from obsflow.operators.neighbours import near_sites, neighbour_outliers
 from obsflow.plans import messages, streams
 from obsflow.schema import ENVELOPE_SCHEMA
 from obsflow.sources.tables import read_table
@@ -101,11 +102,10 @@ def km(a, b) -> float:
     return 2 * 6371 * math.asin(min(1, math.sqrt(half)))
 
 
-@pytest.mark.parametrize("name", ["sf0.1", "odd"])
-def test_neighbour_outliers(spark, name):
-    folder = data_dir(name)
+def outliers(rows) -> dict:
+    """Neighbours, least difference and verdict of each reading, from every pair of readings."""
     readings, by_station = {}, defaultdict(list)
-    for key, f in latest(read_table(spark, folder, "weather_messages").collect()).items():
+    for key, f in latest(rows).items():
         stp, lat, lon = (exact(f.get(c)) for c in ("stp", "latitude", "longitude"))
         if None not in (stp, lat, lon) and stp > -1000:
             readings[key] = stp, (float(lat), float(lon))
@@ -122,10 +122,55 @@ def test_neighbour_outliers(spark, name):
         if met:
             least = min(x for _, x in met)
             expected[station, str(time)] = float(stp), len({s for s, _ in met}), float(least / 2), least > 20
-    rows = messages.neighbour_outliers(spark, folder).collect()
+    return expected
+
+
+def by_reading(rows) -> dict:
     got = {(r.station_code, f"{r.date} {r.hour}:00"): r[3:] for r in rows}
-    assert len(got) == len(rows) and (got or name == "odd")
-    assert_close(got, expected)
+    assert len(got) == len(rows)
+    return got
+
+
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
+def test_neighbour_outliers(spark, name):
+    folder = data_dir(name)
+    got = by_reading(messages.neighbour_outliers(spark, folder).collect())
+    assert got or name == "odd"
+    assert_close(got, outliers(read_table(spark, folder, "weather_messages").collect()))
+
+
+def moving_stations(spark):
+    """Made-up readings of stations that move between places, some out of reach, and some without pressure or place."""
+    pick = random.Random(5)
+    places = [(f"{pick.uniform(-1, 1):.3f}", f"{pick.uniform(-1, 1):.3f}") for _ in range(12)]
+    sent = []
+    for n in range(900):
+        lat, lon = places[pick.randrange(12)] if n % 3 else places[n % 7]
+        time = {"date": f"1970-01-0{pick.randrange(1, 4)}", "hour": f"{pick.randrange(24):02d}:{pick.choice(('00', '30'))}"}
+        stp = pick.choice((None, "", "-9999", "x")) if n % 20 == 0 else f"{pick.uniform(900, 990):.1f}"
+        sent.append((n, {"station_code": f"s{n % 7}", **time, "stp": stp, "latitude": None if n % 31 == 0 else lat, "longitude": lon}))
+    return send(spark, *sent)
+
+
+def test_neighbours_of_moving_stations_count_once(spark):
+    sent = moving_stations(spark)
+    expected = outliers(sent.collect())
+    assert len({stations for _, stations, *_ in expected.values()}) > 3
+    assert_close(by_reading(neighbour_outliers(sent).collect()), expected)
+
+
+def test_neighbours_are_compared_where_they_meet(spark):
+    """Meetings grow with the readings nearby, so they are counted without being shuffled."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = neighbour_outliers(moving_stations(spark))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+    assert_close(by_reading(rows), outliers(moving_stations(spark).collect()))
 
 
 def test_near_sites_around_the_globe(spark):
