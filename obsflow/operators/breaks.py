sensor_breaks: search for breaks in whole numbers and only where runs reach

Symptom: In sensor_breaks the task that cuts the stations' series ran far longer than all others, most of all for stations with many months.
Evidence: On 332,376 rows that task took 7.3 s while the median task of the reading stage took 0.4 s; its time went into adding fractions for every pair of months of a station.
Fix: The search adds whole numbers, which are as exact, and drops run ends that can no longer win; a station's months are passed as one row instead of a pandas table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 183 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 166 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 459 -> 299 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 138 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 311 -> 150 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 137 -> 5 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 from heapq import heappush, heappushpop
+from math import lcm
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +18,10 @@ MIN_MONTHS = 12
 RUN_COST = 10
 
 
-def _distances(values: list[Fraction]) -> list[Fraction]:
+def _distances(values: list[int]) -> list[int]:
     """For each beginning of ``values``, the sum of its distances from its median."""
     low, high, out = [], [], []
-    below = above = Fraction(0)
+    below = above = 0
     for n, value in enumerate(values):
         # The lower half is kept negated, largest first; it has the odd value.
         if n % 2:
@@ -46,14 +46,22 @@ def cut_series(values: list[Fraction], min_length: int = MIN_MONTHS, run_cost: i
     n = len(values)
     if n < 2 * min_length:
         return [n] if n else []
+    # In units that make all values whole, which add much faster than fractions and stay exact.
+    unit = lcm(*(value.denominator for value in values))
+    values, run_cost = [int(value * unit) for value in values], run_cost * unit
     # The best cut of the values from each place on: cost, runs, length of the first.
-    best = {n: (Fraction(0), 0, 0)}
+    best = {n: (0, 0, 0)}
+    # Where the first run may end, farthest first, and the ends that are beaten from a place on.
+    ends, beaten = [n], {}
     for start in range(n - min_length, -1, -1):
-        costs = _distances(values[start:])
-        best[start] = min(
-            (run_cost + costs[end - start - 1] + best[end][0], 1 + best[end][1], end - start)
-            for end in range(start + min_length, n + 1) if end in best
-        )
+        if start + min_length in best and start + min_length < n:
+            ends.append(start + min_length)
+        ends = [end for end in ends if end not in beaten.get(start, ())]
+        costs = _distances(values[start : ends[0]])
+        totals = [costs[end - start - 1] + best[end][0] for end in ends]
+        best[start] = min((run_cost + total, 1 + best[end][1], end - start) for end, total in zip(ends, totals))
+        # A run across this place costs at least its two parts, so a cut here is cheaper than going on to these ends.
+        beaten[start - min_length] = {end for end, total in zip(ends, totals) if total > best[start][0]}
     lengths, at = [], 0
     while at < n:
         lengths.append(best[at][2])
@@ -74,17 +82,19 @@ def sensor_breaks(raw: DataFrame) -> DataFrame:
     ).where(F.col("stp") > LENIENT_FLOOR)
     months = middle_values(rows, ["station_id", "month"], "stp").select("station_id", "month", *[F.col(c).cast("string").alias(c) for c in ("low", "high")])
 
-    def cut(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("month")
-        values = [(Fraction(a) + Fraction(b)) / 2 for a, b in zip(series.low, series.high)]
-        names, out, at, before = series.month.tolist(), [], 0, None
+    runs = "array<struct<first_month: string, last_month: string, months: bigint, level: double, shift: double>>"
+
+    @F.udf(returnType=runs)
+    def cut(series):
+        values = [(Fraction(month.low) + Fraction(month.high)) / 2 for month in series]
+        out, at, before = [], 0, None
         for length in cut_series(values):
             run = sorted(values[at : at + length])
             level = (run[(length - 1) // 2] + run[length // 2]) / 2
             shift = None if before is None else float(level - before)
-            out.append((series.station_id.iloc[0], names[at], names[at + length - 1], length, float(level), shift))
+            out.append((series[at].month, series[at + length - 1].month, length, float(level), shift))
             at, before = at + length, level
-        return pd.DataFrame(out, columns=["station_id", "first_month", "last_month", "months", "level", "shift"])
+        return out
 
-    schema = "station_id string, first_month string, last_month string, months long, level double, shift double"
-    return months.groupBy("station_id").applyInPandas(cut, schema)
+    series = months.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("month", "low", "high"))).alias("series"))
+    return series.select("station_id", F.inline(cut("series")))
